@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import default_if_blank, normalize_hex, not_finished
-from pitwall.operators.relational import order_key, ranked, result_row_order, top_k
+from pitwall.operators.ingest import RESULTS_VIEWS, ROUNDS_VIEWS
+from pitwall.operators.relational import order_key, ranked, result_row_order, sql_with, top_k
 
 # Image shown for a driver whose headshot is missing or blank.
 PLACEHOLDER_URL = "https://img.freepik.com/premium-photo/race-car-driver-with-helmet_155807-30671.jpg?w=740"
@@ -265,3 +266,199 @@ def live_table(results: DataFrame) -> DataFrame:
     per_driver = (results.groupBy("season", "FullName")
                   .agg(_points_sum().alias("points"), F.count(F.lit(1)).alias("races")))
     return ranked(per_driver, ["season"], [F.desc("points"), F.asc("FullName")])
+
+
+# Reference SQL (DuckDB, feeds registered as views under their names) ------
+
+
+_FIRST_ROW_SQL = """
+SELECT season, round, FullName, TeamName, TeamColor, HeadshotUrl,
+       row_number() OVER (PARTITION BY season, round, FullName
+                          ORDER BY Position ASC NULLS LAST, DriverId) AS rn
+FROM ingest_results
+"""
+
+_PER_ROUND_SQL = """
+SELECT season, FullName, round, coalesce(sum(Points), 0) AS Points
+FROM ingest_results GROUP BY season, FullName, round
+"""
+
+CUMULATIVE_POINTS_SQL = sql_with(*RESULTS_VIEWS, ("per_round", _PER_ROUND_SQL), body="""
+SELECT season, FullName, round, Points,
+       sum(Points) OVER (PARTITION BY season, FullName ORDER BY round
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS PointsCum
+FROM per_round
+""")
+
+CHAMPIONSHIP_PROGRESS_SQL = sql_with(*ROUNDS_VIEWS, ("per_round", _PER_ROUND_SQL),
+                                     ("first_row", _FIRST_ROW_SQL), body=f"""
+SELECT p.season, p.FullName, p.round, l.event, p.Points,
+       sum(p.Points) OVER (PARTITION BY p.season, p.FullName ORDER BY p.round
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS PointsCum,
+       CASE WHEN f.rn IS NULL THEN '{FALLBACK_TEAM}' ELSE f.TeamName END AS TeamName,
+       CASE WHEN f.rn IS NULL THEN '{FALLBACK_COLOR}'
+            WHEN starts_with(f.TeamColor, '#') THEN f.TeamColor
+            ELSE '#' || f.TeamColor END AS TeamColor,
+       CASE WHEN f.rn IS NULL THEN '{FALLBACK_URL}' ELSE f.HeadshotUrl END AS HeadshotUrl
+FROM per_round p
+JOIN loaded_rounds l ON l.season = p.season AND l.round = p.round
+LEFT JOIN first_row f ON f.season = p.season AND f.round = p.round AND f.FullName = p.FullName AND f.rn = 1
+""")
+
+TEAM_CUMULATIVE_POINTS_SQL = sql_with(*RESULTS_VIEWS, body="""
+SELECT season, TeamName, FullName, round, Points,
+       sum(Points) OVER (PARTITION BY season, TeamName, FullName ORDER BY round
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS PointsCum
+FROM (SELECT season, TeamName, FullName, round, coalesce(sum(Points), 0) AS Points
+      FROM ingest_results GROUP BY ALL)
+""")
+
+DRIVER_STANDINGS_SQL = sql_with(*RESULTS_VIEWS, body="""
+SELECT season, round, event, DriverId, DriverNumber, FullName, HeadshotUrl, TeamName, Position,
+       GridPosition, Points, Status
+FROM ingest_results
+""")
+
+TEAM_STANDINGS_SQL = sql_with(*RESULTS_VIEWS, body="""
+SELECT c.season, c.round, c.event, c.TeamName, c.TeamColor, t.Points
+FROM (SELECT DISTINCT season, round, event, TeamName, TeamColor FROM ingest_results) c
+JOIN (SELECT season, round, TeamName, coalesce(sum(Points), 0) AS Points
+      FROM ingest_results GROUP BY ALL) t
+  ON t.season = c.season AND t.round = c.round AND t.TeamName IS NOT DISTINCT FROM c.TeamName
+""")
+
+SEASON_KPIS_BODY = """
+SELECT season, count(DISTINCT round) AS races, count(DISTINCT event) AS events,
+       count(DISTINCT FullName) AS drivers, count(DISTINCT TeamName) AS teams,
+       count(*) FILTER (WHERE Status IS DISTINCT FROM 'Finished') AS dnf,
+       CAST(100 AS DOUBLE) * count(*) FILTER (WHERE Status IS DISTINCT FROM 'Finished') / count(*) AS dnf_pct
+FROM ingest_results GROUP BY season
+"""
+SEASON_KPIS_SQL = sql_with(*RESULTS_VIEWS, body=SEASON_KPIS_BODY)
+
+TOP_WINNER_BODY = f"""
+SELECT b.season, b.FullName, b.wins, f.TeamName,
+       CASE WHEN f.HeadshotUrl IS NULL OR f.HeadshotUrl = 'None' OR regexp_full_match(f.HeadshotUrl, '\\s*')
+            THEN '{PLACEHOLDER_URL}' ELSE f.HeadshotUrl END AS HeadshotUrl
+FROM (SELECT season, FullName, wins,
+             row_number() OVER (PARTITION BY season ORDER BY wins DESC, FullName) AS rk
+      FROM (SELECT season, FullName, count(*) FILTER (WHERE Position = 1) AS wins
+            FROM ingest_results GROUP BY ALL) WHERE wins > 0) b
+JOIN (SELECT season, FullName, TeamName, HeadshotUrl,
+             row_number() OVER (PARTITION BY season, FullName
+                                ORDER BY round, Position ASC NULLS LAST, DriverId) AS rn
+      FROM ingest_results) f
+  ON f.season = b.season AND f.FullName = b.FullName AND f.rn = 1
+WHERE b.rk = 1
+"""
+TOP_WINNER_SQL = sql_with(*RESULTS_VIEWS, body=TOP_WINNER_BODY)
+
+_PODIUMS_SQL = """
+SELECT season, FullName, count(*) AS podiums FROM ingest_results WHERE Position <= 3 GROUP BY ALL
+"""
+
+PODIUM_SHARE_SQL = sql_with(*RESULTS_VIEWS, ("p", _PODIUMS_SQL), body="""
+SELECT season, FullName, podiums, podiums / sum(podiums) OVER (PARTITION BY season) AS share,
+       CAST(row_number() OVER (PARTITION BY season ORDER BY podiums DESC, FullName) AS INTEGER) AS rank
+FROM p
+""")
+
+TOP_PODIUM_DRIVERS_SQL = sql_with(*RESULTS_VIEWS, ("p", _PODIUMS_SQL), body="""
+SELECT season, rank, FullName, podiums FROM (
+  SELECT season, FullName, podiums,
+         CAST(row_number() OVER (PARTITION BY season ORDER BY podiums DESC, FullName) AS INTEGER) AS rank
+  FROM p) WHERE rank <= 10
+""")
+
+PODIUM_FINISHES_SQL = sql_with(*RESULTS_VIEWS, body="""
+SELECT season, round, DriverId, FullName, Position,
+       CASE WHEN Position <= 3 THEN 1 ELSE 0 END AS is_podium,
+       CASE WHEN Position = 1 THEN 1 ELSE 0 END AS is_win
+FROM ingest_results
+""")
+
+TEAM_POINTS_SQL = sql_with(*RESULTS_VIEWS, body="""
+SELECT season, TeamName, points,
+       CAST(row_number() OVER (PARTITION BY season ORDER BY points DESC, TeamName) AS INTEGER) AS rank
+FROM (SELECT season, TeamName, coalesce(sum(Points), 0) AS points FROM ingest_results GROUP BY ALL)
+""")
+
+_TEAMMATES_SQL = """
+SELECT season, TeamName, FullName, points, starts,
+       CAST(row_number() OVER (PARTITION BY season, TeamName ORDER BY points DESC, FullName) AS INTEGER) AS rank
+FROM (SELECT season, TeamName, FullName, coalesce(sum(Points), 0) AS points, count(*) AS starts
+      FROM ingest_results GROUP BY ALL)
+"""
+
+TEAMMATE_POINTS_SQL = sql_with(*RESULTS_VIEWS, body=_TEAMMATES_SQL)
+
+HEAD_TO_HEAD_SQL = sql_with(*RESULTS_VIEWS, ("tp", _TEAMMATES_SQL), ("pairs", """
+SELECT season, TeamName, max(CASE WHEN rank = 1 THEN FullName END) AS d1,
+       max(CASE WHEN rank = 2 THEN FullName END) AS d2,
+       max(CASE WHEN rank = 1 THEN points END) AS p1, max(CASE WHEN rank = 2 THEN points END) AS p2
+FROM tp GROUP BY ALL HAVING count(*) = 2
+"""), ("pos", """
+SELECT season, TeamName, round, FullName, min(Position) AS pos
+FROM ingest_results WHERE Position IS NOT NULL GROUP BY ALL
+"""), ("shared", """
+SELECT pr.season, pr.TeamName, a.round, a.pos AS pos1, b.pos AS pos2
+FROM pairs pr
+JOIN pos a ON a.season = pr.season AND a.TeamName = pr.TeamName AND a.FullName = pr.d1
+JOIN pos b ON b.season = pr.season AND b.TeamName = pr.TeamName AND b.FullName = pr.d2 AND b.round = a.round
+"""), body="""
+SELECT pr.season, pr.TeamName, pr.d1 AS driver_1, pr.d2 AS driver_2, pr.p1 AS points_1, pr.p2 AS points_2,
+       count(s.round) AS shared_races,
+       count(*) FILTER (WHERE s.pos1 < s.pos2) AS wins_1,
+       count(*) FILTER (WHERE s.pos2 < s.pos1) AS wins_2
+FROM pairs pr LEFT JOIN shared s ON s.season = pr.season AND s.TeamName = pr.TeamName
+GROUP BY ALL
+""")
+
+LONGEST_POINTS_STREAK_SQL = sql_with(*RESULTS_VIEWS, ("o", """
+SELECT season, FullName, coalesce(Points > 0, false) AS s,
+       row_number() OVER (PARTITION BY season, FullName ORDER BY round, Position ASC NULLS LAST, DriverId) AS i
+FROM ingest_results
+"""), ("g", """
+SELECT season, FullName, s, i - row_number() OVER (PARTITION BY season, FullName, s ORDER BY i) AS grp FROM o
+"""), ("best", """
+SELECT d.season, d.FullName, coalesce(max(r.len), 0) AS streak
+FROM (SELECT DISTINCT season, FullName FROM ingest_results) d
+LEFT JOIN (SELECT season, FullName, grp, count(*) AS len FROM g WHERE s GROUP BY ALL) r
+  ON r.season = d.season AND r.FullName = d.FullName
+GROUP BY ALL
+"""), body="""
+SELECT season, rank, FullName, CAST(streak AS BIGINT) AS streak FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY season ORDER BY streak DESC, FullName) AS INTEGER) AS rank
+  FROM best) WHERE rank <= 10
+""")
+
+TOP_SCORERS_PER_ROUND_SQL = sql_with(*ROUNDS_VIEWS, ("p", """
+SELECT season, round, FullName, max(Points) AS Points FROM ingest_results GROUP BY ALL
+"""), ("pos", """
+SELECT season, round, FullName, Position,
+       row_number() OVER (PARTITION BY season, round, FullName ORDER BY DriverId DESC) AS rn
+FROM ingest_results
+"""), body="""
+SELECT season, round, rank, event, FullName, Points, Position FROM (
+  SELECT p.season, p.round, l.event, p.FullName, p.Points, pos.Position,
+         CAST(row_number() OVER (PARTITION BY p.season, p.round ORDER BY p.Points DESC NULLS LAST, p.FullName)
+              AS INTEGER) AS rank
+  FROM p JOIN loaded_rounds l ON l.season = p.season AND l.round = p.round
+  JOIN pos ON pos.season = p.season AND pos.round = p.round AND pos.FullName = p.FullName AND pos.rn = 1)
+WHERE rank <= 10
+""")
+
+DRIVER_TEAM_LOOKUP_SQL = sql_with(*RESULTS_VIEWS, body="""
+SELECT season, FullName, TeamName, HeadshotUrl, Abbreviation FROM (
+  SELECT *, row_number() OVER (PARTITION BY season, FullName
+                               ORDER BY round DESC, Position DESC NULLS FIRST, DriverId DESC) AS rn
+  FROM ingest_results) WHERE rn = 1
+""")
+
+TEAM_PALETTE_SQL = sql_with(*RESULTS_VIEWS, body="""
+SELECT season, TeamName,
+       CASE WHEN starts_with(TeamColor, '#') THEN TeamColor ELSE '#' || TeamColor END AS TeamColor
+FROM (SELECT *, row_number() OVER (PARTITION BY season, TeamName
+                                   ORDER BY round, Position ASC NULLS LAST, DriverId) AS rn
+      FROM ingest_results) WHERE rn = 1
+""")

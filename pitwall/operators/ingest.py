@@ -173,3 +173,121 @@ def driver_name_changes(race_results: DataFrame, qualifying_results: DataFrame,
                            "new_FirstName", "new_FullName")
 
     return audit(race_results, "race").unionByName(audit(qualifying_results, "qualifying"))
+
+
+# Reference SQL (DuckDB, feeds registered as views under their names) ------
+
+COMPLETED_EVENTS_SQL = """
+SELECT event_key, season, RoundNumber AS round, Location AS event, EventName, EventDate
+FROM schedule
+WHERE EventFormat IS DISTINCT FROM 'testing' AND EventDate <= TIMESTAMP '2026-09-15 00:00:00'
+"""
+
+EVENT_AVAILABILITY_SQL = """
+SELECT event_key, season, RoundNumber AS round, Location AS event, EventDate,
+       coalesce(EventDate <= TIMESTAMP '2026-09-15 00:00:00', false) AS available,
+       CASE WHEN coalesce(EventDate <= TIMESTAMP '2026-09-15 00:00:00', false)
+            THEN 'available' ELSE 'pending' END AS status,
+       CAST(row_number() OVER (PARTITION BY season ORDER BY RoundNumber, event_key) AS INTEGER) AS rank
+FROM schedule
+WHERE EventFormat IS DISTINCT FROM 'testing'
+"""
+
+INGEST_RESULTS_SQL = """
+SELECT r.season, r.round, e.Location AS event, r.DriverNumber, r.BroadcastName, r.Abbreviation,
+       r.DriverId, r.TeamName, r.TeamColor, r.TeamId,
+       CASE WHEN a.DriverId IS NOT NULL THEN a.FirstName ELSE r.FirstName END AS FirstName,
+       r.LastName,
+       CASE WHEN a.DriverId IS NOT NULL THEN a.FullName ELSE r.FullName END AS FullName,
+       r.HeadshotUrl, r.CountryCode,
+       CAST(CASE WHEN isnan(r.Position) THEN NULL ELSE r.Position END AS INTEGER) AS Position,
+       r.ClassifiedPosition,
+       CAST(CASE WHEN isnan(r.GridPosition) THEN NULL ELSE r.GridPosition END AS INTEGER) AS GridPosition,
+       CAST(r.Time AS DOUBLE) / 1e9 AS Time, r.Status,
+       CASE WHEN isnan(r.Points) THEN NULL ELSE r.Points END AS Points
+FROM (SELECT DISTINCT * FROM race_results) r
+JOIN (SELECT DISTINCT season, RoundNumber, Location FROM schedule
+      WHERE EventFormat IS DISTINCT FROM 'testing'
+        AND EventDate <= TIMESTAMP '2026-09-15 00:00:00') e
+  ON e.season = r.season AND e.RoundNumber = r.round
+LEFT JOIN driver_aliases a ON a.DriverId = r.DriverId
+"""
+
+LOADED_ROUNDS_SQL = "SELECT DISTINCT season, round, event FROM ingest_results"
+
+_QTIME = r"""CASE WHEN regexp_full_match({c}, '(\d+) days (\d{{1,2}}):(\d{{2}}):(\d{{2}}(?:\.\d{{1,9}})?)')
+     THEN CAST(CAST(regexp_extract({c}, '(\d+) days', 1) AS DECIMAL(20,0)) * 86400
+             + CAST(regexp_extract({c}, ' (\d{{1,2}}):', 1) AS DECIMAL(20,0)) * 3600
+             + CAST(regexp_extract({c}, ':(\d{{2}}):', 1) AS DECIMAL(20,0)) * 60
+             + CAST(regexp_extract({c}, ':(\d{{2}}(?:\.\d{{1,9}})?)$', 1) AS DECIMAL(20,9)) AS DOUBLE)
+     END"""
+
+INGEST_QUALIFYING_SQL = f"""
+SELECT q.season, q.round, l.event, q.DriverNumber, q.BroadcastName, q.Abbreviation, q.DriverId,
+       q.TeamName, q.TeamColor, q.TeamId,
+       CASE WHEN a.DriverId IS NOT NULL THEN a.FirstName ELSE q.FirstName END AS FirstName,
+       q.LastName,
+       CASE WHEN a.DriverId IS NOT NULL THEN a.FullName ELSE q.FullName END AS FullName,
+       q.HeadshotUrl, q.CountryCode,
+       CAST(CASE WHEN isnan(q.Position) THEN NULL ELSE q.Position END AS INTEGER) AS Position,
+       q.ClassifiedPosition, q.Status,
+       {_QTIME.format(c="q.Q1")} AS Q1,
+       {_QTIME.format(c="q.Q2")} AS Q2,
+       {_QTIME.format(c="q.Q3")} AS Q3
+FROM (SELECT DISTINCT * FROM qualifying_results) q
+JOIN loaded_rounds l ON l.season = q.season AND l.round = q.round
+LEFT JOIN driver_aliases a ON a.DriverId = q.DriverId
+"""
+
+
+def _int(c: str) -> str:
+    return f"CAST(CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS INTEGER)"
+
+
+def _secs(c: str) -> str:
+    return f"CAST({c} AS DOUBLE) / 1e9"
+
+
+INGEST_LAPS_SQL = f"""
+SELECT DISTINCT t.season, t.round, l.event, t.Driver, t.DriverNumber, t.Team,
+       {_int("t.LapNumber")} AS LapNumber, {_secs("t.Time")} AS Time, {_secs("t.LapTime")} AS LapTime,
+       {_int("t.Stint")} AS Stint, {_secs("t.PitOutTime")} AS PitOutTime, {_secs("t.PitInTime")} AS PitInTime,
+       {_secs("t.Sector1Time")} AS Sector1Time, {_secs("t.Sector2Time")} AS Sector2Time,
+       {_secs("t.Sector3Time")} AS Sector3Time, t.IsPersonalBest, t.Compound,
+       {_int("t.TyreLife")} AS TyreLife, t.FreshTyre, {_secs("t.LapStartTime")} AS LapStartTime,
+       t.LapStartDate, t.TrackStatus, {_int("t.Position")} AS Position, t.Deleted, t.DeletedReason,
+       t.IsAccurate, t.received_at
+FROM lap_timing t
+JOIN loaded_rounds l ON l.season = t.season AND l.round = t.round
+"""
+
+
+def _nn(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+INGEST_WEATHER_SQL = f"""
+SELECT DISTINCT w.season, w.round, l.event, {_secs("w.Time")} AS Time, {_nn("w.AirTemp")} AS AirTemp,
+       {_nn("w.Humidity")} AS Humidity, {_nn("w.Pressure")} AS Pressure, w.Rainfall,
+       {_nn("w.TrackTemp")} AS TrackTemp, w.WindDirection, {_nn("w.WindSpeed")} AS WindSpeed
+FROM weather_samples w
+JOIN loaded_rounds l ON l.season = w.season AND l.round = w.round
+"""
+
+DRIVER_NAME_CHANGES_SQL = """
+SELECT 'race' AS session, r.season, r.round, r.DriverId, r.FirstName AS old_FirstName,
+       r.FullName AS old_FullName, a.FirstName AS new_FirstName, a.FullName AS new_FullName
+FROM (SELECT DISTINCT * FROM race_results) r
+JOIN (SELECT DISTINCT season, round FROM loaded_rounds) l ON l.season = r.season AND l.round = r.round
+JOIN driver_aliases a ON a.DriverId = r.DriverId
+WHERE r.FirstName IS DISTINCT FROM a.FirstName OR r.FullName IS DISTINCT FROM a.FullName
+UNION ALL
+SELECT 'qualifying', q.season, q.round, q.DriverId, q.FirstName, q.FullName, a.FirstName, a.FullName
+FROM (SELECT DISTINCT * FROM qualifying_results) q
+JOIN (SELECT DISTINCT season, round FROM loaded_rounds) l ON l.season = q.season AND l.round = q.round
+JOIN driver_aliases a ON a.DriverId = q.DriverId
+WHERE q.FirstName IS DISTINCT FROM a.FirstName OR q.FullName IS DISTINCT FROM a.FullName
+"""
+
+RESULTS_VIEWS = (("ingest_results", INGEST_RESULTS_SQL),)
+ROUNDS_VIEWS = RESULTS_VIEWS + (("loaded_rounds", LOADED_ROUNDS_SQL),)

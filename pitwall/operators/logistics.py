@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import haversine_km, segment_label, with_co2
-from pitwall.operators.ingest import TESTING
-from pitwall.operators.relational import order_key, ranked, top_k
+from pitwall.operators.ingest import ROUNDS_VIEWS, TESTING
+from pitwall.operators.relational import order_key, ranked, sql_with, top_k
 
 LEG_COLUMNS = ["season", "round", "from", "to", "distance_km", "event_from", "event_to", "CO2_kg",
                "CO2_tonnes"]
@@ -103,3 +103,75 @@ def legs_by_emissions(legs: DataFrame) -> DataFrame:
     out = ranked(legs, ["season"], [F.asc("CO2_tonnes"), F.asc("round")])
     return out.select("season", "rank", "round", segment_label("event_from", "event_to").alias("segment"),
                       "distance_km", "CO2_tonnes")
+
+
+# Reference SQL (DuckDB, feeds registered as views under their names) ------
+
+VALID_AIRPORTS_SQL = "SELECT * FROM airports WHERE IATA IS NOT NULL AND length(IATA) = 3"
+
+_COORDS_VIEW = ("coords", """
+SELECT IATA, Latitude, Longitude FROM (
+  SELECT *, row_number() OVER (PARTITION BY IATA ORDER BY AirportID) AS rn
+  FROM airports WHERE IATA IS NOT NULL AND length(IATA) = 3) WHERE rn = 1
+""")
+
+GEOCODE_EVENTS_SQL = sql_with(_COORDS_VIEW, body="""
+SELECT s.event_key, s.season, s.RoundNumber AS round, s.Location AS event, c.IATA, a.Latitude, a.Longitude
+FROM schedule s
+LEFT JOIN circuit_airports c ON c.Location = s.Location
+LEFT JOIN coords a ON a.IATA = c.IATA
+WHERE s.EventFormat IS DISTINCT FROM 'testing'
+""")
+
+FLIGHT_LEGS_BODY = """
+SELECT season, round, pI AS "from", IATA AS "to", distance_km, pE AS event_from, event AS event_to,
+       round_even(distance_km * 1400.0 * 0.587 * 100, 0) / 100 AS CO2_kg,
+       round_even(distance_km * 1400.0 * 0.587 / 1000.0 * 100, 0) / 100 AS CO2_tonnes
+FROM (
+  SELECT *, 6371.0 * 2 * atan2(sqrt(a), sqrt(1 - a)) AS distance_km
+  FROM (
+    SELECT *, least(pow(sin((radians(Latitude) - radians(pLat)) / 2), 2)
+                    + cos(radians(pLat)) * cos(radians(Latitude)) * pow(sin((radians(Longitude) - radians(pLon)) / 2), 2),
+                    1.0) AS a
+    FROM (
+      SELECT l.season, l.round, l.event, c.IATA, a.Latitude, a.Longitude,
+             lag(c.IATA) OVER w AS pI, lag(a.Latitude) OVER w AS pLat, lag(a.Longitude) OVER w AS pLon,
+             lag(l.event) OVER w AS pE
+      FROM loaded_rounds l
+      LEFT JOIN circuit_airports c ON c.Location = l.event
+      LEFT JOIN coords a ON a.IATA = c.IATA
+      WINDOW w AS (PARTITION BY l.season ORDER BY l.round))
+    WHERE pI IS NOT NULL AND IATA IS NOT NULL AND pLat IS NOT NULL AND Latitude IS NOT NULL))
+"""
+LEGS_VIEWS = ROUNDS_VIEWS + (_COORDS_VIEW, ("flightlegs", FLIGHT_LEGS_BODY))
+
+FLIGHT_LEGS_SQL = sql_with(*LEGS_VIEWS, body="SELECT * FROM flightlegs")
+
+CO2_TOTAL_BODY = """
+SELECT s.season, coalesce(t.legs, 0) AS legs, coalesce(CAST(trunc(t.tot) AS BIGINT), 0) AS co2_tonnes
+FROM (SELECT DISTINCT season FROM ingest_results) s
+LEFT JOIN (SELECT season, count(*) AS legs, sum(CAST(CO2_tonnes AS DECIMAL(24,2))) AS tot
+           FROM flightlegs GROUP BY season) t ON t.season = s.season
+"""
+CO2_TOTAL_SQL = sql_with(*LEGS_VIEWS, body=CO2_TOTAL_BODY)
+
+LONGEST_LEGS_SQL = sql_with(*LEGS_VIEWS, body="""
+SELECT season, rank, round, "from", "to", event_from, event_to, distance_km, CO2_tonnes FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY season ORDER BY distance_km DESC, round) AS INTEGER) AS rank
+  FROM flightlegs) WHERE rank <= 3
+""")
+
+EXTREME_LEGS_SQL = sql_with(*LEGS_VIEWS, body="""
+SELECT season, kind, round, event_from || ' → ' || event_to AS segment, CO2_tonnes FROM (
+  SELECT *, 'max' AS kind, row_number() OVER (PARTITION BY season ORDER BY CO2_tonnes DESC, round) AS rn
+  FROM flightlegs
+  UNION ALL
+  SELECT *, 'min' AS kind, row_number() OVER (PARTITION BY season ORDER BY CO2_tonnes ASC, round) AS rn
+  FROM flightlegs) WHERE rn = 1
+""")
+
+LEGS_BY_EMISSIONS_SQL = sql_with(*LEGS_VIEWS, body="""
+SELECT season, CAST(row_number() OVER (PARTITION BY season ORDER BY CO2_tonnes, round) AS INTEGER) AS rank,
+       round, event_from || ' → ' || event_to AS segment, distance_km, CO2_tonnes
+FROM flightlegs
+""")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions import is_dnf, not_classified, not_finished, position_delta, severity_band, signed_label
-from pitwall.operators.relational import ranked, top_k
+from pitwall.operators.ingest import RESULTS_VIEWS, ROUNDS_VIEWS
+from pitwall.operators.relational import ranked, sql_with, top_k
 
 
 def grid_vs_finish(results: DataFrame) -> DataFrame:
@@ -162,3 +163,139 @@ def position_heatmap_labels(results: DataFrame, missing: str = "") -> DataFrame:
             .join(rounds, ["season", "round"], "left")
             .select("season", "FullName", "round", "delta",
                     signed_label("delta", missing).alias("label"), "driver_rank", "round_rank"))
+
+
+# Reference SQL (DuckDB, feeds registered as views under their names) ------
+
+GRID_VS_FINISH_SQL = sql_with(*RESULTS_VIEWS, body="""
+SELECT season, round, event, DriverId, FullName, TeamName, GridPosition, Position, Points FROM ingest_results
+""")
+
+EVENT_CALENDAR_BODY = """
+SELECT season, round, event, CAST(row_number() OVER (PARTITION BY season ORDER BY round) AS INTEGER) AS rank
+FROM loaded_rounds
+"""
+EVENT_CALENDAR_SQL = sql_with(*ROUNDS_VIEWS, body=EVENT_CALENDAR_BODY)
+
+TEAM_LIST_SQL = sql_with(*RESULTS_VIEWS, body="""
+SELECT season, TeamName, CAST(row_number() OVER (PARTITION BY season ORDER BY TeamName) AS INTEGER) AS rank
+FROM (SELECT DISTINCT season, TeamName FROM ingest_results)
+""")
+
+_DELTA_COLS = "season, rank, round, event, DriverId, FullName, TeamName, GridPosition, Position, delta"
+
+TOP_COMEBACKS_SQL = sql_with(*RESULTS_VIEWS, body=f"""
+SELECT {_DELTA_COLS} FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY season ORDER BY delta DESC, round, DriverId) AS INTEGER) AS rank
+  FROM (SELECT *, GridPosition - Position AS delta FROM ingest_results
+        WHERE GridPosition IS NOT NULL AND Position IS NOT NULL))
+WHERE rank <= 10
+""")
+
+POSITION_OUTLIERS_SQL = sql_with(*RESULTS_VIEWS, body=f"""
+SELECT {_DELTA_COLS}, abs_delta FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY season ORDER BY abs_delta DESC, round, DriverId)
+                 AS INTEGER) AS rank
+  FROM (SELECT *, GridPosition - Position AS delta, abs(GridPosition - Position) AS abs_delta
+        FROM ingest_results WHERE GridPosition IS NOT NULL AND Position IS NOT NULL))
+WHERE rank <= 10
+""")
+
+DNF_FLAGS_SQL = sql_with(*RESULTS_VIEWS, body="""
+SELECT season, round, DriverId, FullName, Status,
+       Status IS DISTINCT FROM 'Finished' AS not_finished,
+       NOT coalesce(Status IN ('Finished', 'Lapped'), false) AS not_classified,
+       coalesce(Status IN ('Retired', 'Disqualified'), false) AS retired_or_dsq
+FROM ingest_results
+""")
+
+DNF_BY_DRIVER_SQL = sql_with(*RESULTS_VIEWS, body="""
+SELECT season, rank, FullName, dnfs FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY season ORDER BY dnfs DESC, FullName) AS INTEGER) AS rank
+  FROM (SELECT season, FullName, count(*) FILTER (WHERE Status IN ('Retired', 'Disqualified')) AS dnfs
+        FROM ingest_results GROUP BY ALL) WHERE dnfs > 0)
+WHERE rank <= 8
+""")
+
+_DNF_BY_EVENT_VIEW = ("dnf_by_event", """
+SELECT c.season, c.round, c.event, coalesce(d.dnf, 0) AS dnf, c.rank
+FROM event_calendar c
+LEFT JOIN (SELECT season, round,
+                  count(*) FILTER (WHERE FullName IS NOT NULL AND Status IS DISTINCT FROM 'Finished') AS dnf
+           FROM ingest_results GROUP BY ALL) d
+  ON d.season = c.season AND d.round = c.round
+""")
+_DNF_VIEWS = ROUNDS_VIEWS + (("event_calendar", EVENT_CALENDAR_BODY), _DNF_BY_EVENT_VIEW)
+
+DNF_BY_EVENT_SQL = sql_with(*_DNF_VIEWS, body="SELECT season, round, event, dnf, rank FROM dnf_by_event")
+
+DNF_BY_EVENT_UNCLASSIFIED_SQL = sql_with(*ROUNDS_VIEWS, body="""
+SELECT r.season, r.round, l.event, count(*) AS dnf
+FROM ingest_results r JOIN loaded_rounds l ON l.season = r.season AND l.round = r.round
+WHERE r.FullName IS NOT NULL AND NOT coalesce(r.Status IN ('Finished', 'Lapped'), false)
+GROUP BY ALL
+""")
+
+DNF_SEVERITY_BY_EVENT_SQL = sql_with(*_DNF_VIEWS, body="""
+SELECT season, round, event, dnf,
+       CASE WHEN dnf <= 2 THEN 'low' WHEN dnf <= 5 THEN 'medium' ELSE 'high' END AS band
+FROM dnf_by_event
+""")
+
+MOST_CHAOTIC_EVENT_SQL = sql_with(*_DNF_VIEWS, body="""
+SELECT season, round, event, dnf FROM (
+  SELECT *, row_number() OVER (PARTITION BY season ORDER BY dnf DESC, round) AS rn FROM dnf_by_event)
+WHERE rn = 1
+""")
+
+_LATEST_VIEW = ("latest", """
+SELECT season, round, event, DriverId, FullName, Abbreviation, TeamName, Position, Status, Points
+FROM ingest_results r
+WHERE round = (SELECT max(round) FROM ingest_results m WHERE m.season = r.season)
+""")
+
+LATEST_RACE_RESULTS_SQL = sql_with(*RESULTS_VIEWS, _LATEST_VIEW, body="SELECT * FROM latest")
+
+TOP_FINISHERS_BODY = """
+SELECT season, rank, round, DriverId, FullName, Abbreviation, TeamName, Position FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY season ORDER BY Position ASC NULLS LAST, DriverId)
+                 AS INTEGER) AS rank
+  FROM latest) WHERE rank <= 5
+"""
+TOP_FINISHERS_SQL = sql_with(*RESULTS_VIEWS, _LATEST_VIEW, body=TOP_FINISHERS_BODY)
+TOP_FINISHERS_VIEWS = RESULTS_VIEWS + (_LATEST_VIEW, ("top_finishers", TOP_FINISHERS_BODY))
+
+RESULTS_MISSING_TIME_SQL = sql_with(*RESULTS_VIEWS, body="""
+SELECT season, round, event, DriverId, FullName, TeamName, Status, Position FROM ingest_results WHERE Time IS NULL
+""")
+
+_DRIVER_ORDER_BODY = """
+SELECT season, FullName, position_sum,
+       CAST(row_number() OVER (PARTITION BY season ORDER BY position_sum, FullName) AS INTEGER) AS rank
+FROM (SELECT season, FullName, CAST(coalesce(sum(Position), 0) AS BIGINT) AS position_sum
+      FROM ingest_results GROUP BY ALL)
+"""
+DRIVER_ORDER_SQL = sql_with(*RESULTS_VIEWS, body=_DRIVER_ORDER_BODY)
+
+_MATRIX_BODY = """
+SELECT d.season, d.FullName, l.round, l.event, c.GridPosition, c.Position, c.delta
+FROM (SELECT DISTINCT season, FullName FROM ingest_results) d
+JOIN loaded_rounds l ON l.season = d.season
+LEFT JOIN (SELECT season, FullName, round, avg(GridPosition) AS GridPosition, avg(Position) AS Position,
+                  avg(CASE WHEN GridPosition IS NOT NULL AND Position IS NOT NULL
+                           THEN GridPosition - Position END) AS delta
+           FROM ingest_results GROUP BY ALL) c
+  ON c.season = d.season AND c.FullName = d.FullName AND c.round = l.round
+"""
+POSITION_MATRIX_SQL = sql_with(*ROUNDS_VIEWS, body=_MATRIX_BODY)
+
+POSITION_HEATMAP_LABELS_SQL = sql_with(*ROUNDS_VIEWS, ("m", _MATRIX_BODY), ("o", _DRIVER_ORDER_BODY),
+                                       ("c", EVENT_CALENDAR_BODY), body="""
+SELECT m.season, m.FullName, m.round, m.delta,
+       CASE WHEN m.delta IS NULL THEN ''
+            WHEN m.delta > 0 THEN '+' || CAST(CAST(trunc(m.delta) AS BIGINT) AS VARCHAR)
+            ELSE CAST(CAST(trunc(m.delta) AS BIGINT) AS VARCHAR) END AS label,
+       o.rank AS driver_rank, c.rank AS round_rank
+FROM m JOIN o ON o.season = m.season AND o.FullName = m.FullName
+JOIN c ON c.season = m.season AND c.round = m.round
+""")

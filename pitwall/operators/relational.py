@@ -66,3 +66,10 @@ def slice_by(df: DataFrame, **keys) -> DataFrame:
 def fill_missing(df: DataFrame, cols: Sequence[str], value: float = 0.0) -> DataFrame:
     """Fill nulls of the listed columns with a constant."""
     return df.fillna(value, subset=list(cols))
+
+
+def sql_with(*views: tuple[str, str], body: str) -> str:
+    """Compose a SQL statement from named ``WITH`` views and a final query."""
+    if not views:
+        return body
+    return "WITH " + ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in views) + "\n" + body

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.records import top_finishers
-from pitwall.operators.relational import ranked
+from pitwall.operators.ingest import INGEST_LAPS_SQL, ROUNDS_VIEWS
+from pitwall.operators.records import TOP_FINISHERS_VIEWS, top_finishers
+from pitwall.operators.relational import ranked, sql_with
 
 PITSTOP_COLUMNS = ["season", "round", "event", "Driver", "DriverNumber", "TeamName", "LapIn", "LapOut",
                    "PitInTime", "PitOutTime", "CompoundIn", "CompoundOut", "TyreLifeIn", "TyreLifeOut",
@@ -141,3 +142,64 @@ def running_order(laps: DataFrame) -> DataFrame:
                  F.max_by("Position", "LapNumber").alias("position"),
                  F.min("LapTime").alias("best_lap_time"),
                  F.max("received_at").alias("last_received")))
+
+
+# Reference SQL (DuckDB, feeds registered as views under their names) ------
+
+EXTRACT_PITSTOPS_BODY = """
+SELECT season, round, event, Driver, DriverNumber, Team AS TeamName, pLap AS LapIn, LapNumber AS LapOut,
+       pPit AS PitInTime, PitOutTime, pComp AS CompoundIn, Compound AS CompoundOut,
+       pTyre AS TyreLifeIn, TyreLife AS TyreLifeOut, pPos AS PositionIn, Position AS PositionOut
+FROM (SELECT *, lag(LapNumber) OVER w AS pLap, lag(Stint) OVER w AS pStint, lag(Compound) OVER w AS pComp,
+             lag(PitInTime) OVER w AS pPit, lag(TyreLife) OVER w AS pTyre, lag(Position) OVER w AS pPos
+      FROM ingest_laps WINDOW w AS (PARTITION BY season, round, Driver ORDER BY LapNumber))
+WHERE pStint IS NOT NULL AND Stint IS NOT NULL AND pStint <> Stint AND pComp IS DISTINCT FROM Compound
+"""
+LAPS_VIEWS = ROUNDS_VIEWS + (("ingest_laps", INGEST_LAPS_SQL),)
+PITSTOP_VIEWS = LAPS_VIEWS + (("pitstops", EXTRACT_PITSTOPS_BODY),)
+
+EXTRACT_PITSTOPS_SQL = sql_with(*PITSTOP_VIEWS, body="SELECT * FROM pitstops")
+
+PIT_STOP_DURATIONS_SQL = sql_with(*PITSTOP_VIEWS, body="""
+SELECT season, round, Driver, LapIn, TeamName, CompoundIn, CompoundOut, PitOutTime - PitInTime AS PitDuration
+FROM pitstops
+""")
+
+PITSTOPS_MISSING_TIMES_SQL = sql_with(*PITSTOP_VIEWS, body="""
+SELECT season, round, event, Driver, TeamName, LapIn, LapOut, PitInTime, PitOutTime, CompoundIn, CompoundOut
+FROM pitstops WHERE PitInTime IS NULL OR PitOutTime IS NULL
+""")
+
+COMPOUND_USAGE_SQL = sql_with(*PITSTOP_VIEWS, body="""
+SELECT season, CompoundIn, stops,
+       CAST(row_number() OVER (PARTITION BY season ORDER BY stops DESC, CompoundIn) AS INTEGER) AS rank
+FROM (SELECT season, CompoundIn, count(*) AS stops FROM pitstops WHERE CompoundIn IS NOT NULL GROUP BY ALL)
+""")
+
+STOPS_BY_TEAM_COMPOUND_SQL = sql_with(*PITSTOP_VIEWS, body="""
+SELECT season, TeamName, CompoundIn, count(*) AS stops FROM pitstops
+WHERE TeamName IS NOT NULL AND CompoundIn IS NOT NULL AND CompoundOut IS NOT NULL GROUP BY ALL
+""")
+
+PIT_STRATEGY_SQL = sql_with(*PITSTOP_VIEWS, ("c", """
+SELECT season, round, event, TeamName, CompoundIn, count(*) AS stops FROM pitstops
+WHERE CompoundIn IS NOT NULL AND CompoundOut IS NOT NULL AND event IS NOT NULL AND TeamName IS NOT NULL
+GROUP BY ALL
+"""), body="""
+SELECT season, round, event, TeamName, CompoundIn, stops, team_total,
+       CAST(dense_rank() OVER (PARTITION BY season, round ORDER BY team_total DESC, TeamName) AS INTEGER)
+         AS team_rank
+FROM (SELECT *, CAST(sum(stops) OVER (PARTITION BY season, round, TeamName) AS BIGINT) AS team_total FROM c)
+""")
+
+QUICK_LAPS_BODY = """
+SELECT season, round, event, Driver, Team, LapNumber, LapTime FROM (
+  SELECT *, min(LapTime) OVER (PARTITION BY season, round, Driver) AS best FROM ingest_laps)
+WHERE LapTime IS NOT NULL AND LapTime < 1.07 * best
+"""
+QUICK_LAPS_SQL = sql_with(*LAPS_VIEWS, body=QUICK_LAPS_BODY)
+
+LEADER_LAP_TIMES_SQL = sql_with(*LAPS_VIEWS, *TOP_FINISHERS_VIEWS[1:], ("q", QUICK_LAPS_BODY), body="""
+SELECT t.season, t.round, t.rank, t.FullName, t.TeamName, q.LapNumber, q.LapTime
+FROM top_finishers t JOIN q ON q.season = t.season AND q.round = t.round AND q.Driver = t.Abbreviation
+""")

@@ -276,3 +276,14 @@ def extreme_legs(spark: SparkSession, root: str) -> DataFrame:
 
 def legs_by_emissions(spark: SparkSession, root: str) -> DataFrame:
     return logistics.legs_by_emissions(_data(spark, root).flightlegs)
+
+
+# Reference SQL of the composite overview (DuckDB) ---------------------------
+
+SEASON_OVERVIEW_SQL = ch.sql_with(
+    *logistics.LEGS_VIEWS, ("kpis", ch.SEASON_KPIS_BODY), ("winner", ch.TOP_WINNER_BODY),
+    ("co2", logistics.CO2_TOTAL_BODY), body="""
+SELECT k.season, k.races, k.events, k.drivers, k.teams, k.dnf, k.dnf_pct, w.FullName AS winner, w.wins,
+       w.TeamName AS winner_team, coalesce(c.co2_tonnes, 0) AS co2_tonnes
+FROM kpis k LEFT JOIN winner w ON w.season = k.season LEFT JOIN co2 c ON c.season = k.season
+""")
