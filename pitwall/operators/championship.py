@@ -462,3 +462,55 @@ FROM (SELECT *, row_number() OVER (PARTITION BY season, TeamName
                                    ORDER BY round, Position ASC NULLS LAST, DriverId) AS rn
       FROM ingest_results) WHERE rn = 1
 """)
+
+
+def team_duel(results: DataFrame, team: str | None = None, placeholder_url: str = PLACEHOLDER_URL) -> DataFrame:
+    """Team page data for one team (or every team), in long form by ``section``.
+
+    * ``points``: each driver's points for the team (teams with two or more
+      drivers);
+    * ``progression``: each driver's running points while at the team;
+    * ``head_to_head``: for a two-driver team, each driver's wins against
+      the teammate over shared races (``opponent``, ``wins``,
+      ``shared_races``);
+    * ``card``: for a team of three or more drivers, the top three by points
+      with headshot (placeholder when blank).
+
+    A team with a single driver gives no rows.
+    """
+    if team is not None:
+        results = results.where(F.col("TeamName") == F.lit(team))
+    mates = teammate_points(results)
+    sized = mates.withColumn("_drivers", F.count(F.lit(1)).over(Window.partitionBy("season", "TeamName")))
+    teams = sized.where(F.col("_drivers") >= 2).select("season", "TeamName", "_drivers").distinct()
+    cols = ["season", "TeamName", "section", "FullName", "round", "points", "points_cum", "rank", "opponent",
+            "wins", "shared_races", "HeadshotUrl"]
+
+    def shape(df: DataFrame, section: str) -> DataFrame:
+        out = df.withColumn("section", F.lit(section))
+        for c, t in [("round", "int"), ("points", "double"), ("points_cum", "double"), ("rank", "int"),
+                     ("opponent", "string"), ("wins", "long"), ("shared_races", "long"),
+                     ("HeadshotUrl", "string")]:
+            out = out.withColumn(c, F.col(c).cast(t) if c in df.columns else F.lit(None).cast(t))
+        return out.select(*cols)
+
+    points = sized.where(F.col("_drivers") >= 2).select("season", "TeamName", "FullName", "points", "rank")
+    progression = (team_cumulative_points(driver_standings(results))
+                   .join(teams, ["season", "TeamName"], "left_semi")
+                   .select("season", "TeamName", "FullName", "round", F.col("Points").alias("points"),
+                           F.col("PointsCum").alias("points_cum")))
+    duels = head_to_head(results)
+    h2h = (duels.select("season", "TeamName", F.col("driver_1").alias("FullName"),
+                        F.col("driver_2").alias("opponent"), F.col("wins_1").alias("wins"), "shared_races",
+                        F.lit(1).alias("rank"))
+           .unionByName(duels.select("season", "TeamName", F.col("driver_2").alias("FullName"),
+                                     F.col("driver_1").alias("opponent"), F.col("wins_2").alias("wins"),
+                                     "shared_races", F.lit(2).alias("rank"))))
+    lookup = (results.groupBy("season", "TeamName", "FullName")
+              .agg(F.max_by("HeadshotUrl", result_row_order()).alias("HeadshotUrl")))
+    cards = (sized.where((F.col("_drivers") >= 3) & (F.col("rank") <= 3))
+             .join(lookup, ["season", "TeamName", "FullName"], "left")
+             .select("season", "TeamName", "FullName", "points", "rank",
+                     default_if_blank("HeadshotUrl", placeholder_url).alias("HeadshotUrl")))
+    return (shape(points, "points").unionByName(shape(progression, "progression"))
+            .unionByName(shape(h2h, "head_to_head")).unionByName(shape(cards, "card")))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions import duration_text_seconds, nan_to_null, nanos_to_seconds, to_int
+from pitwall.operators.relational import sql_with
 
 # Default data cut-off: rounds on or before this instant are expected to
 # have landed.
@@ -291,3 +292,9 @@ WHERE q.FirstName IS DISTINCT FROM a.FirstName OR q.FullName IS DISTINCT FROM a.
 
 RESULTS_VIEWS = (("ingest_results", INGEST_RESULTS_SQL),)
 ROUNDS_VIEWS = RESULTS_VIEWS + (("loaded_rounds", LOADED_ROUNDS_SQL),)
+
+CLEANED_RESULTS_SQL = sql_with(*RESULTS_VIEWS, body="SELECT * FROM ingest_results")
+CLEANED_QUALIFYING_SQL = sql_with(*ROUNDS_VIEWS, body=INGEST_QUALIFYING_SQL)
+CLEANED_LAPS_SQL = sql_with(*ROUNDS_VIEWS, body=INGEST_LAPS_SQL)
+CLEANED_WEATHER_SQL = sql_with(*ROUNDS_VIEWS, body=INGEST_WEATHER_SQL)
+NAME_CHANGES_SQL = sql_with(*ROUNDS_VIEWS, body=DRIVER_NAME_CHANGES_SQL)

@@ -105,6 +105,10 @@ def season_overview(spark: SparkSession, root: str) -> DataFrame:
                     "winner_team", F.coalesce("co2_tonnes", F.lit(0)).cast("long").alias("co2_tonnes")))
 
 
+def team_duel(spark: SparkSession, root: str, team: str | None = None) -> DataFrame:
+    return ch.team_duel(_data(spark, root).results, team)
+
+
 def podium_share(spark: SparkSession, root: str) -> DataFrame:
     return ch.podium_share(_data(spark, root).results)
 

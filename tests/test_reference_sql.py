@@ -11,19 +11,16 @@ import pytest
 from conftest import assert_same_rows, data_dir, duck_for
 from pitwall.operators import championship as ch
 from pitwall.operators import ingest, logistics, records, strategy
-from pitwall.operators.relational import sql_with
 from pitwall.plans import reports
 
 CASES = [
     ("completed_events", reports.completed_events, ingest.COMPLETED_EVENTS_SQL),
     ("event_availability", reports.event_availability, ingest.EVENT_AVAILABILITY_SQL),
-    ("ingest_results", reports.ingest_results, sql_with(*ingest.RESULTS_VIEWS, body="SELECT * FROM ingest_results")),
-    ("ingest_qualifying", reports.ingest_qualifying,
-     sql_with(*ingest.ROUNDS_VIEWS, body=ingest.INGEST_QUALIFYING_SQL)),
-    ("ingest_laps", reports.ingest_laps, sql_with(*ingest.ROUNDS_VIEWS, body=ingest.INGEST_LAPS_SQL)),
-    ("ingest_weather", reports.ingest_weather, sql_with(*ingest.ROUNDS_VIEWS, body=ingest.INGEST_WEATHER_SQL)),
-    ("driver_name_changes", reports.driver_name_changes,
-     sql_with(*ingest.ROUNDS_VIEWS, body=ingest.DRIVER_NAME_CHANGES_SQL)),
+    ("ingest_results", reports.ingest_results, ingest.CLEANED_RESULTS_SQL),
+    ("ingest_qualifying", reports.ingest_qualifying, ingest.CLEANED_QUALIFYING_SQL),
+    ("ingest_laps", reports.ingest_laps, ingest.CLEANED_LAPS_SQL),
+    ("ingest_weather", reports.ingest_weather, ingest.CLEANED_WEATHER_SQL),
+    ("driver_name_changes", reports.driver_name_changes, ingest.NAME_CHANGES_SQL),
     ("championship_progress", reports.championship_progress, ch.CHAMPIONSHIP_PROGRESS_SQL),
     ("cumulative_points", reports.cumulative_points, ch.CUMULATIVE_POINTS_SQL),
     ("team_cumulative_points", reports.team_cumulative_points, ch.TEAM_CUMULATIVE_POINTS_SQL),
