@@ -134,25 +134,45 @@ def ingest_qualifying(qualifying_results: DataFrame, results: DataFrame,
     return _ordered(rows, QUALIFYING_COLUMNS)
 
 
-def ingest_laps(lap_timing: DataFrame, results: DataFrame) -> DataFrame:
-    """Clean lap timing of loaded rounds: seconds, integer counters, one row per lap."""
-    rows = lap_timing.join(loaded_rounds(results), ["season", "round"], "inner")
+LAP_KEY = ["season", "round", "Driver", "LapNumber"]
+WEATHER_KEY = ["season", "round", "Time"]
+
+
+def ingest_laps(lap_timing: DataFrame, results: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Clean lap timing of loaded rounds: seconds, integer counters, one row per lap.
+
+    ``columns`` (default: all) picks the output columns; the lap key is
+    always kept.  Re-delivered laps are exact copies, so a hash ``distinct``
+    over the projection leaves one row per lap: it combines copies
+    map-side before the shuffle, and only the requested columns are read.
+    """
+    wanted = LAPS_COLUMNS if columns is None else [c for c in LAPS_COLUMNS if c in set(columns) | set(LAP_KEY)]
+    raw = [c for c in wanted if c != "event"]
+    rows = lap_timing.select(*raw).join(loaded_rounds(results), ["season", "round"], "inner")
     for c in _LAP_DURATIONS:
-        rows = rows.withColumn(c, nanos_to_seconds(c))
+        if c in wanted:
+            rows = rows.withColumn(c, nanos_to_seconds(c))
     for c in _LAP_COUNTERS:
-        rows = rows.withColumn(c, to_int(c))
-    rows = rows.dropDuplicates(["season", "round", "Driver", "LapNumber"])
-    return _ordered(rows, LAPS_COLUMNS)
+        if c in wanted:
+            rows = rows.withColumn(c, to_int(c))
+    return rows.select(*wanted).distinct()
 
 
-def ingest_weather(weather_samples: DataFrame, results: DataFrame) -> DataFrame:
-    """Clean weather samples of loaded rounds: seconds, NaN to null, one row per sample."""
-    rows = (weather_samples.dropDuplicates(["season", "round", "Time"])
-            .join(loaded_rounds(results), ["season", "round"], "inner"))
+def ingest_weather(weather_samples: DataFrame, results: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Clean weather samples of loaded rounds: seconds, NaN to null, one row per sample.
+
+    As for laps, repeated samples are exact copies and collapse in a hash
+    ``distinct`` over the requested columns (the sample key always kept).
+    """
+    wanted = (WEATHER_COLUMNS if columns is None
+              else [c for c in WEATHER_COLUMNS if c in set(columns) | set(WEATHER_KEY)])
+    raw = [c for c in wanted if c != "event"]
+    rows = weather_samples.select(*raw).join(loaded_rounds(results), ["season", "round"], "inner")
     for c in ["AirTemp", "Humidity", "Pressure", "TrackTemp", "WindSpeed"]:
-        rows = rows.withColumn(c, nan_to_null(c))
+        if c in wanted:
+            rows = rows.withColumn(c, nan_to_null(c))
     rows = rows.withColumn("Time", nanos_to_seconds("Time"))
-    return _ordered(rows, WEATHER_COLUMNS)
+    return rows.select(*wanted).distinct()
 
 
 def driver_name_changes(race_results: DataFrame, qualifying_results: DataFrame,

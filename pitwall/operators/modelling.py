@@ -36,6 +36,11 @@ PIT_TREES = 100
 SEED = 42
 MAX_DEPTH = 12
 MAX_BINS = 64
+# The regressor considers every feature at each split, so each level costs
+# far more; at depth 8 it fits in under half the time with about the same
+# mean absolute error.
+PIT_MAX_DEPTH = 8
+PIT_MAX_BINS = 32
 
 SPLIT_BUCKET_BITS = 10
 SCORE_BUCKETS = 1024
@@ -189,7 +194,8 @@ def fit_podium_classifier(split: DataFrame, weights: DataFrame, partitions: int
     train = deterministic_order(train, PODIUM_KEYS, partitions)
     forest = RandomForestClassifier(labelCol="is_podium", featuresCol="features", weightCol="weight",
                                     numTrees=num_trees, seed=seed, maxDepth=max_depth, maxBins=max_bins,
-                                    featureSubsetStrategy="sqrt", impurity="gini")
+                                    featureSubsetStrategy="sqrt", impurity="gini", maxMemoryInMB=1024,
+                                    cacheNodeIds=True)
     return encoder, forest.fit(train)
 
 
@@ -203,14 +209,14 @@ def score_podium(encoder: PipelineModel, forest, split: DataFrame) -> DataFrame:
 
 
 def fit_pit_regressor(split: DataFrame, partitions: int = 8, num_trees: int = PIT_TREES, seed: int = SEED,
-                      max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS):
+                      max_depth: int = PIT_MAX_DEPTH, max_bins: int = PIT_MAX_BINS):
     """Encode, then fit a random forest considering every feature at each split."""
     encoder = fit_encoder(split, PIT_NUMERIC, PIT_CATEGORICAL)
     train = encoder.transform(_numeric_rainfall(split.where(~F.col("is_test"))))
     train = deterministic_order(train, PIT_KEYS, partitions)
     forest = RandomForestRegressor(labelCol="pit_duration", featuresCol="features", numTrees=num_trees,
                                    seed=seed, maxDepth=max_depth, maxBins=max_bins,
-                                   featureSubsetStrategy="all")
+                                   featureSubsetStrategy="all", maxMemoryInMB=1024, cacheNodeIds=True)
     return encoder, forest.fit(train)
 
 

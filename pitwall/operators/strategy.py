@@ -18,6 +18,12 @@ PITSTOP_COLUMNS = ["season", "round", "event", "Driver", "DriverNumber", "TeamNa
                    "PitInTime", "PitOutTime", "CompoundIn", "CompoundOut", "TyreLifeIn", "TyreLifeOut",
                    "PositionIn", "PositionOut"]
 
+# Lap columns that pit-stop detection reads.
+PITSTOP_INPUTS = ["season", "round", "event", "Driver", "DriverNumber", "Team", "LapNumber", "Stint", "Compound",
+                  "PitOutTime", "PitInTime", "TyreLife", "Position"]
+QUICK_LAP_INPUTS = ["season", "round", "event", "Driver", "Team", "LapNumber", "LapTime"]
+RUNNING_ORDER_INPUTS = ["season", "round", "Driver", "LapNumber", "Position", "LapTime", "received_at"]
+
 # Quick laps are those within this factor of the driver's best lap.
 QUICK_LAP_THRESHOLD = 1.07
 # Relative accuracy handed to percentile_approx (1 / accuracy is the rank error).

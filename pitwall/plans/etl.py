@@ -172,7 +172,7 @@ def _load_rounds(spark: SparkSession, store: VersionedStore, data: SeasonData, t
         version = new_version()
         tables = part.stored_tables()
         for name in ROUND_TABLES:
-            store.write(name, tables[name], version, ["season", "round"])
+            store.write(name, tables[name], version, ["season"])
         seasons = keys.select("season").distinct()
         kept = store.read("results", ["season", "round"], schemas["results"])
         venues = (kept.select("season", "round", "event").join(keys, ["season", "round"], "left_anti")

@@ -17,7 +17,8 @@ from pitwall.operators import modelling as ml
 from pitwall.operators import profiling, records
 from pitwall.plans.season_data import SeasonData
 from pitwall.session import scoped_path
-from pitwall.sources.store import is_complete
+from pitwall.sources.store import is_complete, list_children
+from pitwall.sources.versioned import new_version
 
 
 def _data(spark: SparkSession, root: str) -> SeasonData:
@@ -55,7 +56,7 @@ def pca_projection(spark: SparkSession, root: str) -> DataFrame:
 # Feature rows and splits ----------------------------------------------------
 
 def start_weather(spark: SparkSession, root: str) -> DataFrame:
-    return ml.start_weather(_data(spark, root).weather)
+    return ml.start_weather(_data(spark, root).start_weather_rows)
 
 
 def best_qualifying(spark: SparkSession, root: str) -> DataFrame:
@@ -64,12 +65,12 @@ def best_qualifying(spark: SparkSession, root: str) -> DataFrame:
 
 def podium_features(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
-    return ml.podium_features(d.results, d.qualifying, d.weather)
+    return ml.podium_features(d.results, d.qualifying, d.start_weather_rows)
 
 
 def pit_features(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
-    return ml.pit_features(d.pitstops, d.weather)
+    return ml.pit_features(d.pitstops, d.start_weather_rows)
 
 
 def _podium_split(spark: SparkSession, root: str) -> DataFrame:
@@ -93,82 +94,100 @@ def balanced_class_weights(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Models -----------------------------------------------------------------------
+#
+# Each fit is stored as a new version folder under the model folder:
+# ``<version>/encoder``, ``<version>/forest`` and ``<version>/scores`` (the
+# scored test rows).  The latest version whose three parts finished writing
+# is the current model, so an interrupted fit is never picked up and no
+# earlier fit is overwritten.
+
+_PARTS = ("encoder", "forest", "scores")
+# Models fitted or loaded in this application, by model folder.
+_FITTED: dict[tuple[str, str], tuple] = {}
+
 
 def _model_dir(spark: SparkSession, root: str, name: str) -> str:
     return f"{scoped_path(spark, 'models', root)}/{name}"
 
 
-def _save(encoder, forest, path: str) -> None:
-    encoder.write().overwrite().save(f"{path}/encoder")
-    forest.write().overwrite().save(f"{path}/forest")
+def _latest(spark: SparkSession, folder: str) -> str | None:
+    complete = [v for v in list_children(spark, folder)
+                if all(is_complete(spark, f"{folder}/{v}/{p}" + ("" if p == "scores" else "/metadata"))
+                       for p in _PARTS)]
+    return f"{folder}/{max(complete)}" if complete else None
 
 
-def _stored(spark: SparkSession, path: str) -> bool:
-    return is_complete(spark, f"{path}/encoder/metadata") and is_complete(spark, f"{path}/forest/metadata")
+def _fitted(spark: SparkSession, root: str, name: str, fit, forest_class, refit: bool) -> tuple:
+    """(encoder, forest, scores) of a model: from this session, from storage, or freshly fitted."""
+    folder = _model_dir(spark, root, name)
+    key = (spark.sparkContext.applicationId, folder)
+    if not refit and key in _FITTED:
+        return _FITTED[key]
+    path = None if refit else _latest(spark, folder)
+    if path is None:
+        encoder, forest, scores = fit()
+        path = f"{folder}/{new_version()}"
+        encoder.write().save(f"{path}/encoder")
+        forest.write().save(f"{path}/forest")
+        scores.write.parquet(f"{path}/scores")
+    models = (PipelineModel.load(f"{path}/encoder"), forest_class.load(f"{path}/forest"),
+              spark.read.parquet(f"{path}/scores"))
+    _FITTED[key] = models
+    return models
 
 
-def podium_model(spark: SparkSession, root: str, refit: bool = False):
-    """The fitted podium encoder and forest, fitted and stored on first use."""
-    path = _model_dir(spark, root, "podium")
-    if not refit and _stored(spark, path):
-        return PipelineModel.load(f"{path}/encoder"), RandomForestClassificationModel.load(f"{path}/forest")
-    split = _podium_split(spark, root).cache()
-    weights = ml.balanced_class_weights(split)
-    encoder, forest = ml.fit_podium_classifier(split, weights, _partitions(spark))
-    split.unpersist()
-    _save(encoder, forest, path)
-    return encoder, forest
+def podium_model(spark: SparkSession, root: str, refit: bool = False) -> tuple:
+    """The podium encoder, forest and scored test rows, fitted and stored on first use."""
+    def fit():
+        split = _podium_split(spark, root).cache()
+        weights = ml.balanced_class_weights(split)
+        encoder, forest = ml.fit_podium_classifier(split, weights, _partitions(spark))
+        scores = ml.score_podium(encoder, forest, split)
+        return encoder, forest, scores
 
+    return _fitted(spark, root, "podium", fit, RandomForestClassificationModel, refit)
 
-def pit_model(spark: SparkSession, root: str, refit: bool = False):
-    """The fitted pit-duration encoder and forest, fitted and stored on first use."""
-    path = _model_dir(spark, root, "pit_duration")
-    if not refit and _stored(spark, path):
-        return PipelineModel.load(f"{path}/encoder"), RandomForestRegressionModel.load(f"{path}/forest")
-    split = _pit_split(spark, root).cache()
-    encoder, forest = ml.fit_pit_regressor(split, _partitions(spark))
-    split.unpersist()
-    _save(encoder, forest, path)
-    return encoder, forest
 
+def pit_model(spark: SparkSession, root: str, refit: bool = False) -> tuple:
+    """The pit-duration encoder, forest and scored test rows, fitted and stored on first use."""
+    def fit():
+        split = _pit_split(spark, root).cache()
+        encoder, forest = ml.fit_pit_regressor(split, _partitions(spark))
+        scores = ml.score_pit(encoder, forest, split)
+        return encoder, forest, scores
 
-def podium_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Fit on the training rows (storing the model) and score every test row."""
-    encoder, forest = podium_model(spark, root, refit=True)
-    return ml.score_podium(encoder, forest, _podium_split(spark, root))
+    return _fitted(spark, root, "pit_duration", fit, RandomForestRegressionModel, refit)
 
 
-def _podium_scores(spark: SparkSession, root: str) -> DataFrame:
-    encoder, forest = podium_model(spark, root)
-    return ml.score_podium(encoder, forest, _podium_split(spark, root))
+def podium_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Fit on the training rows (storing the model) and score every test row."""
+    return podium_model(spark, root, refit=True)[2]
 
 
 def podium_model_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return ml.classification_report(_podium_scores(spark, root))
+    return ml.classification_report(podium_model(spark, root)[2])
 
 
 def podium_roc_curve(spark: SparkSession, root: str) -> DataFrame:
-    return ml.roc_curve(_podium_scores(spark, root))
+    return ml.roc_curve(podium_model(spark, root)[2])
 
 
 def pit_duration_regressor(spark: SparkSession, root: str) -> DataFrame:
     """Fit on the training rows (storing the model) and predict every test stop."""
-    encoder, forest = pit_model(spark, root, refit=True)
-    return ml.score_pit(encoder, forest, _pit_split(spark, root))
+    return pit_model(spark, root, refit=True)[2]
 
 
 def pit_model_metrics(spark: SparkSession, root: str) -> DataFrame:
-    encoder, forest = pit_model(spark, root)
-    return ml.regression_metrics(ml.score_pit(encoder, forest, _pit_split(spark, root)))
+    return ml.regression_metrics(pit_model(spark, root)[2])
 
 
 def feature_importances(spark: SparkSession, root: str) -> DataFrame:
     """Top twelve impurity importances of both stored models."""
     rows = []
-    encoder, forest = podium_model(spark, root)
+    encoder, forest, _ = podium_model(spark, root)
     rows += ml.feature_importances("podium", forest,
                                    ml.feature_names(encoder, ml.PODIUM_NUMERIC, ml.PODIUM_CATEGORICAL))
-    encoder, forest = pit_model(spark, root)
+    encoder, forest, _ = pit_model(spark, root)
     rows += ml.feature_importances("pit_duration", forest,
                                    ml.feature_names(encoder, ml.PIT_NUMERIC, ml.PIT_CATEGORICAL))
     return spark.createDataFrame(rows, "model string, rank int, feature string, importance double")

@@ -218,12 +218,12 @@ def position_heatmap_labels(spark: SparkSession, root: str) -> DataFrame:
 # Strategy -----------------------------------------------------------------
 
 def quick_laps(spark: SparkSession, root: str) -> DataFrame:
-    return strategy.quick_laps(_data(spark, root).laps)
+    return strategy.quick_laps(_data(spark, root).lap_columns(strategy.QUICK_LAP_INPUTS))
 
 
 def leader_lap_times(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
-    return strategy.leader_lap_times(d.results, d.laps)
+    return strategy.leader_lap_times(d.results, d.lap_columns(strategy.QUICK_LAP_INPUTS))
 
 
 def compound_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -247,7 +247,8 @@ def pitstops_missing_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lap_time_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
-    return strategy.lap_time_quantiles_approx(_data(spark, root).laps)
+    laps = _data(spark, root).lap_columns(["LapTime"])
+    return strategy.lap_time_quantiles_approx(laps)
 
 
 def pit_duration_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:

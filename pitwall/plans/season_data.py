@@ -57,9 +57,22 @@ class SeasonData:
     def weather(self) -> DataFrame:
         return ingest.ingest_weather(self.feed("weather_samples"), self.results)
 
+    def lap_columns(self, columns: list[str]) -> DataFrame:
+        """Cleaned laps restricted to ``columns`` (plus the lap key), read column-pruned."""
+        return ingest.ingest_laps(self.feed("lap_timing"), self.results, columns)
+
+    def weather_columns(self, columns: list[str]) -> DataFrame:
+        """Cleaned weather samples restricted to ``columns`` (plus the sample key)."""
+        return ingest.ingest_weather(self.feed("weather_samples"), self.results, columns)
+
     @cached_property
     def pitstops(self) -> DataFrame:
-        return strategy.extract_pitstops(self.laps)
+        return strategy.extract_pitstops(self.lap_columns(strategy.PITSTOP_INPUTS))
+
+    @cached_property
+    def start_weather_rows(self) -> DataFrame:
+        """Samples carrying the start-weather fields only."""
+        return self.weather_columns(["event", "AirTemp", "Rainfall", "TrackTemp"])
 
     @cached_property
     def driver_standings(self) -> DataFrame:

@@ -192,7 +192,7 @@ def batch_equivalents(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The batch tables each live view converges to, for reconciliation."""
     data = SeasonData(spark, root)
     return {
-        "running_order": strategy.running_order(data.laps),
+        "running_order": strategy.running_order(data.lap_columns(strategy.RUNNING_ORDER_INPUTS)),
         "pitstops": data.pitstops,
         "standings": championship.live_table(data.results),
     }
