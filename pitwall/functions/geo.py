@@ -27,7 +27,7 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     dlat = p2 - p1
     dlon = F.radians(_col(lon2)) - F.radians(_col(lon1))
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    a = F.least(a, F.lit(1.0))
+    a = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
     return F.lit(radius_km) * 2 * F.atan2(F.sqrt(a), F.sqrt(1 - a))
 
 
