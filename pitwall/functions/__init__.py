@@ -14,6 +14,7 @@ from pitwall.functions.geo import haversine_km, round_half_even, with_co2
 from pitwall.functions.labels import (
     default_if_blank,
     normalize_hex,
+    pit_duration,
     position_delta,
     segment_label,
     severity_band,
@@ -43,6 +44,7 @@ __all__ = [
     "normalize_hex",
     "not_classified",
     "not_finished",
+    "pit_duration",
     "position_delta",
     "retired_or_dsq",
     "round_half_even",

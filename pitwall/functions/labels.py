@@ -50,3 +50,8 @@ def signed_label(delta: Column | str, missing: str = "") -> Column:
     return (F.when(d.isNull(), F.lit(missing))
              .when(d > 0, F.concat(F.lit("+"), text))
              .otherwise(text))
+
+
+def pit_duration(pit_in: Column | str = "PitInTime", pit_out: Column | str = "PitOutTime") -> Column:
+    """Seconds in the pit lane: exit time minus entry time; null when either is missing."""
+    return _col(pit_out) - _col(pit_in)

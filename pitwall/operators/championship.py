@@ -120,6 +120,24 @@ def attach_team(df: DataFrame, results: DataFrame, fallback_url: str = FALLBACK_
                .drop("_team"))
 
 
+def attach_event(df: DataFrame, results: DataFrame) -> DataFrame:
+    """Look up each row's ``event`` by (season, round); a miss gives null."""
+    events = results.select("season", "round", "event").dropDuplicates(["season", "round"])
+    return df.join(events, ["season", "round"], "left")
+
+
+def attach_position(df: DataFrame, results: DataFrame) -> DataFrame:
+    """Look up the finishing position by (season, round, FullName); the largest DriverId wins."""
+    pos = (results.groupBy("season", "round", "FullName")
+           .agg(F.max_by("Position", "DriverId").alias("Position")))
+    return df.join(pos, ["season", "round", "FullName"], "left")
+
+
+def distinct_teams(results: DataFrame) -> DataFrame:
+    """Distinct (TeamName, TeamColor) spellings per race."""
+    return results.select("season", "round", "TeamName", "TeamColor").distinct()
+
+
 def season_kpis(results: DataFrame) -> DataFrame:
     """Races, venues, drivers, teams and the non-finisher count and share."""
     return (results.groupBy("season")

@@ -107,14 +107,25 @@ def ingest_results(race_results: DataFrame, schedule: DataFrame, aliases: DataFr
     rows = (race_results.dropDuplicates(["season", "round", "DriverId"])
             .join(events, ["season", "round"], "inner"))
     rows = canonicalize_names(rows, aliases)
-    rows = (rows.withColumn("Position", to_int("Position"))
-                .withColumn("GridPosition", to_int("GridPosition"))
-                .withColumn("Time", nanos_to_seconds("Time"))
-                .withColumn("Points", nan_to_null("Points"))
-                .drop("Q1", "Q2", "Q3"))
+    rows = drop_session_columns(rows.withColumn("Position", to_int("Position"))
+                                .withColumn("GridPosition", to_int("GridPosition"))
+                                .withColumn("Time", nanos_to_seconds("Time"))
+                                .withColumn("Points", nan_to_null("Points")), "race")
     return _ordered(rows, RESULTS_COLUMNS)
 
 
+# Columns a classification keeps only for one kind of session.
+SESSION_ONLY_COLUMNS = {
+    "race": ["Q1", "Q2", "Q3"],
+    "qualifying": ["Points", "Time", "GridPosition"],
+}
+
+
+def drop_session_columns(df: DataFrame, kind: str) -> DataFrame:
+    """Drop the columns that do not belong to a race or qualifying table; absent names are ignored."""
+    return df.drop(*SESSION_ONLY_COLUMNS[kind])
+
+
 def loaded_rounds(results: DataFrame) -> DataFrame:
     """Distinct ``(season, round, event)`` of cleaned results."""
     return results.select("season", "round", "event").distinct()
@@ -126,11 +137,10 @@ def ingest_qualifying(qualifying_results: DataFrame, results: DataFrame,
     rows = (qualifying_results.dropDuplicates(["season", "round", "DriverId"])
             .join(loaded_rounds(results), ["season", "round"], "inner"))
     rows = canonicalize_names(rows, aliases)
-    rows = (rows.withColumn("Position", to_int("Position"))
-                .withColumn("Q1", duration_text_seconds("Q1"))
-                .withColumn("Q2", duration_text_seconds("Q2"))
-                .withColumn("Q3", duration_text_seconds("Q3"))
-                .drop("Points", "Time", "GridPosition"))
+    rows = drop_session_columns(rows.withColumn("Position", to_int("Position"))
+                                .withColumn("Q1", duration_text_seconds("Q1"))
+                                .withColumn("Q2", duration_text_seconds("Q2"))
+                                .withColumn("Q3", duration_text_seconds("Q3")), "qualifying")
     return _ordered(rows, QUALIFYING_COLUMNS)
 
 

@@ -96,37 +96,46 @@ def pit_features(pitstops: DataFrame, weather: DataFrame) -> DataFrame:
 
 # Splits and weights -----------------------------------------------------------
 
+def split_quotas(sizes: dict, test_fraction: float) -> dict:
+    """Test rows per stratum: ``ceil(f x N)`` in total, ``floor(f x n)`` or one more per stratum.
+
+    The extra rows go to the strata with the largest remainders, ties to the
+    smaller stratum value.  Integer arithmetic on the exact fraction keeps
+    the counts exact.
+    """
+    frac = Fraction(str(test_fraction))
+    p, q = frac.numerator, frac.denominator
+    total = sum(sizes.values())
+    target = (total * p + q - 1) // q
+    base = {k: (n * p) // q for k, n in sizes.items()}
+    extra = target - sum(base.values())
+    by_remainder = sorted(sizes, key=lambda k: (-((sizes[k] * p) % q), k))
+    return {k: base[k] + (1 if i < extra else 0) for i, k in enumerate(by_remainder)}
+
+
 def exact_split(df: DataFrame, keys: list[str], test_fraction: float, seed: int = SEED,
                 strata: str | None = None, bucket_bits: int = SPLIT_BUCKET_BITS) -> DataFrame:
     """Seeded train/test flag with an exact test count.
 
     Rows are ordered by a seeded hash of their key, so the choice does not
-    depend on row order or partitioning.  The test count is
-    ``ceil(test_fraction x N)``; with ``strata`` each stratum gets
-    ``floor(test_fraction x n)`` or one more, the extra rows going to the
-    strata with the largest remainders (ties to the smaller stratum value).
-    Ranks come from ordered hash buckets, never from one global window.
+    depend on row order or partitioning; the first ``quota`` rows of each
+    stratum in that order are test rows (see :func:`split_quotas`).  Ranks
+    come from ordered hash buckets, never from one global window.  The
+    per-stratum sizes are one row per class, read to the driver to set the
+    quotas.
     """
-    frac = Fraction(str(test_fraction))
-    p, q = frac.numerator, frac.denominator
     strat_col = F.col(strata) if strata else F.lit(0)
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
     framed = df.withColumn("_stratum", strat_col).withColumn("_h", h)
+    sizes = {r[0]: r[1] for r in framed.groupBy("_stratum").count().collect()}
+    quotas = split_quotas(sizes, test_fraction)
     ranked_rows = ordered_totals(framed, hash_bucket(F.col("_h"), bucket_bits), ["_stratum"],
                                  [F.col("_h"), *[F.col(k) for k in keys]], rank_col="_rank")
-    sizes = framed.groupBy("_stratum").agg(F.count(F.lit(1)).alias("_n"))
-    every = Window.partitionBy()
-    quota = (sizes.withColumn("_total", F.sum("_n").over(every))
-             .withColumn("_base", F.expr(f"(_n * {p}) div {q}"))
-             .withColumn("_rem", F.expr(f"(_n * {p}) % {q}"))
-             .withColumn("_target", F.expr(f"(_total * {p} + {q - 1}) div {q}"))
-             .withColumn("_extra", F.col("_target") - F.sum("_base").over(every))
-             .withColumn("_order", F.row_number().over(every.orderBy(F.desc("_rem"), F.asc("_stratum"))))
-             .select("_stratum", (F.col("_base") + F.when(F.col("_order") <= F.col("_extra"), 1)
-                                  .otherwise(0)).alias("_quota")))
-    return (ranked_rows.join(F.broadcast(quota), "_stratum", "inner")
-            .withColumn("is_test", F.col("_rank") <= F.col("_quota"))
-            .drop("_stratum", "_h", "_rank", "_quota"))
+    quota = F.lit(0)
+    for k, n in quotas.items():
+        quota = F.when(F.col("_stratum") == F.lit(k), F.lit(n)).otherwise(quota)
+    return (ranked_rows.withColumn("is_test", F.col("_rank") <= quota)
+            .drop("_stratum", "_h", "_rank"))
 
 
 def stratified_holdout(features: DataFrame, test_fraction: float = 0.3, seed: int = SEED) -> DataFrame:

@@ -154,6 +154,18 @@ def position_matrix(results: DataFrame) -> DataFrame:
             .select("season", "FullName", "round", "event", "GridPosition", "Position", "delta"))
 
 
+def position_matrix_wide(results: DataFrame, value: str = "delta") -> DataFrame:
+    """One row per (season, driver), one column per round holding ``value``.
+
+    The round list is read first (one small distinct query) and handed to
+    ``pivot``, so the pivot needs no extra pass and no value cap applies.
+    """
+    matrix = position_matrix(results)
+    rounds = sorted(r[0] for r in results.select("round").distinct().collect())
+    return (matrix.groupBy("season", "FullName").pivot("round", rounds)
+            .agg(F.first(value, ignorenulls=True)))
+
+
 def position_heatmap_labels(results: DataFrame, missing: str = "") -> DataFrame:
     """Heatmap cells of places gained with signed labels and display ranks."""
     matrix = position_matrix(results)

@@ -68,6 +68,33 @@ def fill_missing(df: DataFrame, cols: Sequence[str], value: float = 0.0) -> Data
     return df.fillna(value, subset=list(cols))
 
 
+def union_rounds(frames: Sequence[DataFrame]) -> DataFrame:
+    """Append frames by column name, keeping duplicates and null-filling absent columns."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def densify(df: DataFrame, partition_by: Sequence[str], row_keys: Sequence[str], col_keys: Sequence[str],
+            fill: dict | None = None) -> DataFrame:
+    """Every (row key, column key) pair within each partition, with the frame's values joined on.
+
+    The frame is the partition's distinct row keys equi-joined on the
+    partition columns to its distinct column keys, so its size is rows x
+    columns per partition (the matrix itself); missing cells are null or
+    take ``fill``.
+    """
+    part = list(partition_by)
+    if not part:
+        raise ValueError("densify needs partition columns; a whole-table product is not supported")
+    rows = df.select(*part, *row_keys).distinct()
+    cols = df.select(*part, *col_keys).distinct()
+    frame = rows.join(cols, part, "inner")
+    out = frame.join(df, [*part, *row_keys, *col_keys], "left")
+    return out.fillna(fill) if fill else out
+
+
 def sql_with(*views: tuple[str, str], body: str) -> str:
     """Compose a SQL statement from named ``WITH`` views and a final query."""
     if not views:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions import pit_duration
 from pitwall.operators.ingest import INGEST_LAPS_SQL, ROUNDS_VIEWS
 from pitwall.operators.records import TOP_FINISHERS_VIEWS, top_finishers
 from pitwall.operators.relational import ranked, sql_with
@@ -59,7 +60,7 @@ def extract_pitstops(laps: DataFrame) -> DataFrame:
 def pit_stop_durations(pitstops: DataFrame) -> DataFrame:
     """Time in the pit lane per stop; null when either time is missing."""
     return pitstops.select("season", "round", "Driver", "LapIn", "TeamName", "CompoundIn", "CompoundOut",
-                           (F.col("PitOutTime") - F.col("PitInTime")).alias("PitDuration"))
+                           pit_duration("PitInTime", "PitOutTime").alias("PitDuration"))
 
 
 def pitstops_missing_times(pitstops: DataFrame) -> DataFrame:

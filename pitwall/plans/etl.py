@@ -68,22 +68,30 @@ def stored_season_table(spark: SparkSession, out_root: str, name: str, schema=No
     return VersionedStore(spark, out_root).read(name, ["season"], schema)
 
 
-def result_cache(spark: SparkSession, root: str, path: str | None = None, refresh: bool = False) -> DataFrame:
-    """The championship progression, served from ``path`` once stored.
-
-    When a committed result exists and ``refresh`` is false it is read back
-    without recomputing; otherwise it is computed, stored as a new version
-    and committed (which replaces the earlier one for readers).
+def materialize(spark: SparkSession, path: str, build, refresh: bool = False, name: str = "result") -> DataFrame:
+    """Serve a stored result from ``path``, building and storing it on first use or on refresh.
+
+    ``build`` returns the DataFrame to store.  When a committed result
+    exists and ``refresh`` is false it is read back without recomputing;
+    otherwise it is computed, stored as a new version and committed, which
+    replaces the earlier one for readers.  A partly written result is never
+    committed, so it never counts as stored.
     """
-    path = path or scoped_path(spark, "result_cache", root)
     store = VersionedStore(spark, path)
-    if not refresh and store.current_keys("championship_progress", []) is not None:
-        return store.read("championship_progress", [])
-    result = championship.championship_progress(SeasonData(spark, root).results)
+    if not refresh and store.current_keys(name, []) is not None:
+        return store.read(name, [])
+    result = build()
     version = new_version()
-    store.write("championship_progress", result, version)
-    store.commit(store.entries(["championship_progress"]), version)
-    return store.read("championship_progress", [], result.schema)
+    store.write(name, result, version)
+    store.commit(store.entries([name]), version)
+    return store.read(name, [], result.schema)
+
+
+def result_cache(spark: SparkSession, root: str, path: str | None = None, refresh: bool = False) -> DataFrame:
+    """The championship progression page, served from storage once built."""
+    path = path or scoped_path(spark, "result_cache", root)
+    return materialize(spark, path, lambda: championship.championship_progress(SeasonData(spark, root).results),
+                       refresh, name="championship_progress")
 
 
 # Incremental load -------------------------------------------------------------

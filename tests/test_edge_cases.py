@@ -182,3 +182,34 @@ def test_placeholder_and_colour(spark):
     assert [r[0] for r in df.select(default_if_blank("u", "P")).collect()] == ["P", "P", "P", "P", "x"]
     colours = spark.createDataFrame([("ff8000",), ("#FF8000",), (None,)], "c string")
     assert [r[0] for r in colours.select(normalize_hex("c")).collect()] == ["#ff8000", "#FF8000", None]
+
+
+def test_densify_fills_every_pair_within_a_partition(spark):
+    from pitwall.operators.relational import densify
+
+    df = spark.createDataFrame([(1, "a", 1, 5.0), (1, "b", 2, 6.0), (2, "c", 1, 7.0)],
+                               "season int, who string, r int, v double")
+    out = sorted(map(tuple, densify(df, ["season"], ["who"], ["r"], {"v": 0.0}).collect()))
+    assert out == [(1, "a", 1, 5.0), (1, "a", 2, 0.0), (1, "b", 1, 0.0), (1, "b", 2, 6.0), (2, "c", 1, 7.0)]
+
+
+def test_airport_csv_reader_keeps_iata_text(spark, tmp_path):
+    from pitwall.sources.feeds import read_airports_csv
+
+    # Two made-up airport lines in the published file layout.
+    path = tmp_path / "airports.dat"
+    path.write_text('1,"Alpha Field","Town","Land","007","ABCD",1.5,-2.5,10,1,"E","Etc/UTC","airport","Src"\n'
+                    '2,"Beta ""Quoted"" Strip","City","Land",\\N,\\N,3.0,4.0,20,\\N,"U",\\N,"airport","Src"\n')
+    rows = read_airports_csv(spark, str(path)).orderBy("AirportID").collect()
+    assert rows[0].IATA == "007" and rows[0].Latitude == 1.5
+    assert rows[1].Name == 'Beta "Quoted" Strip' and rows[1].IATA == "\\N"
+
+
+def test_wide_position_matrix_has_one_column_per_round(spark):
+    from pitwall.operators import records as rec
+
+    rows = [result(1, "Ann", "T", 1, 1.0, grid=3), result(2, "Bob", "T", 2, 1.0, grid=1)]
+    wide = rec.position_matrix_wide(spark.createDataFrame(rows, RESULTS))
+    assert wide.columns == ["season", "FullName", "1", "2"]
+    got = {r.FullName: (r["1"], r["2"]) for r in wide.collect()}
+    assert got == {"Ann": (2.0, None), "Bob": (None, -1.0)}
