@@ -45,49 +45,58 @@ def missing_report(tables: Mapping[str, DataFrame], k: int = 10) -> DataFrame:
 
 
 def _numeric_stats(name: str, df: DataFrame, cols: list[str]) -> DataFrame:
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(f"`{c}`").cast("double")
-        aggs += [F.count(x).cast("double").alias(f"n{i}"), F.avg(x).alias(f"mean{i}"),
-                 F.stddev_samp(x).alias(f"std{i}"), F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"),
-                 F.percentile(x, [q for _, q in QUARTILES]).alias(f"q{i}")]
-    one = df.agg(*aggs)
-    cells = []
-    for i, c in enumerate(cols):
-        stats = [("count", F.col(f"n{i}")), ("mean", F.col(f"mean{i}")),
-                 ("std", F.when(F.col(f"n{i}") >= 2, F.col(f"std{i}"))), ("min", F.col(f"min{i}"))]
-        stats += [(label, F.col(f"q{i}")[j]) for j, (label, _) in enumerate(QUARTILES)]
-        stats += [("max", F.col(f"max{i}"))]
-        cells += [F.struct(F.lit(c).alias("column_name"), F.lit(s).alias("stat"),
-                           v.cast("double").alias("value"), F.lit(None).cast("string").alias("text_value"))
-                  for s, v in stats]
-    return (one.select(F.explode(F.array(*cells)).alias("_c"))
-            .select(F.lit(name).alias("table_name"), "_c.*"))
+    """One group per column over a long (column_name, value) form.
+
+    Columns are summarised in parallel, each by its own partial
+    aggregation; the exact quartiles keep a count per distinct value of the
+    column.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("x"))
+                                for c in cols]))
+    long = df.select(pairs.alias("_p")).select("_p.*")
+    per_col = (long.groupBy("column_name")
+               .agg(F.count("x").cast("double").alias("n"), F.avg("x").alias("mean"),
+                    F.stddev_samp("x").alias("std"), F.min("x").alias("min"), F.max("x").alias("max"),
+                    F.percentile("x", [q for _, q in QUARTILES]).alias("q")))
+    stats = [("count", F.col("n")), ("mean", F.col("mean")), ("std", F.when(F.col("n") >= 2, F.col("std"))),
+             ("min", F.col("min"))]
+    stats += [(label, F.col("q")[j]) for j, (label, _) in enumerate(QUARTILES)]
+    stats += [("max", F.col("max"))]
+    cells = F.array(*[F.struct(F.lit(s).alias("stat"), v.cast("double").alias("value")) for s, v in stats])
+    return (per_col.select("column_name", F.explode(cells).alias("_c"))
+            .select(F.lit(name).alias("table_name"), "column_name", "_c.stat", "_c.value",
+                    F.lit(None).cast("string").alias("text_value")))
 
 
 def _text_stats(name: str, df: DataFrame, cols: list[str]) -> DataFrame:
+    """Count, distinct count, most frequent value and its frequency per text column.
+
+    Two aggregations over a long (column_name, value) form: value counts,
+    then per column the value with the highest count (ties to the smallest
+    value, via ``min_by`` on (-count, value)).  Nulls keep a group of their
+    own, so a column with no values still gives its row, with no join.
+    """
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
                                          F.col(f"`{c}`").cast("string").alias("v")) for c in cols]))
-    values = df.select(pairs.alias("_p")).select("_p.*").where(F.col("v").isNotNull())
-    counts = values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("freq"))
+    values = df.select(pairs.alias("_p")).select("_p.*")
+    counts = values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    present = F.col("v").isNotNull()
     per_col = (counts.groupBy("column_name")
-               .agg(F.sum("freq").alias("count"), F.count(F.lit(1)).alias("unique"),
-                    F.max("freq").alias("top_freq")))
-    top = (counts.join(per_col.select("column_name", F.col("top_freq").alias("freq")), ["column_name", "freq"])
-           .groupBy("column_name").agg(F.min("v").alias("top"), F.first("freq").alias("freq")))
-    present = per_col.join(top, "column_name", "left")
-    everything = F.broadcast(df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string"))
-    full = everything.join(present, "column_name", "left")
+               .agg(F.coalesce(F.sum(F.when(present, F.col("n"))), F.lit(0)).alias("count"),
+                    F.count_if(present).alias("unique"),
+                    F.min_by(F.when(present, F.col("v")),
+                             F.when(present, F.struct((-F.col("n")).alias("_neg"), F.col("v")))).alias("top"),
+                    F.max(F.when(present, F.col("n"))).alias("freq")))
     cells = F.array(
-        F.struct(F.lit("count").alias("stat"), F.coalesce("count", F.lit(0)).cast("double").alias("value"),
+        F.struct(F.lit("count").alias("stat"), F.col("count").cast("double").alias("value"),
                  F.lit(None).cast("string").alias("text_value")),
-        F.struct(F.lit("unique").alias("stat"), F.coalesce("unique", F.lit(0)).cast("double").alias("value"),
+        F.struct(F.lit("unique").alias("stat"), F.col("unique").cast("double").alias("value"),
                  F.lit(None).cast("string").alias("text_value")),
         F.struct(F.lit("top").alias("stat"), F.lit(None).cast("double").alias("value"),
                  F.col("top").alias("text_value")),
         F.struct(F.lit("freq").alias("stat"), F.col("freq").cast("double").alias("value"),
                  F.lit(None).cast("string").alias("text_value")))
-    return (full.select("column_name", F.explode(cells).alias("_c"))
+    return (per_col.select("column_name", F.explode(cells).alias("_c"))
             .select(F.lit(name).alias("table_name"), "column_name", "_c.stat", "_c.value", "_c.text_value"))
 
 

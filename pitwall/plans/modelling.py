@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pitwall.operators import modelling as ml
 from pitwall.operators import profiling, records
 from pitwall.plans.season_data import SeasonData
-from pitwall.session import scoped_path
+from pitwall.session import scoped_path, shared_root
 from pitwall.sources.store import is_complete, list_children
 from pitwall.sources.versioned import new_version
 
@@ -31,8 +31,28 @@ def _partitions(spark: SparkSession) -> int:
 
 # Profiling ------------------------------------------------------------------
 
+def _profile(spark: SparkSession, tables: dict, build) -> DataFrame:
+    """Run a profile over persisted inputs and keep its (small) result as a checkpoint.
+
+    Profiles read every table several times (one pass per statistic
+    family), so the inputs are persisted for the run; the result is written
+    to the shared checkpoint folder, which cuts its lineage, and the inputs
+    are released before returning.
+    """
+    shared_root(spark)
+    for df in tables.values():
+        df.persist()
+    result = build(tables).persist()
+    try:
+        return result.checkpoint(eager=True)
+    finally:
+        result.unpersist()
+        for df in tables.values():
+            df.unpersist()
+
+
 def missing_report(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.missing_report(_data(spark, root).stored_tables())
+    return _profile(spark, _data(spark, root).stored_tables(), profiling.missing_report)
 
 
 DESCRIBED = ("results", "qualifying", "pitstops", "driver_standings", "team_standings")
@@ -41,7 +61,8 @@ DESCRIBED_WITH_TEXT = {"pitstops", "driver_standings", "team_standings"}
 
 def describe_tables(spark: SparkSession, root: str) -> DataFrame:
     tables = _data(spark, root).stored_tables()
-    return profiling.describe_tables({n: tables[n] for n in DESCRIBED}, DESCRIBED_WITH_TEXT)
+    return _profile(spark, {n: tables[n] for n in DESCRIBED},
+                    lambda t: profiling.describe_tables(t, DESCRIBED_WITH_TEXT))
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
