@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import default_if_blank, normalize_hex, not_finished
 from pitwall.operators.ingest import RESULTS_VIEWS, ROUNDS_VIEWS
-from pitwall.operators.relational import order_key, ranked, result_row_order, sql_with, top_k
+from pitwall.operators.relational import cluster_by, order_key, ranked, result_row_order, sql_with, top_k
 
 # Image shown for a driver whose headshot is missing or blank.
 PLACEHOLDER_URL = "https://img.freepik.com/premium-photo/race-car-driver-with-helmet_155807-30671.jpg?w=740"
@@ -58,7 +58,7 @@ def team_standings(results: DataFrame) -> DataFrame:
 
 def cumulative_points(standings: DataFrame) -> DataFrame:
     """Each driver's running season total, one row per round raced."""
-    per_round = (standings.groupBy("season", "FullName", "round")
+    per_round = (cluster_by(standings, ["season", "FullName"]).groupBy("season", "FullName", "round")
                  .agg(_points_sum().alias("Points")))
     return (per_round.withColumn("PointsCum", F.sum("Points").over(_running(["season", "FullName"])))
             .select("season", "FullName", "round", "Points", "PointsCum"))
@@ -68,7 +68,8 @@ def team_cumulative_points(standings: DataFrame, team: str | None = None) -> Dat
     """Running totals counted only while a driver drives for the team."""
     if team is not None:
         standings = standings.where(F.col("TeamName") == F.lit(team))
-    per_round = (standings.groupBy("season", "TeamName", "FullName", "round")
+    per_round = (cluster_by(standings, ["season", "TeamName", "FullName"])
+                 .groupBy("season", "TeamName", "FullName", "round")
                  .agg(_points_sum().alias("Points")))
     w = _running(["season", "TeamName", "FullName"])
     return (per_round.withColumn("PointsCum", F.sum("Points").over(w))
@@ -84,7 +85,7 @@ def championship_progress(results: DataFrame, fallback_url: str = FALLBACK_URL)
     """
     first = order_key(F.col("Position").isNull(), F.coalesce(F.col("Position"), F.lit(0)),
                       F.col("DriverId"))
-    per_round = (results.groupBy("season", "FullName", "round")
+    per_round = (cluster_by(results, ["season", "FullName"]).groupBy("season", "FullName", "round")
                  .agg(_points_sum().alias("Points"),
                       F.min_by(F.struct("event", "TeamName", "TeamColor", "HeadshotUrl"), first)
                        .alias("_row")))
@@ -243,8 +244,8 @@ def longest_points_streak(results: DataFrame, k: int = 10) -> DataFrame:
     w = (Window.partitionBy("season", "FullName")
          .orderBy("round", F.asc_nulls_last("Position"), "DriverId")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    islands = (results.select("season", "FullName", "round", "Position", "DriverId",
-                              scoring.alias("_scoring"))
+    islands = (cluster_by(results, ["season", "FullName"])
+               .select("season", "FullName", "round", "Position", "DriverId", scoring.alias("_scoring"))
                .withColumn("_island", F.sum(F.when(~F.col("_scoring"), 1).otherwise(0)).over(w)))
     runs = (islands.groupBy("season", "FullName", "_island")
             .agg(F.count_if("_scoring").alias("_run")))

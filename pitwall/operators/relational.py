@@ -26,6 +26,16 @@ def top_k(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]
     return ranked(df, partition_by, order_by, rank_col).where(F.col(rank_col) <= k)
 
 
+def cluster_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition by ``keys`` so following groupings and windows on them share one exchange.
+
+    Use it where every later grouping key starts with ``keys`` and each key
+    holds a bounded number of rows (one driver's starts in a season, say),
+    so skipping the map-side combine costs nothing and saves a shuffle.
+    """
+    return df.repartition(*keys)
+
+
 def nulls_last_key(c: str) -> list[Column]:
     """Sort-key parts that order a column ascending with nulls last."""
     return [F.col(c).isNull(), F.col(c)]
