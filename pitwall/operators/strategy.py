@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitwall.functions import pit_duration
 from pitwall.operators.ingest import INGEST_LAPS_SQL, ROUNDS_VIEWS
 from pitwall.operators.records import TOP_FINISHERS_VIEWS, top_finishers
-from pitwall.operators.relational import ranked, sql_with
+from pitwall.operators.relational import cluster_by, ranked, sql_with
 
 PITSTOP_COLUMNS = ["season", "round", "event", "Driver", "DriverNumber", "TeamName", "LapIn", "LapOut",
                    "PitInTime", "PitOutTime", "CompoundIn", "CompoundOut", "TyreLifeIn", "TyreLifeOut",
@@ -84,16 +84,22 @@ def stops_by_team_compound(pitstops: DataFrame) -> DataFrame:
 
 
 def pit_strategy(pitstops: DataFrame, event: str | None = None) -> DataFrame:
-    """Stops per team and removed compound in each race, with the team total."""
+    """Stops per team and removed compound in each race, with the team total.
+
+    One exchange by race serves the count, the team total (a window over
+    the team's rows) and the team rank (a dense rank over the race's teams);
+    a race has a bounded number of stops, so the race key never runs hot.
+    """
     rows = pitstops.dropna(subset=["CompoundIn", "CompoundOut", "event", "TeamName"])
     if event is not None:
         rows = rows.where(F.col("event") == F.lit(event))
-    counts = (rows.groupBy("season", "round", "TeamName", "CompoundIn")
+    counts = (cluster_by(rows, ["season", "round"]).groupBy("season", "round", "TeamName", "CompoundIn")
               .agg(F.first("event").alias("event"), F.count(F.lit(1)).alias("stops")))
-    totals = (counts.groupBy("season", "round", "TeamName")
-              .agg(F.sum("stops").alias("team_total")))
-    totals = ranked(totals, ["season", "round"], [F.desc("team_total"), F.asc("TeamName")], "team_rank")
-    return (counts.join(totals, ["season", "round", "TeamName"], "inner")
+    total = F.sum("stops").over(Window.partitionBy("season", "round", "TeamName"))
+    rank = F.dense_rank().over(Window.partitionBy("season", "round")
+                               .orderBy(F.desc("team_total"), F.asc("TeamName")))
+    return (counts.withColumn("team_total", total.cast("long"))
+            .withColumn("team_rank", rank)
             .select("season", "round", "event", "TeamName", "CompoundIn", "stops", "team_total", "team_rank"))
 
 
