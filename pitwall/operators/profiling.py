@@ -7,18 +7,53 @@ and only per-column summaries travel.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.functions import round_half_even
+from pitwall.operators.ordering import ordered_totals
 from pitwall.operators.relational import top_k
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.ShortType, T.ByteType, T.FloatType)
 TEXT_TYPES = (T.StringType, T.BooleanType)
 QUARTILES = (("25%", 0.25), ("50%", 0.5), ("75%", 0.75))
+# Ordered buckets per column used to rank its distinct values.
+QUANTILE_BUCKETS = 256
+
+
+def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float],
+                    buckets: int = QUANTILE_BUCKETS) -> DataFrame:
+    """Exact quantiles (linear interpolation at rank (n - 1) x p) of ``value`` per ``key``.
+
+    No task holds a key's values: distinct values are counted with a
+    map-side combine, cut into ordered buckets at approximate-quantile
+    boundaries (so buckets are balanced), ranked with per-bucket offsets,
+    and the values at the two ranks around each target come out of one
+    conditional aggregation.  Returns ``key`` and ``q`` (one entry per p).
+    """
+    vc = (long.where(F.col(value).isNotNull()).groupBy(key, value)
+          .agg(F.count(F.lit(1)).alias("_c")))
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = (vc.groupBy(key).agg(F.percentile_approx(value, cuts, 10 * buckets).alias("_b"),
+                                  F.sum("_c").alias("_n")))
+    framed = vc.join(F.broadcast(bounds), key, "inner")
+    bucket = F.aggregate("_b", F.lit(0), lambda acc, b: acc + F.when(F.col(value) > b, 1).otherwise(0))
+    ranked_values = ordered_totals(framed, bucket, [key], [F.asc(value)], sums=["_c"]).drop("_b")
+    picks = []
+    for i, p in enumerate(probs):
+        h = (F.col("_n") - 1) * F.lit(float(p))
+        for side, rank in (("lo", F.floor(h)), ("hi", F.ceil(h))):
+            picks.append(F.min(F.when(F.col("cum__c") > rank, F.col(value))).alias(f"_{side}{i}"))
+    at = ranked_values.groupBy(key).agg(F.first("_n").alias("_n"), *picks)
+    qs = []
+    for i, p in enumerate(probs):
+        h = (F.col("_n") - 1) * F.lit(float(p))
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        qs.append(lo + (h - F.floor(h)) * (hi - lo))
+    return at.select(key, F.array(*qs).alias("q"))
 
 
 def missing_report(tables: Mapping[str, DataFrame], k: int = 10) -> DataFrame:
@@ -48,16 +83,16 @@ def _numeric_stats(name: str, df: DataFrame, cols: list[str]) -> DataFrame:
     """One group per column over a long (column_name, value) form.
 
     Columns are summarised in parallel, each by its own partial
-    aggregation; the exact quartiles keep a count per distinct value of the
-    column.
+    aggregation; quartiles are exact and distributed (:func:`exact_quantiles`).
     """
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("x"))
                                 for c in cols]))
     long = df.select(pairs.alias("_p")).select("_p.*")
-    per_col = (long.groupBy("column_name")
+    moments = (long.groupBy("column_name")
                .agg(F.count("x").cast("double").alias("n"), F.avg("x").alias("mean"),
-                    F.stddev_samp("x").alias("std"), F.min("x").alias("min"), F.max("x").alias("max"),
-                    F.percentile("x", [q for _, q in QUARTILES]).alias("q")))
+                    F.stddev_samp("x").alias("std"), F.min("x").alias("min"), F.max("x").alias("max")))
+    quartiles = exact_quantiles(long, "column_name", "x", [q for _, q in QUARTILES])
+    per_col = moments.join(quartiles, "column_name", "left")
     stats = [("count", F.col("n")), ("mean", F.col("mean")), ("std", F.when(F.col("n") >= 2, F.col("std"))),
              ("min", F.col("min"))]
     stats += [(label, F.col("q")[j]) for j, (label, _) in enumerate(QUARTILES)]

@@ -103,3 +103,23 @@ def test_flight_legs_match_model(spark, venues, kept, parts):
              + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lo2 - lo1) / 2) ** 2)
         assert r.distance_km == (6371.0 * 2 * math.atan2(math.sqrt(a), math.sqrt(1 - a))) or math.isclose(
             r.distance_km, 6371.0 * 2 * math.atan2(math.sqrt(a), math.sqrt(1 - a)), rel_tol=1e-12)
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.integers(-5, 40) | st.none(), min_size=0, max_size=60), min_size=1, max_size=6))
+def test_exact_quantiles_match_numpy(spark, columns):
+    import numpy as np
+
+    from pitwall.operators.profiling import exact_quantiles
+
+    rows = [(f"c{i}", None if v is None else float(v)) for i, col in enumerate(columns) for v in col]
+    rows.append(("empty", None))
+    long = spark.createDataFrame(rows, "k string, x double")
+    got = {r.k: r.q for r in exact_quantiles(long, "k", "x", [0.25, 0.5, 0.75], buckets=4).collect()}
+    for i, col in enumerate(columns):
+        values = [v for v in col if v is not None]
+        if not values:
+            assert f"c{i}" not in got
+            continue
+        want = np.quantile(np.array(values, dtype=float), [0.25, 0.5, 0.75])
+        assert got[f"c{i}"] == [float(w) for w in want] or np.allclose(got[f"c{i}"], want, rtol=1e-12)
