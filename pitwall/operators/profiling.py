@@ -21,39 +21,51 @@ NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.ShortType, T.ByteTyp
 TEXT_TYPES = (T.StringType, T.BooleanType)
 QUARTILES = (("25%", 0.25), ("50%", 0.5), ("75%", 0.75))
 # Ordered buckets per column used to rank its distinct values.
-QUANTILE_BUCKETS = 256
+QUANTILE_BUCKETS = 64
+# Columns with at most this many distinct values get their quartiles from
+# Spark's exact ``percentile`` (which keeps one count per distinct value in
+# a task); larger ones go through the distributed exact path.
+IN_TASK_DISTINCT_LIMIT = 200_000
 
 
-def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float],
-                    buckets: int = QUANTILE_BUCKETS) -> DataFrame:
+def quantile_bounds(value: str, buckets: int = QUANTILE_BUCKETS):
+    """Aggregates giving the cut points (``_b``) and count (``_n``) that :func:`exact_quantiles` needs."""
+    cuts = [i / buckets for i in range(1, buckets)]
+    return [F.percentile_approx(value, cuts, 10 * buckets).alias("_b"), F.count(value).alias("_n")]
+
+
+def exact_quantiles(long: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
+                    bounds: DataFrame | None = None, buckets: int = QUANTILE_BUCKETS) -> DataFrame:
     """Exact quantiles (linear interpolation at rank (n - 1) x p) of ``value`` per ``key``.
 
     No task holds a key's values: distinct values are counted with a
     map-side combine, cut into ordered buckets at approximate-quantile
     boundaries (so buckets are balanced), ranked with per-bucket offsets,
     and the values at the two ranks around each target come out of one
-    conditional aggregation.  Returns ``key`` and ``q`` (one entry per p).
+    conditional aggregation.  ``bounds`` (``key``, ``_b``, ``_n`` from
+    :func:`quantile_bounds`) may come from an aggregation the caller runs
+    anyway.  Returns the keys and ``q`` (one entry per p).
     """
-    vc = (long.where(F.col(value).isNotNull()).groupBy(key, value)
+    keys = list(keys)
+    vc = (long.where(F.col(value).isNotNull()).groupBy(*keys, value)
           .agg(F.count(F.lit(1)).alias("_c")))
-    cuts = [i / buckets for i in range(1, buckets)]
-    bounds = (vc.groupBy(key).agg(F.percentile_approx(value, cuts, 10 * buckets).alias("_b"),
-                                  F.sum("_c").alias("_n")))
-    framed = vc.join(F.broadcast(bounds), key, "inner")
+    if bounds is None:
+        bounds = long.groupBy(*keys).agg(*quantile_bounds(value, buckets))
+    framed = vc.join(F.broadcast(bounds.select(*keys, "_b", "_n")), keys, "inner")
     bucket = F.aggregate("_b", F.lit(0), lambda acc, b: acc + F.when(F.col(value) > b, 1).otherwise(0))
-    ranked_values = ordered_totals(framed, bucket, [key], [F.asc(value)], sums=["_c"]).drop("_b")
-    picks = []
+    ranked_values = ordered_totals(framed, bucket, keys, [F.asc(value)], sums=["_c"])
+    aggs = []
     for i, p in enumerate(probs):
         h = (F.col("_n") - 1) * F.lit(float(p))
-        for side, rank in (("lo", F.floor(h)), ("hi", F.ceil(h))):
-            picks.append(F.min(F.when(F.col("cum__c") > rank, F.col(value))).alias(f"_{side}{i}"))
-    at = ranked_values.groupBy(key).agg(F.first("_n").alias("_n"), *picks)
+        aggs.append(F.min(F.when(F.col("cum__c") > F.floor(h), F.col(value))).alias(f"_lo{i}"))
+        aggs.append(F.min(F.when(F.col("cum__c") > F.ceil(h), F.col(value))).alias(f"_hi{i}"))
+    at = ranked_values.groupBy(*keys).agg(F.first("_n").alias("_n"), *aggs)
     qs = []
     for i, p in enumerate(probs):
         h = (F.col("_n") - 1) * F.lit(float(p))
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
         qs.append(lo + (h - F.floor(h)) * (hi - lo))
-    return at.select(key, F.array(*qs).alias("q"))
+    return at.select(*keys, F.array(*qs).alias("q"))
 
 
 def missing_report(tables: Mapping[str, DataFrame], k: int = 10) -> DataFrame:
@@ -79,44 +91,66 @@ def missing_report(tables: Mapping[str, DataFrame], k: int = 10) -> DataFrame:
             .select("table_name", "column_name", "missing_count", "missing_pct", "rank"))
 
 
-def _numeric_stats(name: str, df: DataFrame, cols: list[str]) -> DataFrame:
-    """One group per column over a long (column_name, value) form.
-
-    Columns are summarised in parallel, each by its own partial
-    aggregation; quartiles are exact and distributed (:func:`exact_quantiles`).
-    """
+def _numeric_long(name: str, df: DataFrame, cols: list[str]) -> DataFrame:
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("x"))
                                 for c in cols]))
-    long = df.select(pairs.alias("_p")).select("_p.*")
-    moments = (long.groupBy("column_name")
+    return df.select(F.lit(name).alias("table_name"), pairs.alias("_p")).select("table_name", "_p.*")
+
+
+def _text_long(name: str, df: DataFrame, cols: list[str]) -> DataFrame:
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v"))
+                                for c in cols]))
+    return df.select(F.lit(name).alias("table_name"), pairs.alias("_p")).select("table_name", "_p.*")
+
+
+KEYS = ["table_name", "column_name"]
+
+
+def _numeric_stats(long: DataFrame, distinct_limit: int = IN_TASK_DISTINCT_LIMIT) -> DataFrame:
+    """Moments and exact quartiles per (table, column) over a long (table, column, x) form.
+
+    Every column of every table is its own group, summarised in parallel by
+    partial aggregations.  Quartiles are exact either way: a column whose
+    approximate distinct count is within ``distinct_limit`` uses
+    ``percentile`` in one task, a larger one :func:`exact_quantiles`.  The
+    distinct counts are one row per column, read to the driver to choose.
+    """
+    probs = [q for _, q in QUARTILES]
+    moments = (long.groupBy(*KEYS)
                .agg(F.count("x").cast("double").alias("n"), F.avg("x").alias("mean"),
-                    F.stddev_samp("x").alias("std"), F.min("x").alias("min"), F.max("x").alias("max")))
-    quartiles = exact_quantiles(long, "column_name", "x", [q for _, q in QUARTILES])
-    per_col = moments.join(quartiles, "column_name", "left")
+                    F.stddev_samp("x").alias("std"), F.min("x").alias("min"), F.max("x").alias("max"),
+                    F.approx_count_distinct("x").alias("_distinct")))
+    sizes = moments.select(*KEYS, "_distinct").collect()
+    small = F.lit(False)
+    for t, c, d in sizes:
+        if d <= distinct_limit:
+            small = small | ((F.col("table_name") == F.lit(t)) & (F.col("column_name") == F.lit(c)))
+    in_task = long.where(small).groupBy(*KEYS).agg(F.percentile("x", probs).alias("q"))
+    parts = [in_task]
+    if any(d > distinct_limit for _, _, d in sizes):
+        parts.append(exact_quantiles(long.where(~small), KEYS, "x", probs))
+    quartiles = _union(parts)
+    per_col = moments.drop("_distinct").join(quartiles, KEYS, "left")
     stats = [("count", F.col("n")), ("mean", F.col("mean")), ("std", F.when(F.col("n") >= 2, F.col("std"))),
              ("min", F.col("min"))]
     stats += [(label, F.col("q")[j]) for j, (label, _) in enumerate(QUARTILES)]
     stats += [("max", F.col("max"))]
     cells = F.array(*[F.struct(F.lit(s).alias("stat"), v.cast("double").alias("value")) for s, v in stats])
-    return (per_col.select("column_name", F.explode(cells).alias("_c"))
-            .select(F.lit(name).alias("table_name"), "column_name", "_c.stat", "_c.value",
-                    F.lit(None).cast("string").alias("text_value")))
+    return (per_col.select(*KEYS, F.explode(cells).alias("_c"))
+            .select(*KEYS, "_c.stat", "_c.value", F.lit(None).cast("string").alias("text_value")))
 
 
-def _text_stats(name: str, df: DataFrame, cols: list[str]) -> DataFrame:
-    """Count, distinct count, most frequent value and its frequency per text column.
+def _text_stats(long: DataFrame) -> DataFrame:
+    """Count, distinct count, most frequent value and its frequency per (table, text column).
 
-    Two aggregations over a long (column_name, value) form: value counts,
-    then per column the value with the highest count (ties to the smallest
-    value, via ``min_by`` on (-count, value)).  Nulls keep a group of their
-    own, so a column with no values still gives its row, with no join.
+    Two aggregations: value counts, then per column the value with the
+    highest count (ties to the smallest value, via ``min_by`` on
+    (-count, value)).  Nulls keep a group of their own, so a column with no
+    values still gives its row, with no join.
     """
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                         F.col(f"`{c}`").cast("string").alias("v")) for c in cols]))
-    values = df.select(pairs.alias("_p")).select("_p.*")
-    counts = values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    counts = long.groupBy(*KEYS, "v").agg(F.count(F.lit(1)).alias("n"))
     present = F.col("v").isNotNull()
-    per_col = (counts.groupBy("column_name")
+    per_col = (counts.groupBy(*KEYS)
                .agg(F.coalesce(F.sum(F.when(present, F.col("n"))), F.lit(0)).alias("count"),
                     F.count_if(present).alias("unique"),
                     F.min_by(F.when(present, F.col("v")),
@@ -131,25 +165,11 @@ def _text_stats(name: str, df: DataFrame, cols: list[str]) -> DataFrame:
                  F.col("top").alias("text_value")),
         F.struct(F.lit("freq").alias("stat"), F.col("freq").cast("double").alias("value"),
                  F.lit(None).cast("string").alias("text_value")))
-    return (per_col.select("column_name", F.explode(cells).alias("_c"))
-            .select(F.lit(name).alias("table_name"), "column_name", "_c.stat", "_c.value", "_c.text_value"))
+    return (per_col.select(*KEYS, F.explode(cells).alias("_c"))
+            .select(*KEYS, "_c.stat", "_c.value", "_c.text_value"))
 
 
-def describe_table(name: str, df: DataFrame, include_text: bool = False) -> DataFrame | None:
-    """Long-form summary statistics of one table.
-
-    Numeric columns get count, mean, sample std, min, exact linear-interpolated
-    quartiles and max; with ``include_text``, text and boolean columns get
-    count, unique, top (ties to the smallest value) and freq.
-    """
-    fields = df.schema.fields
-    numeric = [f.name for f in fields if isinstance(f.dataType, NUMERIC_TYPES)]
-    text = [f.name for f in fields if isinstance(f.dataType, TEXT_TYPES)]
-    parts = []
-    if numeric:
-        parts.append(_numeric_stats(name, df, numeric))
-    if include_text and text:
-        parts.append(_text_stats(name, df, text))
+def _union(parts: list[DataFrame]) -> DataFrame | None:
     if not parts:
         return None
     out = parts[0]
@@ -159,13 +179,34 @@ def describe_table(name: str, df: DataFrame, include_text: bool = False) -> Data
 
 
 def describe_tables(tables: Mapping[str, DataFrame], with_text: set[str] = frozenset()) -> DataFrame:
-    """``describe_table`` over several tables, unioned."""
-    parts = [describe_table(n, df, n in with_text) for n, df in tables.items()]
-    parts = [p for p in parts if p is not None]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Long-form summary statistics of several tables at once.
+
+    Numeric columns get count, mean, sample std, min, exact linear-interpolated
+    quartiles and max; tables named in ``with_text`` also get count, unique,
+    top (ties to the smallest value) and freq for text and boolean columns.
+    All tables share one long form per statistic family, so each family is
+    one set of aggregations whatever the number of tables.
+    """
+    numeric, text = [], []
+    for name, df in tables.items():
+        fields = df.schema.fields
+        num_cols = [f.name for f in fields if isinstance(f.dataType, NUMERIC_TYPES)]
+        txt_cols = [f.name for f in fields if isinstance(f.dataType, TEXT_TYPES)]
+        if num_cols:
+            numeric.append(_numeric_long(name, df, num_cols))
+        if name in with_text and txt_cols:
+            text.append(_text_long(name, df, txt_cols))
+    parts = []
+    if numeric:
+        parts.append(_numeric_stats(_union(numeric)))
+    if text:
+        parts.append(_text_stats(_union(text)))
+    return _union(parts)
+
+
+def describe_table(name: str, df: DataFrame, include_text: bool = False) -> DataFrame | None:
+    """Summary statistics of one table (see :func:`describe_tables`)."""
+    return describe_tables({name: df}, {name} if include_text else set())
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:

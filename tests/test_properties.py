@@ -11,6 +11,8 @@ import math
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from pitwall.operators import championship as ch
 from pitwall.operators import logistics, strategy
 
@@ -115,7 +117,7 @@ def test_exact_quantiles_match_numpy(spark, columns):
     rows = [(f"c{i}", None if v is None else float(v)) for i, col in enumerate(columns) for v in col]
     rows.append(("empty", None))
     long = spark.createDataFrame(rows, "k string, x double")
-    got = {r.k: r.q for r in exact_quantiles(long, "k", "x", [0.25, 0.5, 0.75], buckets=4).collect()}
+    got = {r.k: r.q for r in exact_quantiles(long, ["k"], "x", [0.25, 0.5, 0.75], buckets=4).collect()}
     for i, col in enumerate(columns):
         values = [v for v in col if v is not None]
         if not values:
@@ -123,3 +125,13 @@ def test_exact_quantiles_match_numpy(spark, columns):
             continue
         want = np.quantile(np.array(values, dtype=float), [0.25, 0.5, 0.75])
         assert got[f"c{i}"] == [float(w) for w in want] or np.allclose(got[f"c{i}"], want, rtol=1e-12)
+
+
+def test_describe_quartiles_agree_on_both_paths(spark):
+    from pitwall.operators import profiling
+
+    df = spark.range(500).select((F.col("id") % 37).cast("double").alias("a"), (F.col("id") * 1.5).alias("b"))
+    long = profiling._numeric_long("t", df, ["a", "b"])
+    in_task = {(r.column_name, r.stat): r.value for r in profiling._numeric_stats(long, 10 ** 9).collect()}
+    spread = {(r.column_name, r.stat): r.value for r in profiling._numeric_stats(long, 0).collect()}
+    assert in_task == spread
