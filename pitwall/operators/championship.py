@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import default_if_blank, normalize_hex, not_finished
-from pitwall.operators.ingest import RESULTS_VIEWS, ROUNDS_VIEWS
+from pitwall.operators.ingest import INGEST_QUALIFYING_SQL, RESULTS_VIEWS, ROUNDS_VIEWS
 from pitwall.operators.relational import cluster_by, order_key, ranked, result_row_order, sql_with, top_k
 
 # Image shown for a driver whose headshot is missing or blank.
@@ -232,6 +232,37 @@ def head_to_head(results: DataFrame) -> DataFrame:
                     F.coalesce("wins_2", F.lit(0)).cast("long").alias("wins_2")))
 
 
+def teammate_qualifying_duel(results: DataFrame, qualifying: DataFrame) -> DataFrame:
+    """For teams with exactly two drivers in a season, how often each out-qualified the other.
+
+    Drivers and their order come from the season's points (as in
+    :func:`head_to_head`); a weekend counts when both have a qualifying
+    position for that team, the better (smaller) best position wins and a
+    tie counts for neither.
+    """
+    mates = teammate_points(results)
+    pairs = (mates.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("season", "TeamName")))
+             .where(F.col("_n") == 2)
+             .groupBy("season", "TeamName")
+             .agg(F.max(F.when(F.col("rank") == 1, F.col("FullName"))).alias("driver_1"),
+                  F.max(F.when(F.col("rank") == 2, F.col("FullName"))).alias("driver_2")))
+    rows = (qualifying.where(F.col("Position").isNotNull())
+            .select("season", "TeamName", "round", "FullName", "Position"))
+    per_round = (rows.join(pairs, ["season", "TeamName"], "inner")
+                 .groupBy("season", "TeamName", "round")
+                 .agg(F.min(F.when(F.col("FullName") == F.col("driver_1"), F.col("Position"))).alias("q1"),
+                      F.min(F.when(F.col("FullName") == F.col("driver_2"), F.col("Position"))).alias("q2")))
+    duels = (per_round.groupBy("season", "TeamName")
+             .agg(F.count_if(F.col("q1").isNotNull() & F.col("q2").isNotNull()).alias("weekends"),
+                  F.count_if(F.col("q1") < F.col("q2")).alias("ahead_1"),
+                  F.count_if(F.col("q2") < F.col("q1")).alias("ahead_2")))
+    return (pairs.join(duels, ["season", "TeamName"], "left")
+            .select("season", "TeamName", "driver_1", "driver_2",
+                    F.coalesce("weekends", F.lit(0)).cast("long").alias("weekends"),
+                    F.coalesce("ahead_1", F.lit(0)).cast("long").alias("ahead_1"),
+                    F.coalesce("ahead_2", F.lit(0)).cast("long").alias("ahead_2")))
+
+
 def longest_points_streak(results: DataFrame, k: int = 10) -> DataFrame:
     """Longest run of consecutive scoring starts per driver, top ``k`` per season.
 
@@ -433,6 +464,25 @@ FROM pairs pr LEFT JOIN shared s ON s.season = pr.season AND s.TeamName = pr.Tea
 GROUP BY ALL
 """)
 
+TEAMMATE_QUALIFYING_DUEL_SQL = sql_with(*RESULTS_VIEWS, ("loaded_rounds", "SELECT DISTINCT season, round, event FROM ingest_results"),
+                                       ("ingest_qualifying", INGEST_QUALIFYING_SQL), ("tp", _TEAMMATES_SQL), ("pairs", """
+SELECT season, TeamName, max(CASE WHEN rank = 1 THEN FullName END) AS d1, max(CASE WHEN rank = 2 THEN FullName END) AS d2
+FROM tp GROUP BY ALL HAVING count(*) = 2
+"""), ("q", """
+SELECT season, TeamName, round, FullName, min(Position) AS pos
+FROM ingest_qualifying WHERE Position IS NOT NULL GROUP BY ALL
+"""), ("shared", """
+SELECT pr.season, pr.TeamName, a.round, a.pos AS pos1, b.pos AS pos2
+FROM pairs pr
+JOIN q a ON a.season = pr.season AND a.TeamName = pr.TeamName AND a.FullName = pr.d1
+JOIN q b ON b.season = pr.season AND b.TeamName = pr.TeamName AND b.FullName = pr.d2 AND b.round = a.round
+"""), body="""
+SELECT pr.season, pr.TeamName, pr.d1 AS driver_1, pr.d2 AS driver_2, count(s.round) AS weekends,
+       count(*) FILTER (WHERE s.pos1 < s.pos2) AS ahead_1, count(*) FILTER (WHERE s.pos2 < s.pos1) AS ahead_2
+FROM pairs pr LEFT JOIN shared s ON s.season = pr.season AND s.TeamName = pr.TeamName
+GROUP BY ALL
+""")
+
 LONGEST_POINTS_STREAK_SQL = sql_with(*RESULTS_VIEWS, ("o", """
 SELECT season, FullName, coalesce(Points > 0, false) AS s,
        row_number() OVER (PARTITION BY season, FullName ORDER BY round, Position ASC NULLS LAST, DriverId) AS i

@@ -103,6 +103,24 @@ def pit_strategy(pitstops: DataFrame, event: str | None = None) -> DataFrame:
             .select("season", "round", "event", "TeamName", "CompoundIn", "stops", "team_total", "team_rank"))
 
 
+STINT_INPUTS = ["season", "round", "event", "Driver", "LapNumber", "Stint", "Compound", "LapTime"]
+
+
+def stint_summary(laps: DataFrame) -> DataFrame:
+    """Each driver's stints in a race: compound on the stint's first lap, lap range, laps run, best lap.
+
+    Laps without a stint number belong to no stint.  One aggregation per
+    (season, round, Driver, Stint); a stint is bounded by the race distance.
+    """
+    return (laps.where(F.col("Stint").isNotNull())
+            .groupBy("season", "round", "Driver", "Stint")
+            .agg(F.first("event").alias("event"), F.min_by("Compound", "LapNumber").alias("Compound"),
+                 F.min("LapNumber").alias("first_lap"), F.max("LapNumber").alias("last_lap"),
+                 F.count(F.lit(1)).alias("laps"), F.min("LapTime").alias("best_lap_time"))
+            .select("season", "round", "event", "Driver", "Stint", "Compound", "first_lap", "last_lap", "laps",
+                    "best_lap_time"))
+
+
 def quick_laps(laps: DataFrame, threshold: float = QUICK_LAP_THRESHOLD) -> DataFrame:
     """Each driver's laps faster than ``threshold`` times their best lap of the race."""
     best = F.min("LapTime").over(Window.partitionBy("season", "round", "Driver"))
@@ -216,3 +234,10 @@ LEADER_LAP_TIMES_SQL = sql_with(*LAPS_VIEWS, *TOP_FINISHERS_VIEWS[1:], ("q", QUI
 SELECT t.season, t.round, t.rank, t.FullName, t.TeamName, q.LapNumber, q.LapTime
 FROM top_finishers t JOIN q ON q.season = t.season AND q.round = t.round AND q.Driver = t.Abbreviation
 """)
+
+STINT_SUMMARY_SQL = sql_with(*LAPS_VIEWS, body="""
+SELECT season, round, any_value(event) AS event, Driver, Stint, first(Compound ORDER BY LapNumber) AS Compound,
+       min(LapNumber) AS first_lap, max(LapNumber) AS last_lap, count(*) AS laps, min(LapTime) AS best_lap_time
+FROM ingest_laps WHERE Stint IS NOT NULL
+GROUP BY season, round, Driver, Stint
+""")

@@ -133,6 +133,11 @@ def head_to_head(spark: SparkSession, root: str) -> DataFrame:
     return ch.head_to_head(_data(spark, root).results)
 
 
+def teammate_qualifying_duel(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return ch.teammate_qualifying_duel(d.results, d.qualifying)
+
+
 def longest_points_streak(spark: SparkSession, root: str) -> DataFrame:
     return ch.longest_points_streak(_data(spark, root).results)
 
@@ -238,6 +243,10 @@ def pit_strategy(spark: SparkSession, root: str, event: str | None = None) -> Da
     return strategy.pit_strategy(_data(spark, root).pitstops, event)
 
 
+def stint_summary(spark: SparkSession, root: str) -> DataFrame:
+    return strategy.stint_summary(_data(spark, root).lap_columns(strategy.STINT_INPUTS))
+
+
 def pit_stop_durations(spark: SparkSession, root: str) -> DataFrame:
     return strategy.pit_stop_durations(_data(spark, root).pitstops)
 

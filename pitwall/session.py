@@ -48,7 +48,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Layout of everything the library stores under the shared root; a new
+# layout gets a new namespace, so stores written by an older layout are
+# never read with the new one.
+STORE_LAYOUT = "v1"
+
+
 def scoped_path(spark: SparkSession, kind: str, source: str) -> str:
     """A folder under the shared root that is specific to one input folder."""
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/{kind}/{digest}"
+    return f"{shared_root(spark)}/pitwall-{STORE_LAYOUT}/{kind}/{digest}"

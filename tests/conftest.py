@@ -50,7 +50,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return float(v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):
@@ -60,10 +60,20 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     pdf = pdf[columns].astype(object).where(pdf[columns].notna(), None)
     out = [tuple(_norm(v) for v in row) for row in pdf.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same_rows(spark_df, duck_pdf: pd.DataFrame):
@@ -73,4 +83,4 @@ def assert_same_rows(spark_df, duck_pdf: pd.DataFrame):
     want = rows_of(duck_pdf, columns)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"\n got {g}\nwant {w}"
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), f"\n got {g}\nwant {w}"

@@ -36,6 +36,8 @@ CASES = [
     ("teammate_points", reports.teammate_points, ch.TEAMMATE_POINTS_SQL),
     ("head_to_head", reports.head_to_head, ch.HEAD_TO_HEAD_SQL),
     ("longest_points_streak", reports.longest_points_streak, ch.LONGEST_POINTS_STREAK_SQL),
+    ("teammate_qualifying_duel", reports.teammate_qualifying_duel, ch.TEAMMATE_QUALIFYING_DUEL_SQL),
+    ("stint_summary", reports.stint_summary, strategy.STINT_SUMMARY_SQL),
     ("top_scorers_per_round", reports.top_scorers_per_round, ch.TOP_SCORERS_PER_ROUND_SQL),
     ("driver_team_lookup", reports.driver_team_lookup, ch.DRIVER_TEAM_LOOKUP_SQL),
     ("team_palette", reports.team_palette, ch.TEAM_PALETTE_SQL),
