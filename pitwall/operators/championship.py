@@ -318,7 +318,7 @@ def live_table(results: DataFrame) -> DataFrame:
     return ranked(per_driver, ["season"], [F.desc("points"), F.asc("FullName")])
 
 
-# Reference SQL (DuckDB, feeds registered as views under their names) ------
+# Equivalent DuckDB SQL (feeds registered as views under their names) -------
 
 
 _FIRST_ROW_SQL = """

@@ -206,7 +206,7 @@ def driver_name_changes(race_results: DataFrame, qualifying_results: DataFrame,
     return audit(race_results, "race").unionByName(audit(qualifying_results, "qualifying"))
 
 
-# Reference SQL (DuckDB, feeds registered as views under their names) ------
+# Equivalent DuckDB SQL (feeds registered as views under their names) -------
 
 COMPLETED_EVENTS_SQL = """
 SELECT event_key, season, RoundNumber AS round, Location AS event, EventName, EventDate

@@ -105,7 +105,7 @@ def legs_by_emissions(legs: DataFrame) -> DataFrame:
                       "distance_km", "CO2_tonnes")
 
 
-# Reference SQL (DuckDB, feeds registered as views under their names) ------
+# Equivalent DuckDB SQL (feeds registered as views under their names) -------
 
 VALID_AIRPORTS_SQL = "SELECT * FROM airports WHERE IATA IS NOT NULL AND length(IATA) = 3"
 

@@ -121,7 +121,7 @@ def exact_split(df: DataFrame, keys: list[str], test_fraction: float, seed: int
     depend on row order or partitioning; the first ``quota`` rows of each
     stratum in that order are test rows (see :func:`split_quotas`).  Ranks
     come from ordered hash buckets, never from one global window.  The
-    per-stratum sizes are one row per class, read to the driver to set the
+    per-stratum sizes are one row per class, read to the Spark driver to set the
     quotas.
     """
     strat_col = F.col(strata) if strata else F.lit(0)

@@ -113,7 +113,7 @@ def _numeric_stats(long: DataFrame, distinct_limit: int = IN_TASK_DISTINCT_LIMIT
     partial aggregations.  Quartiles are exact either way: a column whose
     approximate distinct count is within ``distinct_limit`` uses
     ``percentile`` in one task, a larger one :func:`exact_quantiles`.  The
-    distinct counts are one row per column, read to the driver to choose.
+    distinct counts are one row per column, read to the Spark driver to choose.
     """
     probs = [q for _, q in QUARTILES]
     moments = (long.groupBy(*KEYS)

@@ -177,7 +177,7 @@ def position_heatmap_labels(results: DataFrame, missing: str = "") -> DataFrame:
                     signed_label("delta", missing).alias("label"), "driver_rank", "round_rank"))
 
 
-# Reference SQL (DuckDB, feeds registered as views under their names) ------
+# Equivalent DuckDB SQL (feeds registered as views under their names) -------
 
 GRID_VS_FINISH_SQL = sql_with(*RESULTS_VIEWS, body="""
 SELECT season, round, event, DriverId, FullName, TeamName, GridPosition, Position, Points FROM ingest_results

@@ -175,7 +175,7 @@ def running_order(laps: DataFrame) -> DataFrame:
                  F.max("received_at").alias("last_received")))
 
 
-# Reference SQL (DuckDB, feeds registered as views under their names) ------
+# Equivalent DuckDB SQL (feeds registered as views under their names) -------
 
 EXTRACT_PITSTOPS_BODY = """
 SELECT season, round, event, Driver, DriverNumber, Team AS TeamName, pLap AS LapIn, LapNumber AS LapOut,

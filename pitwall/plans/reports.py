@@ -292,7 +292,7 @@ def legs_by_emissions(spark: SparkSession, root: str) -> DataFrame:
     return logistics.legs_by_emissions(_data(spark, root).flightlegs)
 
 
-# Reference SQL of the composite overview (DuckDB) ---------------------------
+# Equivalent DuckDB SQL of the composite overview ----------------------------
 
 SEASON_OVERVIEW_SQL = ch.sql_with(
     *logistics.LEGS_VIEWS, ("kpis", ch.SEASON_KPIS_BODY), ("winner", ch.TOP_WINNER_BODY),

@@ -1,4 +1,4 @@
-"""Every report with a reference SQL statement gives the same rows on Spark and DuckDB.
+"""Every report with an equivalent DuckDB statement gives the same rows on both engines.
 
 Both engines read the same landed feeds: the sf0.01 tables and the small
 table set seeded with nulls, NaN, repeated rows and repeated keys.
@@ -87,6 +87,6 @@ def dataset(request):
 
 
 @pytest.mark.parametrize("name,report,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference_sql(spark, dataset, name, report, sql):
+def test_report_matches_duckdb_sql(spark, dataset, name, report, sql):
     root, con = dataset
     assert_same_rows(report(spark, root), con.execute(sql).fetchdf())
