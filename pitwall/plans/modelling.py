@@ -151,8 +151,10 @@ def _fitted(spark: SparkSession, root: str, name: str, fit, forest_class, refit:
         encoder.write().save(f"{path}/encoder")
         forest.write().save(f"{path}/forest")
         scores.write.parquet(f"{path}/scores")
-    models = (PipelineModel.load(f"{path}/encoder"), forest_class.load(f"{path}/forest"),
-              spark.read.parquet(f"{path}/scores"))
+        models = (encoder, forest, spark.read.parquet(f"{path}/scores"))
+    else:
+        models = (PipelineModel.load(f"{path}/encoder"), forest_class.load(f"{path}/forest"),
+                  spark.read.parquet(f"{path}/scores"))
     _FITTED[key] = models
     return models
 

@@ -58,7 +58,15 @@ class VersionedStore:
         return f"{self.root}/_commits"
 
     def write(self, table: str, df: DataFrame, version: str, partition_by: Sequence[str] = ()) -> None:
-        """Write ``df`` as ``version`` of ``table`` (not yet visible)."""
+        """Write ``df`` as ``version`` of ``table`` (not yet visible).
+
+        A partitioned write is rebalanced on its partition columns first:
+        adaptive execution splits an oversized partition (a season holding a
+        large share of the rows) and merges small ones, so files come out
+        evenly sized rather than one per task and partition value.
+        """
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
