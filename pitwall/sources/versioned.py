@@ -43,6 +43,14 @@ def batch_version(batch_id: int) -> str:
     return f"{batch_id:020d}-batch"
 
 
+SNAPSHOT = "-snapshot-"
+
+
+def snapshot_version(after: str, table: str) -> str:
+    """A version that sorts just after ``after`` and marks a full snapshot of ``table``."""
+    return f"{after}{SNAPSHOT}{table}"
+
+
 class VersionedStore:
     """Versioned tables under ``root`` sharing one commit log."""
 
@@ -89,9 +97,17 @@ class VersionedStore:
         names = [n for n in list_children(self.spark, self._log_path) if n.startswith(f"{VERSION}=")]
         return [n.split("=", 1)[1] for n in names if is_complete(self.spark, f"{self._log_path}/{n}")]
 
-    def commits(self) -> DataFrame | None:
-        """Every finished commit row (None before the first commit)."""
+    def commits(self, table: str | None = None) -> DataFrame | None:
+        """Finished commit rows (None before the first commit).
+
+        With ``table``, commits older than that table's latest snapshot are
+        skipped: the snapshot names every current key of the table.
+        """
         versions = self.committed_versions()
+        if table is not None:
+            snaps = [v for v in versions if v.endswith(f"{SNAPSHOT}{table}")]
+            if snaps:
+                versions = [v for v in versions if v >= snaps[-1]]
         if not versions:
             return None
         paths = [f"{self._log_path}/{VERSION}={v}" for v in versions]
@@ -100,7 +116,7 @@ class VersionedStore:
 
     def current_keys(self, table: str, keys: Sequence[str]) -> DataFrame | None:
         """The latest committed version of each key of ``table``."""
-        commits = self.commits()
+        commits = self.commits(table)
         if commits is None:
             return None
         mine = commits.where(F.col(TABLE) == F.lit(table))
@@ -126,3 +142,22 @@ class VersionedStore:
         data = reader.parquet(*paths).withColumn(VERSION, F.col(VERSION).cast("string"))
         out = data.join(current, [*keys, VERSION], "left_semi").drop(VERSION)
         return out.select(*[f.name for f in schema.fields]) if schema is not None else out
+
+    def compact(self, table: str, keys: Sequence[str], schema: T.StructType) -> str | None:
+        """Rewrite the current rows of ``table`` as one snapshot version and commit it.
+
+        Later reads of the table start from the snapshot, so the number of
+        version folders and commit records a read touches stays bounded
+        however many small versions (micro-batches, reloads) came before.
+        Returns the snapshot version, or None when nothing is committed.
+        """
+        versions = self.committed_versions()
+        if not versions:
+            return None
+        current = self.read(table, keys, schema)
+        version = snapshot_version(versions[-1], table)
+        partition = [k for k in keys if k == "season"]
+        self.write(table, current, version, partition)
+        key_rows = current.select(*keys).distinct()
+        self.commit(self.entries([table], key_rows), version)
+        return version

@@ -80,8 +80,12 @@ def _lap_stream(spark: SparkSession, root: str, rounds: DataFrame, max_files: in
     return laps
 
 
-def _upsert(view: LiveView, table: str, keys: list[str], rows_of):
-    """``foreachBatch`` body: write the batch's rows and commit its keys."""
+# Micro-batches between two compactions of a live table.
+COMPACT_EVERY = 100
+
+
+def _upsert(view: LiveView, table: str, keys: list[str], rows_of, ddl: str):
+    """``foreachBatch`` body: write the batch's rows, commit its keys, compact now and then."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -89,6 +93,8 @@ def _upsert(view: LiveView, table: str, keys: list[str], rows_of):
             store = view.store
             store.write(table, rows_of(batch), version)
             store.commit(store.entries([table], batch.select(*keys).distinct()), version)
+            if batch_id and batch_id % COMPACT_EVERY == 0:
+                store.compact(table, keys, T.StructType.fromDDL(ddl))
         finally:
             batch.unpersist()
     return write
@@ -114,7 +120,7 @@ def start_running_order(spark: SparkSession, root: str, view: LiveView, max_file
                   F.max_by("Position", "LapNumber").alias("position"),
                   F.min("LapTime").alias("best_lap_time"),
                   F.max("received_at").alias("last_received")))
-    sink = _upsert(view, "running_order", RUNNING_ORDER_KEYS, lambda b: b)
+    sink = _upsert(view, "running_order", RUNNING_ORDER_KEYS, lambda b: b, RUNNING_ORDER_DDL)
     return _run(state.writeStream.outputMode("update").foreachBatch(sink), view, trigger_once)
 
 
@@ -132,7 +138,7 @@ def start_pitstop_detection(spark: SparkSession, root: str, view: LiveView, max_
                     .dropDuplicates([*RUNNING_ORDER_KEYS, "LapNumber"]))
         return strategy.extract_pitstops(exploded).select(*T.StructType.fromDDL(PITSTOP_DDL).fieldNames())
 
-    sink = _upsert(view, "pitstops", RUNNING_ORDER_KEYS, stops)
+    sink = _upsert(view, "pitstops", RUNNING_ORDER_KEYS, stops, PITSTOP_DDL)
     return _run(state.writeStream.outputMode("update").foreachBatch(sink), view, trigger_once)
 
 
@@ -149,7 +155,7 @@ def start_championship_standings(spark: SparkSession, root: str, view: LiveView,
              .groupBy(*STANDINGS_KEYS)
              .agg(F.coalesce(F.sum("Points"), F.lit(0.0)).alias("points"),
                   F.count(F.lit(1)).alias("races")))
-    sink = _upsert(view, "standings", STANDINGS_KEYS, lambda b: b)
+    sink = _upsert(view, "standings", STANDINGS_KEYS, lambda b: b, STANDINGS_DDL)
     return _run(state.writeStream.outputMode("update").foreachBatch(sink), view, trigger_once)
 
 

@@ -73,3 +73,27 @@ def test_uncommitted_write_is_invisible(spark, tmp_path):
     v2 = new_version()
     store.write("t", spark.createDataFrame([(1, "b")], "season int, v string"), v2, ["season"])
     assert [r.v for r in store.read("t", ["season"], good.schema).collect()] == ["a"]
+
+
+def test_compaction_keeps_current_rows_and_bounds_reads(spark, tmp_path):
+    store = VersionedStore(spark, str(tmp_path / "store"))
+    schema = spark.createDataFrame([], "season int, k string, v int").schema
+    for i in range(4):
+        rows = spark.createDataFrame([(1, "a", i), (1, f"k{i}", i)], schema)
+        v = new_version()
+        store.write("t", rows, v, ["season"])
+        store.commit(store.entries(["t"], rows.select("season", "k")), v)
+    before = rows_of_store(store, schema)
+    snap = store.compact("t", ["season", "k"], schema)
+    assert rows_of_store(store, schema) == before
+    assert store.commits("t").select("version").distinct().count() == 1
+    rows = spark.createDataFrame([(1, "a", 9)], schema)
+    v = new_version()
+    store.write("t", rows, v, ["season"])
+    store.commit(store.entries(["t"], rows.select("season", "k")), v)
+    after = dict(((r.k, r.v) for r in store.read("t", ["season", "k"], schema).collect()))
+    assert after["a"] == 9 and after["k0"] == 0 and snap is not None
+
+
+def rows_of_store(store, schema):
+    return sorted(map(tuple, store.read("t", ["season", "k"], schema).collect()))

@@ -29,7 +29,8 @@ def land(src: str, dst_dir: str, chunks: int, seed: int) -> list:
     return [table.take(part) for part in np.array_split(order, chunks)]
 
 
-def test_live_views_converge_to_batch(spark, tmp_path):
+def test_live_views_converge_to_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live, "COMPACT_EVERY", 1)
     source = data_dir("sf0.01")
     root = str(tmp_path / "landing")
     os.makedirs(root)
