@@ -143,9 +143,12 @@ class VersionedStore:
         out = data.join(current, [*keys, VERSION], "left_semi").drop(VERSION)
         return out.select(*[f.name for f in schema.fields]) if schema is not None else out
 
-    def compact(self, table: str, keys: Sequence[str], schema: T.StructType) -> str | None:
+    def compact(self, table: str, keys: Sequence[str], schema: T.StructType,
+                partition_by: Sequence[str] = ()) -> str | None:
         """Rewrite the current rows of ``table`` as one snapshot version and commit it.
 
+        ``partition_by`` must be the layout the table's other versions use,
+        since one read spans the snapshot and the versions after it.
         Later reads of the table start from the snapshot, so the number of
         version folders and commit records a read touches stays bounded
         however many small versions (micro-batches, reloads) came before.
@@ -156,8 +159,7 @@ class VersionedStore:
             return None
         current = self.read(table, keys, schema)
         version = snapshot_version(versions[-1], table)
-        partition = [k for k in keys if k == "season"]
-        self.write(table, current, version, partition)
+        self.write(table, current, version, partition_by)
         key_rows = current.select(*keys).distinct()
         self.commit(self.entries([table], key_rows), version)
         return version

@@ -84,7 +84,7 @@ def test_compaction_keeps_current_rows_and_bounds_reads(spark, tmp_path):
         store.write("t", rows, v, ["season"])
         store.commit(store.entries(["t"], rows.select("season", "k")), v)
     before = rows_of_store(store, schema)
-    snap = store.compact("t", ["season", "k"], schema)
+    snap = store.compact("t", ["season", "k"], schema, ["season"])
     assert rows_of_store(store, schema) == before
     assert store.commits("t").select("version").distinct().count() == 1
     rows = spark.createDataFrame([(1, "a", 9)], schema)
