@@ -124,12 +124,13 @@ def fit(texts: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mod
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n)), pa.array(grams.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
 
         for batch in batches:
-            langs = np.array(batch.column(0).to_pylist(), object)
+            coded = batch.column(0).dictionary_encode()
+            langs, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
             for start, end, data, offsets in text_blocks(batch.column(1)):
                 grams, first, _ = character_grams(data, offsets)
-                owner = np.repeat(langs[start:end], np.diff(first))
-                for lang in set(langs[start:end]):
-                    totals.setdefault(lang, []).append(np.unique(grams[owner == lang], return_counts=True))
+                owner = np.repeat(codes[start:end], np.diff(first))
+                for code in np.unique(codes[start:end]):
+                    totals.setdefault(langs[code], []).append(np.unique(grams[owner == code], return_counts=True))
             if sum(len(g) for parts in totals.values() for g, _ in parts) > 4_000_000:
                 yield from rows()
                 totals.clear()
