@@ -9,8 +9,8 @@ Jaccard similarity of their sets reaches the threshold.  The job:
 2. folds documents with equal sets into one class, so copies cost one row;
 3. finds candidate pairs through the first, rarest fragment of each set: two
    sets above the threshold always share one of those shingles.  A group that
-   shares a shingle first meets only one of its members, and only members that
-   are still unconnected after that meet each other;
+   shares a shingle first meets only a few of its members, and only members
+   that are still unconnected after that meet each other;
 4. cuts the sets of candidates into fragments of the global order, counts the
    overlap of each fragment on its own and sums the counts of each pair;
 5. turns links into connected components.
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
@@ -34,6 +34,7 @@ from pitwall.llm.wordhash import mix, shingles, text_blocks, words_of
 ORDER_BITS = 18          # buckets of the occurrence count: 2 ** 18
 SKETCH_WORDS = 16        # a set's parity sketch has 16 x 64 bits
 FRAGMENTS = 4
+LEADERS = 24             # members of a group that all others meet first
 
 
 def _document_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -168,9 +169,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     firsts = stored(sets.join(classes.select("doc"), "doc", "left_semi").select("doc", "n", "sketch", "rare"))
 
     places = firsts.select("doc", "n", F.posexplode("rare").alias("at", "token"))
-    turn = F.xxhash64("token", "doc")
-    shared = places.groupBy("token").agg(F.count(F.lit(1)).alias("members"), F.min(turn).alias("leader")).where("members > 1")
-    members = stored(places.join(shared, "token").withColumn("leads", turn == F.col("leader")).drop("leader"))
+    shared = places.groupBy("token").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    members = stored(places.join(shared, "token"))
+    turn = Window.partitionBy("token").orderBy(F.xxhash64("token", "doc"), "doc")
+    leaders = members.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= LEADERS)
     sizes = firsts.select("doc", "n", "sketch")
 
     def with_sketches(pairs: DataFrame) -> DataFrame:
@@ -179,7 +181,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 .where(_sketches_allow(num, den, "a", "b"))
                 .select(F.col("x").alias("a"), F.col("y").alias("b"), F.col("a.n").alias("na"), F.col("b.n").alias("nb")))
 
-    l, m = members.where("leads").alias("l"), members.alias("m")
+    l, m = leaders.alias("l"), members.alias("m")
     reach = _may_reach(num, den, F.col("l.n"), F.col("m.n"), F.col("l.at"), F.col("m.at"))
     met = l.join(m, (F.col("l.token") == F.col("m.token")) & (F.col("l.doc") != F.col("m.doc")) & reach)
     pairs = stored(with_sketches(met.select(F.least("l.doc", "m.doc").alias("x"), F.greatest("l.doc", "m.doc").alias("y")).distinct()))
@@ -187,7 +189,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     settled = connected_components(links)
 
     # Members of larger groups that their leaders did not connect meet each other.
-    placed = (members.where("members > 2").join(settled.withColumnRenamed("node", "doc"), "doc", "left")
+    placed = (members.where(F.col("members") > LEADERS).join(settled.withColumnRenamed("node", "doc"), "doc", "left")
               .withColumn("component", F.coalesce("component", "doc")))
     mixed = placed.groupBy("token").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 < c2").select("token")
     apart = placed.join(mixed, "token", "left_semi").join(sizes.select("doc", "sketch"), "doc")
