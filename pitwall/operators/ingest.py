@@ -146,15 +146,21 @@ LAP_KEY = ["season", "round", "Driver", "LapNumber"]
 WEATHER_KEY = ["season", "round", "Time"]
 
 
+def _with_extras(declared: list[str], feed: DataFrame) -> list[str]:
+    """The declared columns, then what else the feed has."""
+    return [*declared, *[c for c in feed.columns if c not in declared]]
+
+
 def ingest_laps(lap_timing: DataFrame, results: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Clean lap timing of loaded rounds: seconds, integer counters, one row per lap.
 
-    ``columns`` (default: all) picks the output columns; the lap key is
+    ``columns`` (default: all, extra ones included) picks the output columns; the lap key is
     always kept.  Re-delivered laps are exact copies, so a hash ``distinct``
     over the projection leaves one row per lap: it combines copies
     map-side before the shuffle, and only the requested columns are read.
     """
-    wanted = LAPS_COLUMNS if columns is None else [c for c in LAPS_COLUMNS if c in set(columns) | set(LAP_KEY)]
+    wanted = (_with_extras(LAPS_COLUMNS, lap_timing) if columns is None
+              else [c for c in LAPS_COLUMNS if c in set(columns) | set(LAP_KEY)])
     raw = [c for c in wanted if c != "event"]
     rows = lap_timing.select(*raw).join(loaded_rounds(results), ["season", "round"], "inner")
     for c in _LAP_DURATIONS:
@@ -172,7 +178,7 @@ def ingest_weather(weather_samples: DataFrame, results: DataFrame, columns: list
     As for laps, repeated samples are exact copies and collapse in a hash
     ``distinct`` over the requested columns (the sample key always kept).
     """
-    wanted = (WEATHER_COLUMNS if columns is None
+    wanted = (_with_extras(WEATHER_COLUMNS, weather_samples) if columns is None
               else [c for c in WEATHER_COLUMNS if c in set(columns) | set(WEATHER_KEY)])
     raw = [c for c in wanted if c != "event"]
     rows = weather_samples.select(*raw).join(loaded_rounds(results), ["season", "round"], "inner")

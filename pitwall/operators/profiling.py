@@ -22,10 +22,6 @@ TEXT_TYPES = (T.StringType, T.BooleanType)
 QUARTILES = (("25%", 0.25), ("50%", 0.5), ("75%", 0.75))
 # Ordered buckets per column used to rank its distinct values.
 QUANTILE_BUCKETS = 64
-# Columns with at most this many distinct values get their quartiles from
-# Spark's exact ``percentile`` (which keeps one count per distinct value in
-# a task); larger ones go through the distributed exact path.
-IN_TASK_DISTINCT_LIMIT = 200_000
 
 
 def quantile_bounds(value: str, buckets: int = QUANTILE_BUCKETS):
@@ -106,31 +102,24 @@ def _text_long(name: str, df: DataFrame, cols: list[str]) -> DataFrame:
 KEYS = ["table_name", "column_name"]
 
 
-def _numeric_stats(long: DataFrame, distinct_limit: int = IN_TASK_DISTINCT_LIMIT) -> DataFrame:
+def _every_column(spark, columns: list[tuple[str, str]]) -> DataFrame:
+    """One row per (table, column), so that columns of empty tables are reported too."""
+    return spark.createDataFrame(columns, "table_name string, column_name string")
+
+
+def _numeric_stats(long: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     """Moments and exact quartiles per (table, column) over a long (table, column, x) form.
 
     Every column of every table is its own group, summarised in parallel by
-    partial aggregations.  Quartiles are exact either way: a column whose
-    approximate distinct count is within ``distinct_limit`` uses
-    ``percentile`` in one task, a larger one :func:`exact_quantiles`.  The
-    distinct counts are one row per column, read to the Spark driver to choose.
+    partial aggregations; quartiles come from :func:`exact_quantiles`, which
+    never holds a column's values in one task.
     """
-    probs = [q for _, q in QUARTILES]
     moments = (long.groupBy(*KEYS)
                .agg(F.count("x").cast("double").alias("n"), F.avg("x").alias("mean"),
-                    F.stddev_samp("x").alias("std"), F.min("x").alias("min"), F.max("x").alias("max"),
-                    F.approx_count_distinct("x").alias("_distinct")))
-    sizes = moments.select(*KEYS, "_distinct").collect()
-    small = F.lit(False)
-    for t, c, d in sizes:
-        if d <= distinct_limit:
-            small = small | ((F.col("table_name") == F.lit(t)) & (F.col("column_name") == F.lit(c)))
-    in_task = long.where(small).groupBy(*KEYS).agg(F.percentile("x", probs).alias("q"))
-    parts = [in_task]
-    if any(d > distinct_limit for _, _, d in sizes):
-        parts.append(exact_quantiles(long.where(~small), KEYS, "x", probs))
-    quartiles = _union(parts)
-    per_col = moments.drop("_distinct").join(quartiles, KEYS, "left")
+                    F.stddev_samp("x").alias("std"), F.min("x").alias("min"), F.max("x").alias("max")))
+    quartiles = exact_quantiles(long, KEYS, "x", [q for _, q in QUARTILES])
+    per_col = (_every_column(long.sparkSession, columns).join(moments, KEYS, "left").join(quartiles, KEYS, "left")
+               .withColumn("n", F.coalesce("n", F.lit(0.0))))
     stats = [("count", F.col("n")), ("mean", F.col("mean")), ("std", F.when(F.col("n") >= 2, F.col("std"))),
              ("min", F.col("min"))]
     stats += [(label, F.col("q")[j]) for j, (label, _) in enumerate(QUARTILES)]
@@ -140,7 +129,7 @@ def _numeric_stats(long: DataFrame, distinct_limit: int = IN_TASK_DISTINCT_LIMIT
             .select(*KEYS, "_c.stat", "_c.value", F.lit(None).cast("string").alias("text_value")))
 
 
-def _text_stats(long: DataFrame) -> DataFrame:
+def _text_stats(long: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     """Count, distinct count, most frequent value and its frequency per (table, text column).
 
     Two aggregations: value counts, then per column the value with the
@@ -156,6 +145,8 @@ def _text_stats(long: DataFrame) -> DataFrame:
                     F.min_by(F.when(present, F.col("v")),
                              F.when(present, F.struct((-F.col("n")).alias("_neg"), F.col("v")))).alias("top"),
                     F.max(F.when(present, F.col("n"))).alias("freq")))
+    per_col = (_every_column(long.sparkSession, columns).join(per_col, KEYS, "left")
+               .withColumns({c: F.coalesce(c, F.lit(0)) for c in ("count", "unique")}))
     cells = F.array(
         F.struct(F.lit("count").alias("stat"), F.col("count").cast("double").alias("value"),
                  F.lit(None).cast("string").alias("text_value")),
@@ -187,20 +178,22 @@ def describe_tables(tables: Mapping[str, DataFrame], with_text: set[str] = froze
     All tables share one long form per statistic family, so each family is
     one set of aggregations whatever the number of tables.
     """
-    numeric, text = [], []
+    numeric, text, numeric_names, text_names = [], [], [], []
     for name, df in tables.items():
         fields = df.schema.fields
         num_cols = [f.name for f in fields if isinstance(f.dataType, NUMERIC_TYPES)]
         txt_cols = [f.name for f in fields if isinstance(f.dataType, TEXT_TYPES)]
         if num_cols:
             numeric.append(_numeric_long(name, df, num_cols))
+            numeric_names += [(name, c) for c in num_cols]
         if name in with_text and txt_cols:
             text.append(_text_long(name, df, txt_cols))
+            text_names += [(name, c) for c in txt_cols]
     parts = []
     if numeric:
-        parts.append(_numeric_stats(_union(numeric)))
+        parts.append(_numeric_stats(_union(numeric), numeric_names))
     if text:
-        parts.append(_text_stats(_union(text)))
+        parts.append(_text_stats(_union(text), text_names))
     return _union(parts)
 
 

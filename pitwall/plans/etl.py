@@ -78,7 +78,8 @@ def materialize(spark: SparkSession, path: str, build, refresh: bool = False, na
     committed, so it never counts as stored.
     """
     store = VersionedStore(spark, path)
-    if not refresh and store.current_keys(name, []) is not None:
+    current = store.current_keys(name, [])
+    if not refresh and current is not None and not current.where("version IS NOT NULL").isEmpty():
         return store.read(name, [])
     result = build()
     version = new_version()
@@ -101,7 +102,9 @@ PROGRESS = "_rounds"
 
 
 def _hash_terms(df: DataFrame) -> list:
-    h = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    # The hash skips nulls, so their places are hashed as well.
+    cells = [F.col(f"`{c}`") for c in df.columns]
+    h = F.xxhash64(*cells, *[c.isNull() for c in cells])
     low = F.pmod(h, F.lit(2 ** 31)).cast("long")
     high = F.pmod(F.shiftright(h, 31), F.lit(2 ** 31)).cast("long")
     return [F.count(F.lit(1)), F.sum(low), F.sum(high)]
@@ -112,11 +115,12 @@ def landed_fingerprints(data: SeasonData, rounds: DataFrame) -> DataFrame:
 
     Per feed and round: the row count and two sums of 31-bit slices of a
     row hash (partial aggregates, so no row travels), plus the round's venue
-    and a fingerprint of the alias list.  Any landed, changed or re-delivered
+    and fingerprints of the alias list, the airports and the venue map.  Any landed, changed or re-delivered
     row changes it; an unchanged round keeps it across runs.
     """
-    aliases = data.aliases
-    alias_fp = aliases.agg(F.concat_ws(":", *[t.cast("string") for t in _hash_terms(aliases)]).alias("_a"))
+    lists = [df.agg(F.concat_ws(":", *[t.cast("string") for t in _hash_terms(df)]).alias("_a"))
+             for df in (data.aliases, data.airports, data.circuits)]
+    alias_fp = lists[0].unionByName(lists[1]).unionByName(lists[2]).agg(F.array_join(F.array_sort(F.collect_list("_a")), ",").alias("_a"))
     parts = []
     for name in ROUND_FEEDS:
         feed = data.feed(name)

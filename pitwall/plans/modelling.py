@@ -17,7 +17,8 @@ from pitwall.operators import modelling as ml
 from pitwall.operators import profiling, records
 from pitwall.plans.season_data import SeasonData
 from pitwall.session import scoped_path, shared_root
-from pitwall.sources.store import is_complete, list_children
+from pitwall.sources.feeds import feed_path
+from pitwall.sources.store import folder_state, is_complete, list_children
 from pitwall.sources.versioned import new_version
 
 
@@ -25,10 +26,6 @@ def _data(spark: SparkSession, root: str) -> SeasonData:
     return SeasonData(spark, root)
 
 
-def _partitions(spark: SparkSession) -> int:
-    return max(1, spark.sparkContext.defaultParallelism)
-
-
 # Profiling ------------------------------------------------------------------
 
 def _profile(spark: SparkSession, tables: dict, build) -> DataFrame:
@@ -127,8 +124,13 @@ _PARTS = ("encoder", "forest", "scores")
 _FITTED: dict[tuple[str, str], tuple] = {}
 
 
+# What the features are made of; a stored model counts only while these files are unchanged.
+_MODEL_FEEDS = ("schedule", "race_results", "qualifying_results", "lap_timing", "weather_samples", "driver_aliases")
+
+
 def _model_dir(spark: SparkSession, root: str, name: str) -> str:
-    return f"{scoped_path(spark, 'models', root)}/{name}"
+    state = "".join(folder_state(spark, feed_path(root, feed)) for feed in _MODEL_FEEDS)
+    return f"{scoped_path(spark, 'models', root + state)}/{name}"
 
 
 def _latest(spark: SparkSession, folder: str) -> str | None:
@@ -146,11 +148,12 @@ def _fitted(spark: SparkSession, root: str, name: str, fit, forest_class, refit:
         return _FITTED[key]
     path = None if refit else _latest(spark, folder)
     if path is None:
-        encoder, forest, scores = fit()
+        encoder, forest, scores, split = fit()
         path = f"{folder}/{new_version()}"
         encoder.write().save(f"{path}/encoder")
         forest.write().save(f"{path}/forest")
         scores.write.parquet(f"{path}/scores")
+        split.unpersist()
         models = (encoder, forest, spark.read.parquet(f"{path}/scores"))
     else:
         models = (PipelineModel.load(f"{path}/encoder"), forest_class.load(f"{path}/forest"),
@@ -164,9 +167,9 @@ def podium_model(spark: SparkSession, root: str, refit: bool = False) -> tuple:
     def fit():
         split = _podium_split(spark, root).cache()
         weights = ml.balanced_class_weights(split)
-        encoder, forest = ml.fit_podium_classifier(split, weights, _partitions(spark))
+        encoder, forest = ml.fit_podium_classifier(split, weights)
         scores = ml.score_podium(encoder, forest, split)
-        return encoder, forest, scores
+        return encoder, forest, scores, split
 
     return _fitted(spark, root, "podium", fit, RandomForestClassificationModel, refit)
 
@@ -175,9 +178,9 @@ def pit_model(spark: SparkSession, root: str, refit: bool = False) -> tuple:
     """The pit-duration encoder, forest and scored test rows, fitted and stored on first use."""
     def fit():
         split = _pit_split(spark, root).cache()
-        encoder, forest = ml.fit_pit_regressor(split, _partitions(spark))
+        encoder, forest = ml.fit_pit_regressor(split)
         scores = ml.score_pit(encoder, forest, split)
-        return encoder, forest, scores
+        return encoder, forest, scores, split
 
     return _fitted(spark, root, "pit_duration", fit, RandomForestRegressionModel, refit)
 

@@ -35,15 +35,23 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and stored tables.
 
     It is the folder named by ``spark.checkpoint.dir``.  Only when the
-    session leaves it unset (a laptop or a test) is a private folder made
-    and registered, so later calls in the session agree on it.
+    session leaves it unset is another folder chosen and registered, so later
+    calls in the session agree on it: a private one when driver and executors
+    are one process (a laptop or a test), else one in the warehouse.  A
+    warehouse on local disks can't be shared, so that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = current.get() if current.isDefined() else None
     if not root:
-        root = tempfile.mkdtemp(prefix="pitwall-")
+        if spark.sparkContext.master.startswith("local") and not spark.sparkContext.master.startswith("local-cluster"):
+            root = tempfile.mkdtemp(prefix="pitwall-")
+        else:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            if warehouse.startswith(("file:", "/")):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+            root = f"{warehouse.rstrip('/')}/pitwall-shared"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -51,7 +59,7 @@ def shared_root(spark: SparkSession) -> str:
 # Layout of everything the library stores under the shared root; a new
 # layout gets a new namespace, so stores written by an older layout are
 # never read with the new one.
-STORE_LAYOUT = "v1"
+STORE_LAYOUT = "v2"
 
 
 def scoped_path(spark: SparkSession, kind: str, source: str) -> str:

@@ -33,8 +33,12 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one landed feed with its declared schema."""
-    return conform(spark.read.parquet(feed_path(root, name)), name)
+    """Scan one landed feed with its declared schema.
+
+    The columns of all its files count, so a file that lacks a column hides
+    nothing in the others.
+    """
+    return conform(spark.read.option("mergeSchema", "true").parquet(feed_path(root, name)), name)
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:

@@ -82,7 +82,7 @@ class VersionedStore:
 
     def commit(self, entries: DataFrame, version: str) -> None:
         """Make ``version`` current for each ``(table_name, keys...)`` row of ``entries``."""
-        (entries.withColumn(VERSION, F.lit(version)).coalesce(1)
+        (entries.withColumn(VERSION, F.lit(version)).hint("rebalance")
          .write.mode("overwrite").parquet(f"{self._log_path}/{VERSION}={version}"))
 
     def entries(self, tables: Sequence[str], keys: DataFrame | None = None) -> DataFrame:

@@ -1,14 +1,16 @@
 """Live views over the landing feeds with Structured Streaming.
 
-Each view reads a feed as a file stream, joins it to the static calendar
-tables, and keeps one small state entry per key in Spark's state store:
+Each view reads a feed as a file stream and keeps one small state entry per
+key in Spark's state store:
 
 * running order: per (season, round, Driver), the lap-number set, last lap,
   position on the last lap, best lap and last arrival;
 * pit stops: per (season, round, Driver), the set of that driver's laps of
   the race, from which the stops are re-derived whenever a lap lands;
-* championship: the race classification deduplicated by
-  (season, round, DriverId), summed per (season, FullName).
+* championship: per (season, round, DriverId), that driver's result.
+
+Which rounds count, their events and the drivers' names are looked up when a
+view is read, so feeds may land in any order.
 
 Set-valued state and max/min aggregates make re-delivered copies change
 nothing, and no watermark is used, so late rows are always accepted.
@@ -28,26 +30,25 @@ from pyspark.sql import types as T
 
 from pitwall.functions import nan_to_null, nanos_to_seconds, to_int
 from pitwall.operators import championship, ingest, strategy
-from pitwall.operators.relational import ranked
 from pitwall.plans.season_data import SeasonData
 from pitwall.session import scoped_path
 from pitwall.sources.feeds import read_feed_stream
 from pitwall.sources.versioned import VersionedStore, batch_version
 
 RUNNING_ORDER_KEYS = ["season", "round", "Driver"]
-STANDINGS_KEYS = ["season", "FullName"]
+STANDINGS_KEYS = ["season", "round", "DriverId"]
 
 RUNNING_ORDER_DDL = (
     "season INT, round INT, Driver STRING, laps BIGINT, last_lap INT, position INT, best_lap_time DOUBLE, "
     "last_received TIMESTAMP_NTZ")
 PITSTOP_DDL = (
-    "season INT, round INT, event STRING, Driver STRING, DriverNumber STRING, TeamName STRING, LapIn INT, "
+    "season INT, round INT, Driver STRING, DriverNumber STRING, TeamName STRING, LapIn INT, "
     "LapOut INT, PitInTime DOUBLE, PitOutTime DOUBLE, CompoundIn STRING, CompoundOut STRING, TyreLifeIn INT, "
     "TyreLifeOut INT, PositionIn INT, PositionOut INT")
-STANDINGS_DDL = "season INT, FullName STRING, points DOUBLE, races BIGINT"
+STANDINGS_DDL = "season INT, round INT, DriverId STRING, FirstName STRING, FullName STRING, Points DOUBLE"
 
 _LAP_FIELDS = ["LapNumber", "Stint", "Compound", "PitInTime", "PitOutTime", "TyreLife", "Position",
-               "DriverNumber", "Team", "event"]
+               "DriverNumber", "Team"]
 
 
 @dataclass
@@ -70,9 +71,8 @@ def view_folder(spark: SparkSession, root: str, name: str) -> LiveView:
     return LiveView(spark, f"{scoped_path(spark, 'live', root)}/{name}")
 
 
-def _lap_stream(spark: SparkSession, root: str, rounds: DataFrame, max_files: int | None) -> DataFrame:
+def _lap_stream(spark: SparkSession, root: str, max_files: int | None) -> DataFrame:
     laps = read_feed_stream(spark, root, "lap_timing", max_files)
-    laps = laps.join(rounds, ["season", "round"], "inner")
     for c in ["LapTime", "PitOutTime", "PitInTime"]:
         laps = laps.withColumn(c, nanos_to_seconds(c))
     for c in ["LapNumber", "Stint", "TyreLife", "Position"]:
@@ -112,8 +112,7 @@ def _run(query, view: LiveView, trigger_once: bool):
 def start_running_order(spark: SparkSession, root: str, view: LiveView, max_files: int | None = None,
                         trigger_once: bool = True):
     """Start (or resume) the running-order stream."""
-    rounds = ingest.loaded_rounds(SeasonData(spark, root).results)
-    laps = _lap_stream(spark, root, rounds, max_files)
+    laps = _lap_stream(spark, root, max_files)
     state = (laps.groupBy(*RUNNING_ORDER_KEYS)
              .agg(F.size(F.collect_set("LapNumber")).cast("long").alias("laps"),
                   F.max("LapNumber").alias("last_lap"),
@@ -127,15 +126,14 @@ def start_running_order(spark: SparkSession, root: str, view: LiveView, max_file
 def start_pitstop_detection(spark: SparkSession, root: str, view: LiveView, max_files: int | None = None,
                             trigger_once: bool = True):
     """Start (or resume) the pit-stop stream."""
-    rounds = ingest.loaded_rounds(SeasonData(spark, root).results)
-    laps = _lap_stream(spark, root, rounds, max_files)
+    laps = _lap_stream(spark, root, max_files)
     state = (laps.groupBy(*RUNNING_ORDER_KEYS)
              .agg(F.collect_set(F.struct(*_LAP_FIELDS)).alias("_laps")))
 
     def stops(batch: DataFrame) -> DataFrame:
         exploded = (batch.select(*RUNNING_ORDER_KEYS, F.explode("_laps").alias("_l"))
                     .select(*RUNNING_ORDER_KEYS, *[F.col(f"_l.{c}").alias(c) for c in _LAP_FIELDS])
-                    .dropDuplicates([*RUNNING_ORDER_KEYS, "LapNumber"]))
+                    .dropDuplicates([*RUNNING_ORDER_KEYS, "LapNumber"]).withColumn("event", F.lit(None).cast("string")))
         return strategy.extract_pitstops(exploded).select(*T.StructType.fromDDL(PITSTOP_DDL).fieldNames())
 
     sink = _upsert(view, "pitstops", RUNNING_ORDER_KEYS, stops, PITSTOP_DDL)
@@ -145,33 +143,36 @@ def start_pitstop_detection(spark: SparkSession, root: str, view: LiveView, max_
 def start_championship_standings(spark: SparkSession, root: str, view: LiveView,
                                  max_files: int | None = None, trigger_once: bool = True):
     """Start (or resume) the championship stream."""
-    data = SeasonData(spark, root)
-    events = (ingest.completed_events(data.schedule).select("season", "round", "event")
-              .dropDuplicates(["season", "round"]))
-    rows = (read_feed_stream(spark, root, "race_results", max_files)
-            .join(events, ["season", "round"], "inner"))
-    rows = ingest.canonicalize_names(rows, data.aliases).withColumn("Points", nan_to_null("Points"))
-    state = (rows.dropDuplicates(["season", "round", "DriverId"])
-             .groupBy(*STANDINGS_KEYS)
-             .agg(F.coalesce(F.sum("Points"), F.lit(0.0)).alias("points"),
-                  F.count(F.lit(1)).alias("races")))
+    rows = read_feed_stream(spark, root, "race_results", max_files).withColumn("Points", nan_to_null("Points"))
+    # Rows of one key are copies, so the first to arrive stands for the result.
+    state = rows.select(*STANDINGS_KEYS, "FirstName", "FullName", "Points").dropDuplicates(STANDINGS_KEYS)
     sink = _upsert(view, "standings", STANDINGS_KEYS, lambda b: b, STANDINGS_DDL)
     return _run(state.writeStream.outputMode("update").foreachBatch(sink), view, trigger_once)
 
 
 # Reading the live tables ----------------------------------------------------
 
-def read_running_order(view: LiveView) -> DataFrame:
-    return view.store.read("running_order", RUNNING_ORDER_KEYS, T.StructType.fromDDL(RUNNING_ORDER_DDL))
+def read_running_order(view: LiveView, root: str) -> DataFrame:
+    """Current running order of the rounds whose race classification has landed."""
+    rounds = ingest.loaded_rounds(SeasonData(view.spark, root).results)
+    table = view.store.read("running_order", RUNNING_ORDER_KEYS, T.StructType.fromDDL(RUNNING_ORDER_DDL))
+    return table.join(rounds, ["season", "round"], "left_semi")
 
 
-def read_pitstops(view: LiveView) -> DataFrame:
-    return view.store.read("pitstops", RUNNING_ORDER_KEYS, T.StructType.fromDDL(PITSTOP_DDL))
+def read_pitstops(view: LiveView, root: str) -> DataFrame:
+    """Current pit stops of the rounds whose race classification has landed."""
+    rounds = ingest.loaded_rounds(SeasonData(view.spark, root).results)
+    table = view.store.read("pitstops", RUNNING_ORDER_KEYS, T.StructType.fromDDL(PITSTOP_DDL))
+    return table.join(rounds, ["season", "round"], "inner").select(*strategy.PITSTOP_COLUMNS)
 
 
-def read_standings(view: LiveView) -> DataFrame:
+def read_standings(view: LiveView, root: str) -> DataFrame:
+    """Current championship table under the drivers' present names."""
+    data = SeasonData(view.spark, root)
     table = view.store.read("standings", STANDINGS_KEYS, T.StructType.fromDDL(STANDINGS_DDL))
-    return ranked(table, ["season"], [F.desc("points"), F.asc("FullName")])
+    events = ingest.completed_events(data.schedule).select("season", "round").distinct()
+    named = ingest.canonicalize_names(table.join(events, ["season", "round"], "left_semi"), data.aliases)
+    return championship.live_table(named)
 
 
 # Jobs: run every landed file through the stream, then serve the table --------
@@ -179,19 +180,19 @@ def read_standings(view: LiveView) -> DataFrame:
 def live_running_order(spark: SparkSession, root: str) -> DataFrame:
     view = view_folder(spark, root, "running_order")
     start_running_order(spark, root, view)
-    return read_running_order(view)
+    return read_running_order(view, root)
 
 
 def live_pitstop_detection(spark: SparkSession, root: str) -> DataFrame:
     view = view_folder(spark, root, "pitstops")
     start_pitstop_detection(spark, root, view)
-    return read_pitstops(view)
+    return read_pitstops(view, root)
 
 
 def live_championship_standings(spark: SparkSession, root: str) -> DataFrame:
     view = view_folder(spark, root, "standings")
     start_championship_standings(spark, root, view)
-    return read_standings(view)
+    return read_standings(view, root)
 
 
 def batch_equivalents(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -11,6 +11,7 @@ import math
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from pitwall.operators import championship as ch
@@ -127,11 +128,19 @@ def test_exact_quantiles_match_numpy(spark, columns):
         assert got[f"c{i}"] == [float(w) for w in want] or np.allclose(got[f"c{i}"], want, rtol=1e-12)
 
 
-def test_describe_quartiles_agree_on_both_paths(spark):
+def test_describe_quartiles_match_numpy(spark):
     from pitwall.operators import profiling
 
     df = spark.range(500).select((F.col("id") % 37).cast("double").alias("a"), (F.col("id") * 1.5).alias("b"))
-    long = profiling._numeric_long("t", df, ["a", "b"])
-    in_task = {(r.column_name, r.stat): r.value for r in profiling._numeric_stats(long, 10 ** 9).collect()}
-    spread = {(r.column_name, r.stat): r.value for r in profiling._numeric_stats(long, 0).collect()}
-    assert in_task == spread
+    got = {(r.column_name, r.stat): r.value for r in profiling.describe_table("t", df).collect()}
+    for name, values in (("a", np.arange(500) % 37), ("b", np.arange(500) * 1.5)):
+        assert [got[name, q] for q in ("25%", "50%", "75%")] == np.quantile(values, [0.25, 0.5, 0.75]).tolist()
+
+
+def test_describe_reports_columns_of_an_empty_table(spark):
+    from pitwall.operators import profiling
+
+    df = spark.createDataFrame([], "x double, s string")
+    got = {(r.column_name, r.stat): r.value for r in profiling.describe_table("t", df, include_text=True).collect()}
+    assert got["x", "count"] == 0 and got["x", "mean"] is None and got["x", "50%"] is None
+    assert got["s", "count"] == 0 and got["s", "unique"] == 0 and got["s", "freq"] is None

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from conftest import data_dir
 from pitwall.streaming import live
 
-STATIC_FEEDS = ["schedule", "driver_aliases", "circuit_airports", "airports", "qualifying_results",
+STATIC_FEEDS = ["schedule", "circuit_airports", "airports", "qualifying_results",
                 "weather_samples"]
 
 
@@ -38,21 +38,22 @@ def test_live_views_converge_to_batch(spark, tmp_path, monkeypatch):
         os.symlink(f"{source}/{name}.parquet", f"{root}/{name}.parquet")
     lap_parts = land(f"{source}/lap_timing.parquet", f"{root}/lap_timing.parquet", 3, 7)
     result_parts = land(f"{source}/race_results.parquet", f"{root}/race_results.parquet", 3, 11)
-    # Every race classification lands first, so each lap's round is known when the lap arrives.
-    for i, part in enumerate(result_parts):
-        pq.write_table(part, f"{root}/race_results.parquet/part-{i}.parquet")
-
     views = {name: live.view_folder(spark, root, name) for name in ("running_order", "pitstops", "standings")}
-    for i, part in enumerate(lap_parts):
-        pq.write_table(part, f"{root}/lap_timing.parquet/part-{i}.parquet")
-        live.start_running_order(spark, root, views["running_order"])
-        live.start_pitstop_detection(spark, root, views["pitstops"])
-        live.start_championship_standings(spark, root, views["standings"])
+    # Laps land before their race's classification, and the corrected names last.
+    for i in range(6):
+        feed, part = ("lap_timing", lap_parts[i]) if i < 3 else ("race_results", result_parts[i - 3])
+        pq.write_table(part, f"{root}/{feed}.parquet/part-{i}.parquet")
+        if i < 3:
+            live.start_running_order(spark, root, views["running_order"])
+            live.start_pitstop_detection(spark, root, views["pitstops"])
+        else:
+            live.start_championship_standings(spark, root, views["standings"])
+    os.symlink(f"{source}/driver_aliases.parquet", f"{root}/driver_aliases.parquet")
 
     want = live.batch_equivalents(spark, root)
-    got = {"running_order": live.read_running_order(views["running_order"]),
-           "pitstops": live.read_pitstops(views["pitstops"]),
-           "standings": live.read_standings(views["standings"])}
+    got = {"running_order": live.read_running_order(views["running_order"], root),
+           "pitstops": live.read_pitstops(views["pitstops"], root),
+           "standings": live.read_standings(views["standings"], root)}
     for name in got:
         assert rows(got[name], want[name].columns) == rows(want[name], want[name].columns), name
 
@@ -60,8 +61,8 @@ def test_live_views_converge_to_batch(spark, tmp_path, monkeypatch):
     live.start_running_order(spark, root, views["running_order"])
     live.start_pitstop_detection(spark, root, views["pitstops"])
     live.start_championship_standings(spark, root, views["standings"])
-    after = {"running_order": live.read_running_order(views["running_order"]),
-             "pitstops": live.read_pitstops(views["pitstops"]),
-             "standings": live.read_standings(views["standings"])}
+    after = {"running_order": live.read_running_order(views["running_order"], root),
+             "pitstops": live.read_pitstops(views["pitstops"], root),
+             "standings": live.read_standings(views["standings"], root)}
     for name, df in after.items():
         assert rows(df, want[name].columns) == before[name], f"{name} changed on restart"
