@@ -116,10 +116,10 @@ def _true_links(texts: DataFrame, pairs: DataFrame, levels, words: int, num: int
     # Cut points of the global order with about equal numbers of occurrences between them.
     cuts = []
     for part in np.arange(1, FRAGMENTS) / FRAGMENTS:
-        level = int(np.searchsorted(share, part))
+        level = min(127, int(np.searchsorted(share, part)))
         before = share[level - 1] if level else 0.0
-        within = (part - before) / max(share[level] - before, 1e-12)
-        cuts.append((level << 56) + int(within * (1 << 56)))
+        within = min(1.0, (part - before) / max(share[level] - before, 1e-12))
+        cuts.append(min((level << 56) + int(within * (1 << 56)), (1 << 63) - 1))
     cuts = np.array(cuts, np.int64)
 
     def fragments(batches):

@@ -104,6 +104,31 @@ def _patterns(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return np.unique(rows, axis=0)
 
 
+def best_fit(histogram: np.ndarray) -> Counter:
+    """Sequences by their lengths when each piece, longest first, goes where it leaves the least room."""
+    capacity = len(histogram) - 1
+    left = histogram.astype(np.int64).copy()
+    room: dict[int, Counter] = {}
+    for length in range(capacity, 0, -1):
+        while left[length]:
+            space = next((s for s in range(length, capacity) if room.get(s)), None)
+            if space is None:
+                content, times = (), int(left[length])
+            else:
+                content, times = next(iter(room[space].items()))
+                times = min(times, int(left[length]))
+                room[space][content] -= times
+                if not room[space][content]:
+                    del room[space][content]
+            left[length] -= times
+            rest = (capacity if space is None else space) - length
+            room.setdefault(rest, Counter())[(*content, length)] += times
+    out: Counter = Counter()
+    for contents in room.values():
+        out.update(contents)
+    return out
+
+
 def fit_patterns(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     """How often to use each pattern of lengths, so that every piece of ``histogram`` (count by length) is used once.
 
@@ -132,25 +157,8 @@ def fit_patterns(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
                 out[tuple(sorted(parts.elements(), reverse=True))] += times
                 for x, k in parts.items():
                     left[x] -= times * k
-    # Best fit for the rest: the longest piece goes where it leaves the least room.
-    room: dict[int, Counter] = {}
-    for length in range(capacity, 0, -1):
-        while left[length]:
-            space = next((s for s in range(length, capacity) if room.get(s)), None)
-            if space is None:
-                content, times = (), int(left[length])
-            else:
-                content, times = next(iter(room[space].items()))
-                times = min(times, int(left[length]))
-                room[space][content] -= times
-                if not room[space][content]:
-                    del room[space][content]
-            left[length] -= times
-            rest = (capacity if space is None else space) - length
-            room.setdefault(rest, Counter())[(*content, length)] += times
-    for contents in room.values():
-        out.update(contents)
-    return sorted(out.items())
+    # In a small corpus the rounding can cost more than the fit gains; then best fit alone serves.
+    return sorted(min((out + best_fit(left), best_fit(histogram)), key=lambda c: sum(c.values())).items())
 
 
 def pack(pieces: DataFrame, keys: list[str], capacity: int = SEQUENCE_TOKENS) -> DataFrame:
