@@ -27,10 +27,11 @@ def connected_components(links: DataFrame) -> DataFrame:
                  .unionByName(below.select("u", F.col("m").alias("v"))).distinct())
         after = stored(small)
         # A star forest: every node has one link, and no node linked to is itself linked onwards.
-        unsettled = after.groupBy("u").count().where("count > 1").select("u").unionByName(
-            after.select("v").distinct().join(after.select(F.col("u").alias("v")), "v", "left_semi").select(F.col("v").alias("u")))
+        ends = after.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                              F.struct(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("end"))
+        roles = ends.groupBy("end.node").agg(F.sum("end.up").alias("up"), F.max("end.down").alias("down"))
         edges = after
-        if unsettled.isEmpty():
+        if not roles.where("up > 1 OR (up = 1 AND down = 1)").count():
             break
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

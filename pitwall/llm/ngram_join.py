@@ -199,7 +199,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     more = stored(met.select(F.col("l.doc").alias("a"), F.col("m.doc").alias("b"), F.col("l.n").alias("na"), F.col("m.n").alias("nb"))
                   .distinct().join(pairs, ["a", "b"], "left_anti"))
     if not more.isEmpty():
-        settled = connected_components(links.unionByName(_true_links(texts, more, levels, words, num, den)))
+        found = settled.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        settled = connected_components(found.unionByName(_true_links(texts, more, levels, words, num, den)))
 
     groups = (classes.join(settled.withColumnRenamed("node", "doc"), "doc", "left")
               .select(*identity, F.coalesce("component", "doc").alias("component_id")))
