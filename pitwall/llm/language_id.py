@@ -1,9 +1,9 @@
 """Language identification with interpolated Kneser-Ney character models.
 
 Character four-grams are counted in Spark over every training text.  The
-counts become one smoothed model per language, stored as sorted arrays of
-packed four-grams, and a text gets the language whose model has the lowest
-cross-entropy per character.  Letters are lower-cased; everything else
+counts become one smoothed model per language, kept whole in tables of packed
+grams, and a text gets the language whose model has the lowest cross-entropy
+per character.  Letters are lower-cased; everything else
 counts as a word boundary.
 """
 
@@ -13,17 +13,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
+from pitwall.llm.storage import stored
 from pitwall.llm.wordhash import text_blocks
 
 ORDER = 4
 SYMBOL_BITS = 16
 DISCOUNT = 0.75
 UNDETERMINED = "und"
-# Four-grams kept per language; rarer ones are scored through shorter contexts, as unseen ones are.
-MODEL_GRAMS = 2_000_000
+# Texts are scored in blocks of about this size.
+BLOCK_BYTES = 8 << 20
 # A text is rejected when its cross-entropy exceeds the model's own by this many nats,
 # plus this many standard errors for its length.
 SLACK = 0.8
@@ -65,50 +68,42 @@ def character_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return grams[scored], np.concatenate([[0], np.cumsum(scored)])[starts], np.diff(letters)
 
 
-class Level(NamedTuple):
-    """One order of one language: discounted probabilities of grams, and the mass left by their contexts."""
-    grams: np.ndarray
-    discounted: np.ndarray
-    contexts: np.ndarray
-    left: np.ndarray
-
-
 class Models(NamedTuple):
     languages: list[str]
-    levels: list[list[Level]]   # by language, lowest order first
-    grams: np.ndarray           # every four-gram of any language, sorted
-    costs: np.ndarray           # its cost in nats under each language
+    levels: list[DataFrame]     # (lang, gram, n) of each order, lowest first
     expected: np.ndarray        # each model's mean cost on its own language
     spread: np.ndarray          # and the standard deviation of a character's cost
 
 
-def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return at, table[at] == keys
-
-
-def _levels(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
+def _levels(counts: DataFrame) -> list[DataFrame]:
     """Counts for the highest order; below it, in how many different longer grams each gram ends."""
-    out = []
-    for order in range(ORDER, 0, -1):
-        contexts, which = np.unique(grams >> _U(SYMBOL_BITS), return_inverse=True)
-        total = np.bincount(which, counts)
-        out.append(Level(grams, (counts - DISCOUNT) / total[which], contexts, DISCOUNT * np.bincount(which) / total))
-        grams, counts = np.unique(grams & _U((1 << SYMBOL_BITS * (order - 1)) - 1), return_counts=True)
-        counts = counts.astype(float)
+    out = [counts]
+    for order in range(ORDER - 1, 0, -1):
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << SYMBOL_BITS * order) - 1)).alias("gram")
+        out.append(stored(out[-1].select("lang", shorter).groupBy("lang", "gram").agg(F.count("*").alias("n"))))
     return out[::-1]
 
 
-def _probability(levels: list[Level], grams: np.ndarray) -> np.ndarray:
-    """Interpolated probability of each gram's last character after the ones before it."""
-    p = np.full(len(grams), 1.0 / (1 << SYMBOL_BITS))
-    for order, level in enumerate(levels, 1):
-        part = grams & _U((1 << SYMBOL_BITS * order) - 1)
-        at, seen = _find(level.contexts, part >> _U(SYMBOL_BITS))
-        p = np.where(seen, level.left[at] * p, p)
-        at, seen = _find(level.grams, part)
-        p += np.where(seen, level.discounted[at], 0.0)
-    return p
+def _probabilities(levels: list[DataFrame], wanted: DataFrame) -> DataFrame:
+    """(lang, gram, n, p) of distinct (lang, gram): the count, null if unseen, and the interpolated probability
+    of the gram's last character after the ones before it.
+
+    Shorter grams are made distinct before they are looked up, so no common ending gathers many rows.
+    """
+    order = len(levels)
+    context = F.shiftrightunsigned("gram", SYMBOL_BITS).alias("context")
+    contexts = levels[-1].groupBy("lang", context).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+    if order == 1:
+        rows = wanted.select("lang", "gram", context, F.lit(1.0 / (1 << SYMBOL_BITS)).alias("below"))
+    else:
+        ending = F.col("gram").bitwiseAND(F.lit((1 << SYMBOL_BITS * (order - 1)) - 1))
+        shorter = _probabilities(levels[:-1], wanted.select("lang", ending.alias("gram")).distinct())
+        rows = (wanted.select("lang", "gram", context, ending.alias("ending"))
+                .join(shorter.select("lang", F.col("gram").alias("ending"), F.col("p").alias("below")), ["lang", "ending"]))
+    left = F.coalesce(DISCOUNT * F.col("kinds") / F.col("total"), F.lit(1.0))
+    own = F.coalesce((F.col("n") - DISCOUNT) / F.col("total"), F.lit(0.0))
+    return (rows.join(contexts, ["lang", "context"], "left").join(levels[-1], ["lang", "gram"], "left")
+            .select("lang", "gram", "n", (left * F.col("below") + own).alias("p")))
 
 
 def fit(texts: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Models:
@@ -139,39 +134,63 @@ def fit(texts: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mod
     counts = (texts.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
               .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
               .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    rows = counts.toPandas()
-    languages, levels = [], []
-    for lang, own in sorted(rows.groupby("lang"), key=lambda x: x[0]):
-        own = own.sort_values(["n", "gram"], ascending=[False, True]).head(MODEL_GRAMS)
-        grams, n = own["gram"].to_numpy(np.int64).view(_U), own["n"].to_numpy(float)
-        order = np.argsort(grams)
-        languages.append(lang)
-        levels.append((_levels(grams[order], n[order]), grams[order], n[order]))
-    if not languages:
-        return Models([], [], np.zeros(1, _U), np.zeros((1, 0), np.float32), np.zeros(0), np.zeros(0))
-    every = np.unique(np.concatenate([g for _, g, _ in levels]))
-    costs = np.stack([-np.log(_probability(level, every)) for level, _, _ in levels], axis=1)
-    expected, spread = [], []
-    for i, (_, grams, n) in enumerate(levels):
-        own = costs[np.searchsorted(every, grams), i]
-        expected.append(np.average(own, weights=n))
-        spread.append(np.sqrt(np.average((own - expected[-1]) ** 2, weights=n)))
-    return Models(languages, [level for level, _, _ in levels], every, costs.astype(np.float32), np.array(expected), np.array(spread))
-
-
-def _text_costs(models: Models, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(mean cost per character and language, characters, letters) of each text of a block."""
+    levels = _levels(stored(counts))
+    cost = -F.log("p")
+    own = (_probabilities(levels, levels[-1].select("lang", "gram")).groupBy("lang")
+           .agg((F.sum(F.col("n") * cost) / F.sum("n")).alias("mean"), (F.sum(F.col("n") * cost * cost) / F.sum("n")).alias("square")))
+    rows = sorted(own.collect(), key=lambda r: r["lang"])
+    expected = np.array([r["mean"] for r in rows])
+    spread = np.sqrt(np.maximum(np.array([r["square"] for r in rows]) - expected ** 2, 0))
+    return Models([r["lang"] for r in rows], levels, expected, spread)
+
+
+def _text_costs(known: np.ndarray, costs: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(mean cost per character and language, characters, letters) of each text of a block, whose grams are all in ``known``."""
     grams, first, letters = character_grams(data, offsets)
-    at, seen = _find(models.grams, grams)
-    costs = models.costs[at]
-    if not seen.all():
-        unseen, where = np.unique(grams[~seen], return_inverse=True)
-        costs[~seen] = np.stack([-np.log(_probability(level, unseen)) for level in models.levels], axis=1)[where]
     n = np.diff(first)
-    sums = np.stack([np.diff(np.concatenate([[0.0], np.cumsum(column, dtype=float)])[first]) for column in costs.T], axis=1)
+    each = costs[np.searchsorted(known, grams)]
+    sums = np.stack([np.diff(np.concatenate([[0.0], np.cumsum(column, dtype=float)])[first]) for column in each.T], axis=1)
     return sums / np.maximum(n, 1)[:, None], n, letters
 
 
+def _gram_costs(models: Models, grams: DataFrame) -> DataFrame:
+    """(gram, costs) of distinct grams: the cost in nats under each language, in the order of ``models.languages``."""
+    wanted = grams.select("gram", F.explode(F.array(*map(F.lit, models.languages))).alias("lang"))
+    by_language = F.sort_array(F.collect_list(F.struct("lang", (-F.log("p")).cast("float").alias("cost"))))
+    return _probabilities(models.levels, wanted).groupBy("gram").agg(by_language["cost"].alias("costs"))
+
+
+def _blocks(rows: DataFrame, text_col: str) -> DataFrame:
+    """(block, rows, grams): compressed groups of rows with BLOCK_BYTES of text or a little more, and their distinct four-grams."""
+    at = rows.columns.index(text_col)
+
+    def gather(batches):
+        number = TaskContext.get().partitionId() << 32
+        parts, grams, size = [], [], 0
+
+        def block():
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                for part in parts:
+                    out.write_batch(part)
+            distinct = np.unique(np.concatenate(grams)).view(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([sink.getvalue().to_pybytes()], pa.binary()),
+                                               pa.array([distinct], pa.list_(pa.int64()))], ["block", "rows", "grams"])
+
+        for batch in batches:
+            for start, end, data, offsets in text_blocks(batch.column(at)):
+                parts.append(batch.slice(start, end - start))
+                grams.append(np.unique(character_grams(data, offsets)[0]))
+                size += len(data)
+                if size >= BLOCK_BYTES:
+                    yield block()
+                    number, parts, grams, size = number + 1, [], [], 0
+        if parts:
+            yield block()
+
+    return rows.mapInArrow(gather, "block long, rows binary, grams array<long>")
+
+
 def identify(docs: DataFrame, models: Models, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_accepted`` to every row.
 
@@ -180,33 +199,44 @@ def identify(docs: DataFrame, models: Models, text_col: str = "text") -> DataFra
     score 0 and are not accepted.  Equal costs go to the language first in
     alphabetical order.  A text is not accepted either when it fits its best
     language far worse than that language's own texts do.
+
+    Texts are scored in blocks.  Each block's distinct four-grams are joined
+    to the models, so no task holds more of them than its texts need.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "lang_score", "lang_accepted")]
-
-    @F.pandas_udf("struct<lang string, score double, accepted boolean>")
-    def judge(texts):
-        import pandas as pd
-
-        m = shared.value
-        out = {"lang": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts)), "accepted": np.zeros(len(texts), bool)}
-        if m.languages:
-            for start, end, data, offsets in text_blocks(pa.array(texts, pa.large_string(), from_pandas=True)):
-                cost, n, letters = _text_costs(m, data, offsets)
+    added = ["lang_pred", "lang_score", "lang_accepted"]
+    kept = [c for c in docs.columns if c not in added]
+    if not models.languages:
+        unknown = zip([UNDETERMINED, 0.0, False], added)
+        return docs.select(*[F.col(f"`{c}`") for c in kept], *[F.lit(value).alias(name) for value, name in unknown])
+    rows = docs.select(*[F.col(f"`{c}`") for c in [*kept, *{text_col} - {*kept}]])
+    text_at = rows.columns.index(text_col)
+    languages, expected, spread = models.languages, models.expected, models.spread
+
+    def judge(block, known):
+        order = np.argsort(grams := known["gram"].to_numpy().view(_U))
+        grams, costs = grams[order], known["costs"].combine_chunks().flatten().to_numpy().reshape(-1, len(languages))[order]
+        out = []
+        for part in pa.ipc.open_stream(block["rows"][0].as_buffer()):
+            for start, end, data, offsets in text_blocks(part.column(text_at)):
+                cost, n, letters = _text_costs(grams, costs, data, offsets)
                 best = cost.argmin(axis=1)
                 lowest = cost[np.arange(len(cost)), best]
                 # Odds against the other languages from at most a line of text, so that long texts do not all score 1.
                 weight = np.exp(-(cost - lowest[:, None]) * np.minimum(n, 40)[:, None])
-                known = letters > 0
-                out["score"][start:end] = np.where(known, 1 / weight.sum(axis=1), 0)
-                out["accepted"][start:end] = known & (lowest <= m.expected[best] + SLACK + ERRORS * m.spread[best] / np.sqrt(np.maximum(n, 1)))
-                for i in np.flatnonzero(known):
-                    out["lang"][start + i] = m.languages[best[i]]
-        return pd.DataFrame(out)
-
-    return (docs.withColumn("_judged", judge(F.col(text_col)))
-            .select(*kept, F.col("_judged.lang").alias("lang_pred"), F.col("_judged.score").alias("lang_score"),
-                    F.col("_judged.accepted").alias("lang_accepted")))
+                any_letter = letters > 0
+                accepted = any_letter & (lowest <= expected[best] + SLACK + ERRORS * spread[best] / np.sqrt(np.maximum(n, 1)))
+                names = [languages[b] if k else UNDETERMINED for b, k in zip(best, any_letter)]
+                out.append(pa.Table.from_arrays(
+                    [*part.slice(start, end - start).columns[:len(kept)], pa.array(names, pa.string()),
+                     pa.array(np.where(any_letter, 1 / weight.sum(axis=1), 0)), pa.array(accepted)], [*kept, *added]))
+        return pa.concat_tables(out)
+
+    blocks = stored(_blocks(rows, text_col))
+    grams = blocks.select(F.col("block").alias("of_block"), F.explode("grams").alias("gram"))
+    costs = grams.join(_gram_costs(models, grams.select("gram").distinct()), "gram")
+    schema = StructType([StructField(f.name, f.dataType) for f in rows.schema.fields[:len(kept)]]
+                        + [StructField(name, kind) for name, kind in zip(added, [StringType(), DoubleType(), BooleanType()])])
+    return blocks.select("block", "rows").groupBy("block").cogroup(costs.groupBy("of_block")).applyInArrow(judge, schema)
 
 
 def fold(id_col: Column, folds: int) -> Column:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -191,6 +192,42 @@ def test_language(spark):
     assert language_id.identify(table, language_id.fit(known.where("false"))).first().lang_pred == "und"
 
 
+def test_language_costs_use_every_gram(spark, monkeypatch):
+    """Costs and the bound of acceptance equal a plain model of all counts, also with texts in many blocks."""
+    rng = random.Random(8)
+    letters = [chr(0x4E00 + i) for i in range(3000)]  # made-up text in a script of many characters
+    say = lambda: "".join(rng.choices(letters, k=400))
+    texts = {"xa": [say() for _ in range(20)], "xb": ["some words of another kind"] * 3}
+    grams = {lang: Counter(g for t in own for g in zip(*["\0" * (3 - i) + t.replace(" ", "\0") for i in range(4)])) for lang, own in texts.items()}
+
+    def probability(level, gram):
+        if not gram:
+            return 1 / 65536
+        counts = level[len(gram)]
+        total, kinds = counts[1].get(gram[:-1], (0, 0))
+        below = probability(level, gram[1:])
+        return below if not total else (0.75 * kinds * below + max(counts[0][gram] - 0.75, 0)) / total
+
+    expected = {}
+    for lang, counts in grams.items():
+        level, own = {}, counts
+        for order in range(4, 0, -1):
+            contexts = {}
+            for g, n in own.items():
+                total, kinds = contexts.get(g[:-1], (0, 0))
+                contexts[g[:-1]] = total + n, kinds + 1
+            level[order], own = (own, contexts), Counter(g[1:] for g in own)
+        expected[lang] = sum(n * -np.log(probability(level, g)) for g, n in counts.items()) / counts.total()
+    table = spark.createDataFrame([(lang, t) for lang, own in texts.items() for t in own], "lang string, text string").coalesce(1)
+    models = language_id.fit(table)
+    assert models.languages == ["xa", "xb"] and np.allclose(models.expected, [expected["xa"], expected["xb"]])
+    assert models.levels[-1].count() == sum(map(len, grams.values()))
+    whole = sorted(map(tuple, language_id.identify(table, models).collect()))
+    assert len(whole) == 23 and all(r[0] == r[2] and r[4] for r in whole)
+    monkeypatch.setattr(language_id, "BLOCK_BYTES", 1)
+    assert sorted(map(tuple, language_id.identify(table, models).collect())) == whole
+
+
 def test_quality(spark):
     rng = random.Random(4)
     prose = lambda: " ".join(rng.choice(["river", "walks", "under", "Stone", "bridge,", "slowly."]) + str(rng.randrange(9)) * (rng.random() < .1) for _ in range(60))
