@@ -190,15 +190,22 @@ def fit(pages: DataFrame, html_col: str = "html", seed: int = 5) -> list[tuple[f
 def named_apart(page: PageTree, features: np.ndarray) -> np.ndarray:
     """Elements that the markup itself names as another part of the page (a menu, an advert, comments), and all inside them.
 
-    A name on an element with more than half of the page's text describes the
-    layout, not the part, and doesn't count.
+    A name on an element that contains the content itself describes the layout,
+    not the part, and doesn't count.  Inside an article there is no such
+    element, as articles and texts within its parts are comments or teasers.
     """
     number = {id(n): i for i, n in enumerate(page.nodes)}
-    text = np.expm1(features[:, 10])
-    apart = np.zeros(len(page.nodes), bool)
+    holds = np.zeros(len(page.nodes), bool)
+    for i in range(len(page.nodes) - 1, 0, -1):  # children come after their parents
+        node = page.nodes[i]
+        content = (features[i, 4] or features[i, 6]) and not features[i, 5] and not features[i, 7]
+        holds[number[id(node.parent)]] |= bool(holds[i] or content)
+    apart, in_article = np.zeros(len(page.nodes), bool), np.zeros(len(page.nodes), bool)
     for i, node in enumerate(page.nodes):
+        up = number[id(node.parent)] if node.parent else i
         named = (node.tag in OTHER_TAGS and node.tag != "header" or node.words & OTHER_WORDS and not node.words & CONTENT_WORDS)
-        apart[i] = bool(named) and text[i] < 0.5 * text[0] or node.parent is not None and apart[number[id(node.parent)]]
+        apart[i] = bool(named) and (in_article[up] or not holds[i]) or apart[up]
+        in_article[i] = in_article[up] or node.tag == "article"
     return apart
 
 

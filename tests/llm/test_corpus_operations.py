@@ -259,3 +259,14 @@ def test_page_text(spark):
     got = {r.page_id: r.text for r in html_extraction.extract(pages, html_extraction.fit(pages)).collect()}
     assert got[3] == "T3\n\nA é b, c bold text.\n\nMore, and more; 3." and got[50] == got[51] == "" and len(got) == 43
     assert html_extraction.extract(pages.where("false"), html_extraction.fit(pages.where("false"))).count() == 0
+
+
+def test_long_comments_are_not_main_text(spark):
+    comments = "<{0} class='comments'>" + "<div class='text'><p>A reader says much more than the article does.</p></div>" * 9 + "</{0}>"
+    pages = {
+        1: "<article><p>Short news.</p>" + comments.format("section") + "</article>",
+        2: "<main><p>Short news.</p><div id='comments'>" + "<p>A reader says much more than the article does.</p>" * 9 + "</div></main>",
+        3: "<div class='sidebar-left'><article><p>Short news.</p></article></div>",
+    }
+    got = html_extraction.extract(spark.createDataFrame(list(pages.items()), "page_id long, html string"), []).collect()
+    assert {r.page_id: r.text for r in got} == dict.fromkeys(pages, "Short news.")
