@@ -1,7 +1,7 @@
 """Secrets in text: candidate strings, judged by a random forest.
 
-A candidate is a long unbroken string with a digit in it.  Most are harmless
-(numbers, file names, identifiers), so a random forest trained on labelled
+A candidate is a long unbroken string with a digit in it, or any value assigned
+to a credential's name.  Most are harmless (numbers, file names, words), so a random forest trained on labelled
 findings removes the false positives.  It sees the string's length, its
 character transitions, how much of it is made of words used elsewhere in the
 text, whether it stands in a path, and the words next to it.
@@ -21,8 +21,14 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.storage import small_side, stored
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]{0,64}[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}")
-CREDENTIAL_NAMES = re.compile(r"(?i)(token|secret|passw(or)?d|pwd|api_?-?key|access_?-?key|auth|credential|private_?-?key|bearer)")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}")
+_NAMES = (r"(?:token(?!i[sz])|secret(?!ar)|passw(?:or)?d|passphrase|pwd|api_?-?key|access_?-?key|auth(?!or(?!i[sz])|entic(?!at))|credential"
+          r"|private_?-?key|bearer)")
+CREDENTIAL_NAMES = re.compile(f"(?i){_NAMES}")
+# The value is quoted, or goes on to the next white space or quote.
+CREDENTIAL_VALUE = re.compile(
+    rf"""(?i){_NAMES}[\w\-]*["']?\]?[^\S\n]*(?:=>|:=|=+|:)[^\S\n]*(?:(?:bearer|basic)[^\S\n]+)?"""
+    r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|(?!["'])([^\s"']+))""")
 ASSIGNED = re.compile(r"""([A-Za-z_][\w\-]*)["']?\s*(?:=|:|=>)\s*["']?$""")
 REPLACEMENT = "[SECRET]"
 # At most this many labelled findings train the forest.
@@ -33,7 +39,30 @@ FEATURES = ["length", "digits", "upper", "hex", "kinds", "transitions", "distinc
             "assigned", "credential_name", "name_before", "number_before"]
 
 
-def _features(text: str, start: int, end: int, vocabulary: set[str]) -> list[float]:
+def _credential_values(text: str) -> list[tuple[int, int]]:
+    """Places of the values assigned to credential names; punctuation that ends a sentence or statement is not part of a bare value."""
+    spans = []
+    for m in CREDENTIAL_VALUE.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:
+            end = start + len(m[3].rstrip(".,;)]}"))
+        if end > start:
+            spans.append((start, end))
+    return spans
+
+
+def _spans(text: str, assigned: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Places of all candidates, in order; strings that overlap are one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted([*assigned, *(m.span() for m in CANDIDATE.finditer(text))]):
+        if out and start < out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
+def _features(text: str, start: int, end: int, vocabulary: set[str], credential: bool) -> list[float]:
     found = text[start:end]
     n = len(found)
     kind = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "s" for c in found]
@@ -45,8 +74,8 @@ def _features(text: str, start: int, end: int, vocabulary: set[str]) -> list[flo
             float(len(set(kind))), sum(a != b for a, b in zip(kind, kind[1:])) / max(1, n - 1), len(set(found)) / min(n, 64),
             sum(len(r) for r in runs if r.lower() in vocabulary) / n,
             float(bool(re.search(r"[/\\.]$", before)) or after[:1] in ("/", "\\") or "/" in found[:-1].strip("/") and n > 40),
-            float(before[-1:] in ("'", '"') and after[:1] in ("'", '"')), float(named is not None),
-            float(bool(named and CREDENTIAL_NAMES.search(named[1]))), float(bool(CREDENTIAL_NAMES.search(before))),
+            float(before[-1:] in ("'", '"') and after[:1] in ("'", '"')), float(credential or named is not None),
+            float(credential or bool(named and CREDENTIAL_NAMES.search(named[1]))), float(credential or bool(CREDENTIAL_NAMES.search(before))),
             float(any(c.isdigit() for c in previous))]
 
 
@@ -63,13 +92,18 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 rows, starts, secrets, features = [], [], [], []
                 for row in range(len(part)):
                     text = part.column(1)[row].as_py()
-                    spans = [m.span() for m in CANDIDATE.finditer(text)] if text else []
-                    vocabulary = {w.lower() for w in re.findall(r"\b[A-Za-z]{3,}\b", text)} if spans else set()
+                    assigned = _credential_values(text) if text else []
+                    spans = _spans(text, assigned) if text else []
+                    # A password is not a word of the text because it stands there itself.
+                    ends = [0, *(place for span in assigned for place in span), len(text or "")]
+                    others = " ".join(text[a:b] for a, b in zip(ends[::2], ends[1::2])) if spans else ""
+                    vocabulary = {w.lower() for w in re.findall(r"\b[A-Za-z]{3,}\b", others)}
+                    credentials = {start for start, _ in assigned}
                     for a, b in spans:
                         rows.append(row)
                         starts.append(a)
                         secrets.append(text[a:b])
-                        features.append(_features(text, a, b, vocabulary))
+                        features.append(_features(text, a, b, vocabulary, a in credentials))
                 yield pa.RecordBatch.from_arrays([
                     part.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()),
                     pa.array([len(s) for s in secrets], pa.int64()), pa.array(secrets, pa.string()),
@@ -81,17 +115,18 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def label_by_assignment(findings: DataFrame) -> DataFrame:
-    """Labels for findings nobody has reviewed: (features, label).
+    """Findings nobody has reviewed, with a ``label``.
 
     A quoted string assigned to a credential's name is a secret (1); a plain
-    number, and a string made of words or standing in a path, is not (0).
-    Other findings get no label and are left out.
+    number, a string made of words or standing in a path, and a bare word of
+    the text after a credential's name, is not (0).  Other findings get no
+    label and are left out.
     """
     value = {name: F.col("features")[i] for i, name in enumerate(FEATURES)}
     secret = (value["quoted"] == 1) & (value["credential_name"] == 1) & (value["word_share"] < 0.5)
     harmless = (value["credential_name"] == 0) & ((value["digits"] == 1) | (value["word_share"] >= 0.5) | (value["in_path"] == 1))
-    return (findings.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label IS NOT NULL")
-            .select("features", "label"))
+    harmless |= (value["credential_name"] == 1) & (value["quoted"] == 0) & (value["word_share"] >= 0.5)
+    return (findings.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label IS NOT NULL"))
 
 
 def _vectors(df: DataFrame) -> DataFrame:

@@ -252,6 +252,19 @@ def test_secrets(spark):
     assert secret_scan.scan(docs.where("false")).count() == 0
 
 
+def test_short_and_wordlike_secrets(spark):
+    """Values assigned to credential names are found whatever their length and characters."""
+    rng = random.Random(9)
+    signs = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789&!$%"
+    # All passwords and keys here are made up for the test and valid nowhere.
+    made = ["Tr0ub4dor&3", "kqzvXWjpRtmB", "a" * 70 + "1b2", *("".join(rng.choices(signs, k=rng.randrange(8, 14))) for _ in range(60))]
+    rows = [(i, f'set password = "{k}" and go') for i, k in enumerate(made)]
+    rows += [(100 + i, f"call {rng.randrange(10**15, 10**16)} now, the password: required as the required form says") for i in range(60)]
+    found = secret_scan.scan(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.secret for r in found.where("is_secret").collect()} == set(made)
+    assert [secret_scan.CANDIDATE.findall("x" * 80 + "7")] == [["x" * 80 + "7"]]
+
+
 def test_page_text(spark):
     page = ("<html><body><nav><a href=1>Home page</a></nav><article><h1>T{0}</h1><p>A &eacute; b,\n c <b>bold</b> text.<p>More, and more; {0}."
             "</article><div class='ad'>Buy now</div><footer>&copy; us</footer></body>")
