@@ -31,7 +31,7 @@ CREDENTIAL_VALUE = re.compile(
     r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|(?!["'])([^\s"']+))""")
 ASSIGNED = re.compile(r"""([A-Za-z_][\w\-]*)["']?\s*(?:=|:|=>)\s*["']?$""")
 REPLACEMENT = "[SECRET]"
-# At most this many labelled findings train the forest.
+# About this many labelled findings train the forest.
 TRAINING_FINDINGS = 50_000
 THRESHOLD = 0.5
 
@@ -134,17 +134,29 @@ def _vectors(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol="_vector").transform(df.withColumns(columns)).drop(*columns)
 
 
-def fit(labelled: DataFrame, seed: int = 7) -> RandomForestClassificationModel | None:
-    """A forest from labelled findings (features, label 0 or 1); None unless both labels occur.
+def training_sample(labelled: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """(features, label, weight) of about TRAINING_FINDINGS labelled findings, drawn by a hash of document and place.
 
-    Beyond TRAINING_FINDINGS rows, those with the smallest hash of their
-    features are used.
+    Each label may fill half of the sample, and more where the other leaves
+    room.  Weights make the drawn findings count for all of their label.
     """
-    drawn = stored(labelled.select("features", F.col("label").cast("double").alias("label"))
-                   .orderBy(F.xxhash64("features"), "label").limit(TRAINING_FINDINGS))
+    rows = labelled.select("features", F.col("label").cast("double").alias("label"), F.xxhash64(id_col, "start").alias("_place"))
+    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    share = F.lit(1.0)
+    for label, n in counts.items():
+        room = max(TRAINING_FINDINGS / 2, TRAINING_FINDINGS - (sum(counts.values()) - n))
+        share = F.when(F.col("label") == label, min(1.0, room / n)).otherwise(share)
+    return (rows.withColumn("_share", share).where(F.pmod("_place", F.lit(1 << 30)) < F.col("_share") * (1 << 30))
+            .select("features", "label", (1 / F.col("_share")).alias("weight")))
+
+
+def fit(labelled: DataFrame, seed: int = 7, id_col: str = "doc_id") -> RandomForestClassificationModel | None:
+    """A forest from labelled findings (id, start, features, label 0 or 1); None unless both labels occur."""
+    drawn = stored(training_sample(labelled, id_col))
     if drawn.select("label").distinct().count() < 2:
         return None
-    return RandomForestClassifier(featuresCol="_vector", labelCol="label", numTrees=30, maxDepth=8, seed=seed).fit(_vectors(drawn))
+    forest = RandomForestClassifier(featuresCol="_vector", labelCol="label", weightCol="weight", numTrees=30, maxDepth=8, seed=seed)
+    return forest.fit(_vectors(drawn))
 
 
 def judge(findings: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
@@ -161,11 +173,11 @@ def judge(findings: DataFrame, model: RandomForestClassificationModel | None) ->
 def scan(docs: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every candidate of ``docs`` with the forest's verdict.
 
-    ``labelled`` holds reviewed findings (features, label); without it the
+    ``labelled`` holds reviewed findings (id, start, features, label); without it the
     forest learns from ``label_by_assignment``.
     """
     findings = stored(find_candidates(docs, id_col, text_col))
-    return judge(findings, fit(label_by_assignment(findings) if labelled is None else labelled))
+    return judge(findings, fit(label_by_assignment(findings) if labelled is None else labelled, id_col=id_col))
 
 
 def redact(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -265,6 +265,14 @@ def test_short_and_wordlike_secrets(spark):
     assert [secret_scan.CANDIDATE.findall("x" * 80 + "7")] == [["x" * 80 + "7"]]
 
 
+def test_secret_training_sample_has_every_kind(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "TRAINING_FINDINGS", 400)
+    rows = [(i, 0, [float(i % 50 == 0)], 0.0) for i in range(10_000)] + [(i, 9, [2.0], 1.0) for i in range(100)]
+    drawn = secret_scan.training_sample(spark.createDataFrame(rows, "doc_id long, start long, features array<double>, label double")).collect()
+    assert {r.features[0] for r in drawn} == {0.0, 1.0, 2.0} and 300 < len(drawn) < 500
+    assert sum(r.label for r in drawn) == 100 and abs(sum(r.weight for r in drawn) - 10_100) < 2_500
+
+
 def test_page_text(spark):
     page = ("<html><body><nav><a href=1>Home page</a></nav><article><h1>T{0}</h1><p>A &eacute; b,\n c <b>bold</b> text.<p>More, and more; {0}."
             "</article><div class='ad'>Buy now</div><footer>&copy; us</footer></body>")
