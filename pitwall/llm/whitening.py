@@ -163,7 +163,7 @@ def whitened_embeddings(spark, root: str) -> DataFrame:
     apart = F.zip_with("vector", sums, lambda x, s: F.try_subtract(F.try_multiply(x, n), s))
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
     explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
-    return (whiten(vectors, model)
-            .select(F.col("id").cast("long").alias("vec_id"), deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return (whiten(vectors.withColumn("deviation", deviation), model)
+            .select(F.col("id").cast("long").alias("vec_id"), "deviation", F.posexplode("whitened").alias("at", "whitened"))
             .select("vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
                     F.get(explained, F.col("at")).alias("explained"), F.lit(identity_error(vectors, model)).alias("identity_error")))
