@@ -189,6 +189,35 @@ def ingest_weather(weather_samples: DataFrame, results: DataFrame, columns: list
     return rows.select(*wanted).distinct()
 
 
+def landed_rows(feed: DataFrame, rounds: DataFrame) -> DataFrame:
+    """(season, round, n): how many different rows landed for each of ``rounds``; repeated rows count once.
+
+    Rows are compared by a hash of all their cells, in which nulls and NaN
+    equal each other, so only the hashes are moved.  Two different rows of one
+    round with the same 128 bits are not to be expected.
+    """
+    cells = [(F.col(f"`{c}`") + F.lit(0.0)).alias(c) if t in ("double", "float") else F.col(f"`{c}`") for c, t in feed.dtypes]
+    row = [*cells, *[F.col(f"`{c}`").isNull() for c in feed.columns]]
+    return (feed.join(rounds.select("season", "round").distinct(), ["season", "round"], "left_semi")
+            .select("season", "round", F.xxhash64(*row).alias("_h1"), F.xxhash64(F.lit(1), *reversed(row)).alias("_h2")).distinct()
+            .groupBy("season", "round").agg(F.count(F.lit(1)).alias("n")))
+
+
+def session_load_report(schedule: DataFrame, race: DataFrame, qualifying: DataFrame, laps: DataFrame, weather: DataFrame,
+                        as_of=None) -> DataFrame:
+    """For every completed event, the rows landed in each feed and whether the round loads.
+
+    A round loads when its race classification has landed; what else is
+    missing is told by the counts, and by the status for qualifying.
+    """
+    out = completed_events(schedule, as_of).select("event_key", "season", "round", "event")
+    for name, feed in {"results_rows": race, "qualifying_rows": qualifying, "lap_rows": laps, "weather_rows": weather}.items():
+        out = (out.join(landed_rows(feed, out).withColumnRenamed("n", name), ["season", "round"], "left")
+               .withColumn(name, F.coalesce(name, F.lit(0)).cast("long")))
+    status = F.when(F.col("results_rows") == 0, "race missing").when(F.col("qualifying_rows") == 0, "qualifying missing").otherwise("loaded")
+    return out.select("event_key", "season", "round", "event", "results_rows", "qualifying_rows", "lap_rows", "weather_rows", status.alias("status"))
+
+
 def driver_name_changes(race_results: DataFrame, qualifying_results: DataFrame,
                         results: DataFrame, aliases: DataFrame) -> DataFrame:
     """Rows of the kept rounds whose names the alias list rewrites."""
@@ -332,3 +361,14 @@ CLEANED_QUALIFYING_SQL = sql_with(*ROUNDS_VIEWS, body=INGEST_QUALIFYING_SQL)
 CLEANED_LAPS_SQL = sql_with(*ROUNDS_VIEWS, body=INGEST_LAPS_SQL)
 CLEANED_WEATHER_SQL = sql_with(*ROUNDS_VIEWS, body=INGEST_WEATHER_SQL)
 NAME_CHANGES_SQL = sql_with(*ROUNDS_VIEWS, body=DRIVER_NAME_CHANGES_SQL)
+
+SESSION_LOAD_REPORT_SQL = sql_with(("completed", COMPLETED_EVENTS_SQL), *[(f"rows_{feed}", f"""
+SELECT season, round, count(*) AS n FROM (SELECT DISTINCT * FROM {feed}) GROUP BY ALL
+""") for feed in ("race_results", "qualifying_results", "lap_timing", "weather_samples")], body="""
+SELECT e.event_key, e.season, e.round, e.event, coalesce(r.n, 0) AS results_rows, coalesce(q.n, 0) AS qualifying_rows,
+       coalesce(l.n, 0) AS lap_rows, coalesce(w.n, 0) AS weather_rows,
+       CASE WHEN r.n IS NULL THEN 'race missing' WHEN q.n IS NULL THEN 'qualifying missing' ELSE 'loaded' END AS status
+FROM completed e
+LEFT JOIN rows_race_results r USING (season, round) LEFT JOIN rows_qualifying_results q USING (season, round)
+LEFT JOIN rows_lap_timing l USING (season, round) LEFT JOIN rows_weather_samples w USING (season, round)
+""")

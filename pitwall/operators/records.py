@@ -166,6 +166,26 @@ def position_matrix_wide(results: DataFrame, value: str = "delta") -> DataFrame:
             .agg(F.first(value, ignorenulls=True)))
 
 
+# A season's usual rounds; a wide matrix always has a column for each.
+USUAL_ROUNDS = 24
+
+
+def position_matrix_columns(results: DataFrame) -> DataFrame:
+    """The driver x race matrices with a column ``round_N`` per round, one row per driver and measure.
+
+    Rounds beyond the usual ones get columns after those, so none is lost.
+    """
+    rounds = {r[0] for r in results.select("round").distinct().collect()}
+    columns = [*range(1, USUAL_ROUNDS + 1), *sorted(rounds - set(range(1, USUAL_ROUNDS + 1)))]
+    measures = ["GridPosition", "Position", "delta"]
+    long = position_matrix(results).select("season", "FullName", "round", F.explode(F.array(
+        *[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])).alias("cell"))
+    wide = (long.groupBy("season", "FullName", "cell.measure")
+            .agg(*[F.max(F.when(F.col("round") == n, F.col("cell.value"))).alias(f"round_{n}") for n in columns]))
+    order = driver_order(results).select("season", "FullName", F.col("rank").alias("driver_rank"))
+    return wide.join(order, ["season", "FullName"], "left").select("season", "FullName", "measure", "driver_rank", *[f"round_{n}" for n in columns])
+
+
 def position_heatmap_labels(results: DataFrame, missing: str = "") -> DataFrame:
     """Heatmap cells of places gained with signed labels and display ranks."""
     matrix = position_matrix(results)
@@ -311,3 +331,11 @@ SELECT m.season, m.FullName, m.round, m.delta,
 FROM m JOIN o ON o.season = m.season AND o.FullName = m.FullName
 JOIN c ON c.season = m.season AND c.round = m.round
 """)
+
+POSITION_MATRIX_WIDE_SQL = sql_with(("matrix", POSITION_MATRIX_SQL), ("ranks", DRIVER_ORDER_SQL), ("long", """
+SELECT * FROM (SELECT season, FullName, round, GridPosition, Position, delta FROM matrix)
+UNPIVOT INCLUDE NULLS (value FOR measure IN (GridPosition, Position, delta))
+"""), body="SELECT l.season, l.FullName, l.measure, any_value(r.rank) AS driver_rank, " + ", ".join(
+    f"max(value) FILTER (round = {n}) AS round_{n}" for n in range(1, USUAL_ROUNDS + 1)) + """
+FROM long l JOIN ranks r USING (season, FullName) GROUP BY l.season, l.FullName, l.measure
+""")

@@ -7,6 +7,8 @@ with the data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,10 +123,10 @@ def stint_summary(laps: DataFrame) -> DataFrame:
                     "best_lap_time"))
 
 
-def quick_laps(laps: DataFrame, threshold: float = QUICK_LAP_THRESHOLD) -> DataFrame:
-    """Each driver's laps faster than ``threshold`` times their best lap of the race."""
+def quick_laps(laps: DataFrame, threshold: float = QUICK_LAP_THRESHOLD, also: Sequence[str] = ()) -> DataFrame:
+    """Each driver's laps faster than ``threshold`` times their best lap of the race, with the columns in ``also``."""
     best = F.min("LapTime").over(Window.partitionBy("season", "round", "Driver"))
-    return (laps.select("season", "round", "event", "Driver", "Team", "LapNumber", "LapTime")
+    return (laps.select("season", "round", "event", "Driver", "Team", "LapNumber", "LapTime", *also)
             .withColumn("_best", best)
             .where(F.col("LapTime").isNotNull() & (F.col("LapTime") < F.lit(threshold) * F.col("_best")))
             .drop("_best"))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pitwall.operators import championship, ingest, logistics, profiling
 from pitwall.plans.season_data import SeasonData
 from pitwall.session import scoped_path
+from pitwall.sources.airport_list import parse_airport_lines
+from pitwall.sources.feeds import read_feed
 from pitwall.sources.versioned import VersionedStore, new_version
 
 SEASON_TABLES = ("results", "qualifying", "pitstops", "weather", "driver_standings", "team_standings",
@@ -95,6 +97,18 @@ def result_cache(spark: SparkSession, root: str, path: str | None = None, refres
                        refresh, name="championship_progress")
 
 
+def load_airport_list(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The airports of the published text list that have a three-character code, with their line numbers.
+
+    Bad lines are stored apart, unchanged, as the table ``bad_airport_lines``.
+    """
+    parsed = parse_airport_lines(read_feed(spark, root, "airport_lines").select("line_no", "line"))
+    store, version = VersionedStore(spark, out_root or scoped_path(spark, "airport_list", root)), new_version()
+    store.write("bad_airport_lines", parsed.where("is_bad").select("line_no", "line"), version)
+    store.commit(store.entries(["bad_airport_lines"]), version)
+    return logistics.valid_airports(parsed.where("NOT is_bad").drop("line", "is_bad"))
+
+
 # Incremental load -------------------------------------------------------------
 
 ROUND_FEEDS = ("race_results", "qualifying_results", "lap_timing", "weather_samples")

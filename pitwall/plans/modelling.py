@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import modelling as ml
-from pitwall.operators import profiling, records
+from pitwall.operators import forecast, profiling, records
 from pitwall.plans.season_data import SeasonData
 from pitwall.session import scoped_path, shared_root
 from pitwall.sources.feeds import feed_path
@@ -22,8 +22,8 @@ from pitwall.sources.store import folder_state, is_complete, list_children
 from pitwall.sources.versioned import new_version
 
 
-def _data(spark: SparkSession, root: str) -> SeasonData:
-    return SeasonData(spark, root)
+def _data(spark: SparkSession, root: str | SeasonData) -> SeasonData:
+    return root if isinstance(root, SeasonData) else SeasonData(spark, root)
 
 
 # Profiling ------------------------------------------------------------------
@@ -111,6 +111,12 @@ def balanced_class_weights(spark: SparkSession, root: str) -> DataFrame:
     return ml.balanced_class_weights(_podium_split(spark, root))
 
 
+def podium_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Podium chances in the races that have been qualified for but not classified."""
+    d = _data(spark, root)
+    return forecast.podium_forecast(d.results, d.qualifying, d.pending_qualifying)
+
+
 # Models -----------------------------------------------------------------------
 #
 # Each fit is stored as a new version folder under the model folder:

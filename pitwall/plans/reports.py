@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import championship as ch
-from pitwall.operators import ingest, logistics, records, strategy
+from pitwall.operators import classification, ingest, logistics, race_trace, records, strategy, team_page
 from pitwall.plans.season_data import SeasonData
 
 
-def _data(spark: SparkSession, root: str, as_of=None) -> SeasonData:
-    return SeasonData(spark, root, as_of)
+def _data(spark: SparkSession, root: str | SeasonData, as_of=None) -> SeasonData:
+    """The cleaned tables over ``root``; tables that several reports share can be passed in its place."""
+    return root if isinstance(root, SeasonData) else SeasonData(spark, root, as_of)
 
 
 # Calendar and cleaned tables ------------------------------------------------
@@ -29,6 +30,12 @@ def event_availability(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return ingest.event_availability(_data(spark, root).schedule, as_of)
 
 
+def session_load_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    d = _data(spark, root)
+    feeds = [d.feed(name) for name in ("race_results", "qualifying_results", "lap_timing", "weather_samples")]
+    return ingest.session_load_report(d.schedule, *feeds, as_of)
+
+
 def ingest_results(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return _data(spark, root, as_of).results
 
@@ -77,6 +84,11 @@ def championship_progress(spark: SparkSession, root: str, fallback_url: str = ch
     return ch.championship_progress(_data(spark, root).results, fallback_url)
 
 
+def championship_classification(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return classification.championship_classification(d.results, d.sprints)
+
+
 def cumulative_points(spark: SparkSession, root: str) -> DataFrame:
     return ch.cumulative_points(_data(spark, root).driver_standings)
 
@@ -109,6 +121,11 @@ def team_duel(spark: SparkSession, root: str, team: str | None = None) -> DataFr
     return ch.team_duel(_data(spark, root).results, team)
 
 
+def team_duel_rows(spark: SparkSession, root: str, team: str | None = None,
+                   placeholder_url: str = ch.PLACEHOLDER_URL) -> DataFrame:
+    return team_page.team_duel_rows(_data(spark, root).results, team, placeholder_url)
+
+
 def podium_share(spark: SparkSession, root: str) -> DataFrame:
     return ch.podium_share(_data(spark, root).results)
 
@@ -216,6 +233,10 @@ def position_matrix(spark: SparkSession, root: str) -> DataFrame:
     return records.position_matrix(_data(spark, root).results)
 
 
+def position_matrix_wide(spark: SparkSession, root: str) -> DataFrame:
+    return records.position_matrix_columns(_data(spark, root).results)
+
+
 def position_heatmap_labels(spark: SparkSession, root: str) -> DataFrame:
     return records.position_heatmap_labels(_data(spark, root).results)
 
@@ -231,6 +252,18 @@ def leader_lap_times(spark: SparkSession, root: str) -> DataFrame:
     return strategy.leader_lap_times(d.results, d.lap_columns(strategy.QUICK_LAP_INPUTS))
 
 
+def lap_gap_to_leader(spark: SparkSession, root: str) -> DataFrame:
+    return race_trace.lap_gap_to_leader(_data(spark, root).lap_columns(["event", "Time"]))
+
+
+def overtakes(spark: SparkSession, root: str) -> DataFrame:
+    return race_trace.overtakes(_data(spark, root).lap_columns(["event", "Time", "PitInTime", "PitOutTime"]))
+
+
+def tyre_degradation(spark: SparkSession, root: str) -> DataFrame:
+    return race_trace.tyre_degradation(_data(spark, root).lap_columns(["event", "Team", "LapTime", *race_trace.TYRE_COLUMNS]))
+
+
 def compound_usage(spark: SparkSession, root: str) -> DataFrame:
     return strategy.compound_usage(_data(spark, root).pitstops)
 

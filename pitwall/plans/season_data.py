@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.operators import championship, ingest, logistics, strategy
+from pitwall.operators import championship, forecast, ingest, logistics, strategy
 from pitwall.sources.feeds import read_feed
 
 
@@ -45,10 +45,21 @@ class SeasonData:
     def results(self) -> DataFrame:
         return ingest.ingest_results(self.feed("race_results"), self.schedule, self.aliases, self.as_of)
 
+    @cached_property
+    def sprints(self) -> DataFrame:
+        """Sprint classifications, cleaned like the races'; a sprint counts even when its round's race hasn't landed."""
+        return ingest.ingest_results(self.feed("sprint_results"), self.schedule, self.aliases, self.as_of)
+
     @cached_property
     def qualifying(self) -> DataFrame:
         return ingest.ingest_qualifying(self.feed("qualifying_results"), self.results, self.aliases)
 
+    @cached_property
+    def pending_qualifying(self) -> DataFrame:
+        """Qualifying of races without a loaded classification, cleaned like the others'."""
+        pending = forecast.pending_rounds(self.schedule, self.results)
+        return ingest.ingest_qualifying(self.feed("qualifying_results"), pending, self.aliases)
+
     @cached_property
     def laps(self) -> DataFrame:
         return ingest.ingest_laps(self.feed("lap_timing"), self.results)

@@ -9,9 +9,16 @@ live views consume.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from pitwall.operators.relational import union_rounds
+from pitwall.sources.airport_list import parse_airport_lines
 from pitwall.sources.schemas import feed_schema
 
 
@@ -32,13 +39,57 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+FOOTERS_AT_ONCE = 16
+
+
+def _read_mixed_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read files that give a column different types: alike files together, each group cast to the declared types.
+
+    A column without gaps is often written as integers, for instance.  Only
+    columns with several types part the files, so there are few groups.  A
+    type that a file can't be cast from is an error, never a lost value.
+    """
+    files = sorted(spark.read.schema(feed_schema(name)).parquet(path).inputFiles())
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        schemas = list(pool.map(lambda file: {f.name: f.dataType for f in spark.read.parquet(file).schema.fields}, files))
+    types: dict[str, set] = {}
+    for schema in schemas:
+        for column, kind in schema.items():
+            types.setdefault(column, set()).add(kind)
+    mixed = {column: min(kinds, key=str) for column, kinds in types.items() if len(kinds) > 1}
+    groups: dict[tuple, tuple[list, dict]] = {}
+    for file, schema in zip(files, schemas):
+        listed, columns = groups.setdefault(tuple(schema.get(c, first) for c, first in mixed.items()), ([], {}))
+        listed.append(file)
+        columns.update(schema)
+    frames = [conform(spark.read.schema(StructType([StructField(c, t) for c, t in columns.items()])).parquet(*listed), name)
+              for listed, columns in groups.values()]
+    return union_rounds(frames)
+
+
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one landed feed with its declared schema.
 
     The columns of all its files count, so a file that lacks a column hides
-    nothing in the others.
+    nothing in the others; files may also store a column with different types.
     """
-    return conform(spark.read.option("mergeSchema", "true").parquet(feed_path(root, name)), name)
+    path = feed_path(root, name)
+    try:
+        return conform(spark.read.option("mergeSchema", "true").parquet(path), name)
+    except (PySparkException, Py4JJavaError) as error:  # a conflict shows in a task that compares files, or on the driver
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    return _read_mixed_files(spark, path, name)
+
+
+# The classifications of a race weekend, by session.
+SESSIONS = {"race": "race_results", "qualifying": "qualifying_results", "sprint": "sprint_results"}
+
+
+def session_results(spark: SparkSession, root: str) -> DataFrame:
+    """All landed classifications in one table, with their ``session``; every row and value is kept as it landed."""
+    return union_rounds([read_feed(spark, root, feed).select(F.lit(session).alias("session"), *feed_schema(feed).names)
+                         for session, feed in SESSIONS.items()])
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -67,15 +118,6 @@ def read_feed_stream(spark: SparkSession, root: str, name: str,
 
 
 def read_airports_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the published headerless airport CSV in the declared schema.
-
-    The file marks missing values with ``\\N`` and quotes text with double
-    quotes; IATA stays text.  ``\\N`` is kept as text in every column, as in
-    the Parquet landing of the same list, so validity checks see it.
-    """
-    return (spark.read.schema(feed_schema("airports"))
-            .option("header", "false")
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .csv(path))
+    """The good lines of the published airport list, read from its text file, in the declared schema."""
+    lines = parse_airport_lines(spark.read.text(path).withColumnRenamed("value", "line"))
+    return lines.where("NOT is_bad").select(*feed_schema("airports").names)

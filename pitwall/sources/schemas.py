@@ -30,6 +30,7 @@ _CLASSIFICATION = (
 )
 RACE_RESULTS = _CLASSIFICATION
 QUALIFYING_RESULTS = _CLASSIFICATION
+SPRINT_RESULTS = _CLASSIFICATION
 
 LAP_TIMING = (
     "season INT, round INT, Time BIGINT, Driver STRING, DriverNumber STRING, LapTime BIGINT, "
@@ -52,6 +53,8 @@ AIRPORTS = (
     "Type STRING, Source STRING"
 )
 
+AIRPORT_LINES = "line_no BIGINT, line STRING"
+
 CIRCUIT_AIRPORTS = "Location STRING, IATA STRING"
 
 DRIVER_ALIASES = "DriverId STRING, alias_name STRING, FirstName STRING, FullName STRING"
@@ -60,9 +63,11 @@ FEEDS: dict[str, str] = {
     "schedule": SCHEDULE,
     "race_results": RACE_RESULTS,
     "qualifying_results": QUALIFYING_RESULTS,
+    "sprint_results": SPRINT_RESULTS,
     "lap_timing": LAP_TIMING,
     "weather_samples": WEATHER_SAMPLES,
     "airports": AIRPORTS,
+    "airport_lines": AIRPORT_LINES,
     "circuit_airports": CIRCUIT_AIRPORTS,
     "driver_aliases": DRIVER_ALIASES,
 }

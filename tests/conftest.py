@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 FEEDS = ["schedule", "race_results", "qualifying_results", "lap_timing", "weather_samples", "airports",
-         "circuit_airports", "driver_aliases"]
+         "circuit_airports", "driver_aliases", "sprint_results", "airport_lines"]
 
 
 def data_dir(name: str) -> str:

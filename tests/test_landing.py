@@ -23,6 +23,21 @@ def test_a_file_without_a_column_hides_nothing(spark, tmp_path):
     assert "note" in ingest.ingest_weather(rows, results).columns
 
 
+def test_files_with_different_types_lose_nothing(spark, tmp_path):
+    path = str(tmp_path / "race_results.parquet")
+    for n, (rows, schema) in enumerate([
+            ([(1, 1, "a", 3)], "season int, round int, DriverId string, Points long"),
+            ([(1, 2, "a", 2.5), (1, 2, "b", None), (1, 2, "b", None)], "season int, round int, DriverId string, Points double"),
+            ([(1, 3, "a", 7, "x")], "season int, round int, DriverId string, Position long, note string"),
+            ([(1, 4, "a", float("nan"), 2.0)], "season int, round int, DriverId string, Points double, Position double")]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+    rows = read_feed(spark, str(tmp_path), "race_results")
+    assert dict(rows.dtypes)["Points"] == dict(rows.dtypes)["Position"] == "double"
+    got = sorted((r["round"], r.DriverId, repr(r.Points), r.Position, r.note) for r in rows.collect())
+    assert got == [(1, "a", "3.0", None, None), (2, "a", "2.5", None, None), (2, "b", "None", None, None), (2, "b", "None", None, None),
+                   (3, "a", "None", 7.0, "x"), (4, "a", "nan", 2.0, None)]
+
+
 def test_two_results_share_a_path(spark, tmp_path):
     path = str(tmp_path / "store")
     one = etl.materialize(spark, path, lambda: spark.range(1), name="one")

@@ -10,7 +10,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, duck_for
 from pitwall.operators import championship as ch
-from pitwall.operators import ingest, logistics, records, strategy
+from pitwall.operators import classification, ingest, logistics, race_trace, records, strategy, team_page
 from pitwall.plans import reports
 
 CASES = [
@@ -72,6 +72,13 @@ CASES = [
     ("co2_total", reports.co2_total, logistics.CO2_TOTAL_SQL),
     ("longest_legs", reports.longest_legs, logistics.LONGEST_LEGS_SQL),
     ("extreme_legs", reports.extreme_legs, logistics.EXTREME_LEGS_SQL),
+    ("session_load_report", reports.session_load_report, ingest.SESSION_LOAD_REPORT_SQL),
+    ("championship_classification", reports.championship_classification, classification.CHAMPIONSHIP_CLASSIFICATION_SQL),
+    ("lap_gap_to_leader", reports.lap_gap_to_leader, race_trace.LAP_GAP_TO_LEADER_SQL),
+    ("overtakes", reports.overtakes, race_trace.OVERTAKES_SQL),
+    ("tyre_degradation", reports.tyre_degradation, race_trace.TYRE_DEGRADATION_SQL),
+    ("team_duel_rows", reports.team_duel_rows, team_page.TEAM_DUEL_ROWS_SQL),
+    ("position_matrix_wide", reports.position_matrix_wide, records.POSITION_MATRIX_WIDE_SQL),
     ("legs_by_emissions", reports.legs_by_emissions, logistics.LEGS_BY_EMISSIONS_SQL),
 ]
 
