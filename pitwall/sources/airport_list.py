@@ -27,12 +27,12 @@ def parse_airport_lines(lines: DataFrame) -> DataFrame:
     """
     columns = feed_schema("airports").fields
     whole = F.coalesce(F.col("line").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(columns) - 1}}}\z"), F.lit(False))
-    fields = F.when(whole, F.regexp_extract_all("line", F.lit(rf"(?:\A|,)({_FIELD})"), F.lit(1)))
+    quoted = lambda f: F.replace(F.substring(f, F.lit(2), F.char_length(f) - 2), F.lit('""'), F.lit('"'))
+    plain = lambda f: F.nullif(F.when(F.startswith(f, F.lit('"')), quoted(f)).otherwise(f), F.lit(""))
+    fields = F.when(whole, F.transform(F.regexp_extract_all("line", F.lit(rf"(?:\A|,)({_FIELD})"), F.lit(1)), plain))
 
     def text(at: int):
-        field = F.get(F.col("_fields"), F.lit(at))
-        quoted = F.replace(F.substring(field, F.lit(2), F.char_length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.nullif(F.when(F.startswith(field, F.lit('"')), quoted).otherwise(field), F.lit(""))
+        return F.get("_fields", F.lit(at))
 
     split = lines.withColumn("_fields", fields)
     values = {c.name: F.when(text(i).rlike(rf"\A{_NUMBERS[c.name]}\z"), text(i)).try_cast(c.dataType) if c.name in _NUMBERS else text(i)
