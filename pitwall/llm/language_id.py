@@ -1,10 +1,11 @@
 """Language identification with interpolated Kneser-Ney character models.
 
 Character four-grams are counted in Spark over every training text.  The
-counts become one smoothed model per language, kept whole in tables of packed
-grams, and a text gets the language whose model has the lowest cross-entropy
-per character.  Letters are lower-cased; everything else
-counts as a word boundary.
+counts become one smoothed model per language, kept whole in sorted arrays of
+packed grams, and a text gets the language whose model has the lowest
+cross-entropy per character.  Letters are lower-cased; everything else counts
+as a word boundary.  Models too large to hand to every task stay in Spark
+tables, which are joined to the texts' grams with the same result.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ ORDER = 4
 SYMBOL_BITS = 16
 DISCOUNT = 0.75
 UNDETERMINED = "und"
-# Texts are scored in blocks of about this size.
+# Models of at most this many grams (about 100 MB) are handed to every task; a corpus of half a gigabyte has 300,000.
+ARRAY_GRAMS = 4_000_000
+# Beyond that, texts are scored in blocks of about this size.
 BLOCK_BYTES = 8 << 20
 # A text is rejected when its cross-entropy exceeds the model's own by this many nats,
 # plus this many standard errors for its length.
@@ -144,12 +147,54 @@ def fit(texts: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mod
     return Models([r["lang"] for r in rows], levels, expected, spread)
 
 
-def _text_costs(known: np.ndarray, costs: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(mean cost per character and language, characters, letters) of each text of a block, whose grams are all in ``known``."""
+class SortedGrams(NamedTuple):
+    """One order of a language's model: what its grams add, and what their contexts leave to shorter grams."""
+    grams: np.ndarray
+    own: np.ndarray
+    contexts: np.ndarray
+    left: np.ndarray
+
+
+def sorted_arrays(models: Models) -> list[list[SortedGrams]] | None:
+    """Each language's model as sorted arrays, lowest order first; None when they hold more than ``ARRAY_GRAMS`` grams."""
+    if sum(level.count() for level in models.levels) > ARRAY_GRAMS:
+        return None
+    out: list[list[SortedGrams]] = [[] for _ in models.languages]
+    for level in models.levels:
+        rows = level.toPandas()
+        for model, lang in zip(out, models.languages):
+            mine = rows[rows["lang"] == lang]
+            grams, n = mine["gram"].to_numpy(np.int64).view(_U), mine["n"].to_numpy(float)
+            order = np.argsort(grams)
+            grams, n = grams[order], n[order]
+            contexts, first, kinds = np.unique(grams >> _U(SYMBOL_BITS), return_index=True, return_counts=True)
+            total = np.add.reduceat(n, first)
+            model.append(SortedGrams(grams, (n - DISCOUNT) / np.repeat(total, kinds), contexts, DISCOUNT * kinds / total))
+    return out
+
+
+def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], missing)
+
+
+def array_costs(arrays: list[list[SortedGrams]], grams: np.ndarray) -> np.ndarray:
+    """Cost in nats of each gram (rows) under each language (columns)."""
+    out = np.empty((len(grams), len(arrays)), np.float32)
+    for column, model in enumerate(arrays):
+        p = np.full(len(grams), 1.0 / (1 << SYMBOL_BITS))
+        for order, level in enumerate(model, 1):
+            ending = grams & _U((1 << SYMBOL_BITS * order) - 1)
+            p = p * _found(level.contexts, level.left, ending >> _U(SYMBOL_BITS), 1.0) + _found(level.grams, level.own, ending, 0.0)
+        out[:, column] = -np.log(p)
+    return out
+
+
+def _text_costs(costs_of, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(mean cost per character and language, characters, letters) of each text of a block; ``costs_of`` gives the costs of its grams."""
     grams, first, letters = character_grams(data, offsets)
     n = np.diff(first)
-    each = costs[np.searchsorted(known, grams)]
-    sums = np.stack([np.diff(np.concatenate([[0.0], np.cumsum(column, dtype=float)])[first]) for column in each.T], axis=1)
+    sums = np.stack([np.diff(np.concatenate([[0.0], np.cumsum(column, dtype=float)])[first]) for column in costs_of(grams).T], axis=1)
     return sums / np.maximum(n, 1)[:, None], n, letters
 
 
@@ -200,8 +245,7 @@ def identify(docs: DataFrame, models: Models, text_col: str = "text") -> DataFra
     alphabetical order.  A text is not accepted either when it fits its best
     language far worse than that language's own texts do.
 
-    Texts are scored in blocks.  Each block's distinct four-grams are joined
-    to the models, so no task holds more of them than its texts need.
+    Texts never leave their task while the models fit into sorted arrays.
     """
     added = ["lang_pred", "lang_score", "lang_accepted"]
     kept = [c for c in docs.columns if c not in added]
@@ -211,31 +255,43 @@ def identify(docs: DataFrame, models: Models, text_col: str = "text") -> DataFra
     rows = docs.select(*[F.col(f"`{c}`") for c in [*kept, *{text_col} - {*kept}]])
     text_at = rows.columns.index(text_col)
     languages, expected, spread = models.languages, models.expected, models.spread
+    schema = StructType([StructField(f.name, f.dataType) for f in rows.schema.fields[:len(kept)]]
+                        + [StructField(name, kind) for name, kind in zip(added, [StringType(), DoubleType(), BooleanType()])])
+
+    def verdicts(batch, costs_of):
+        """The rows of ``batch`` with their languages; ``costs_of`` gives the costs of a block's grams."""
+        for start, end, data, offsets in text_blocks(batch.column(text_at)):
+            cost, n, letters = _text_costs(costs_of, data, offsets)
+            best = cost.argmin(axis=1)
+            lowest = cost[np.arange(len(cost)), best]
+            # Odds against the other languages from at most a line of text, so that long texts do not all score 1.
+            weight = np.exp(-(cost - lowest[:, None]) * np.minimum(n, 40)[:, None])
+            any_letter = letters > 0
+            accepted = any_letter & (lowest <= expected[best] + SLACK + ERRORS * spread[best] / np.sqrt(np.maximum(n, 1)))
+            names = [languages[b] if k else UNDETERMINED for b, k in zip(best, any_letter)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.slice(start, end - start).columns[:len(kept)], pa.array(names, pa.string()),
+                 pa.array(np.where(any_letter, 1 / weight.sum(axis=1), 0)), pa.array(accepted)], [*kept, *added])
+
+    arrays = sorted_arrays(models)
+    if arrays is not None:
+        shared = docs.sparkSession.sparkContext.broadcast(arrays)
+
+        def look_up(grams):
+            distinct, where = np.unique(grams, return_inverse=True)
+            return array_costs(shared.value, distinct)[where]
+
+        return rows.mapInArrow(lambda batches: (out for batch in batches for out in verdicts(batch, look_up)), schema)
 
     def judge(block, known):
         order = np.argsort(grams := known["gram"].to_numpy().view(_U))
         grams, costs = grams[order], known["costs"].combine_chunks().flatten().to_numpy().reshape(-1, len(languages))[order]
-        out = []
-        for part in pa.ipc.open_stream(block["rows"][0].as_buffer()):
-            for start, end, data, offsets in text_blocks(part.column(text_at)):
-                cost, n, letters = _text_costs(grams, costs, data, offsets)
-                best = cost.argmin(axis=1)
-                lowest = cost[np.arange(len(cost)), best]
-                # Odds against the other languages from at most a line of text, so that long texts do not all score 1.
-                weight = np.exp(-(cost - lowest[:, None]) * np.minimum(n, 40)[:, None])
-                any_letter = letters > 0
-                accepted = any_letter & (lowest <= expected[best] + SLACK + ERRORS * spread[best] / np.sqrt(np.maximum(n, 1)))
-                names = [languages[b] if k else UNDETERMINED for b, k in zip(best, any_letter)]
-                out.append(pa.Table.from_arrays(
-                    [*part.slice(start, end - start).columns[:len(kept)], pa.array(names, pa.string()),
-                     pa.array(np.where(any_letter, 1 / weight.sum(axis=1), 0)), pa.array(accepted)], [*kept, *added]))
-        return pa.concat_tables(out)
+        return pa.Table.from_batches([out for part in pa.ipc.open_stream(block["rows"][0].as_buffer())
+                                      for out in verdicts(part, lambda wanted: costs[np.searchsorted(grams, wanted)])])
 
     blocks = stored(_blocks(rows, text_col))
     grams = blocks.select(F.col("block").alias("of_block"), F.explode("grams").alias("gram"))
     costs = grams.join(_gram_costs(models, grams.select("gram").distinct()), "gram")
-    schema = StructType([StructField(f.name, f.dataType) for f in rows.schema.fields[:len(kept)]]
-                        + [StructField(name, kind) for name, kind in zip(added, [StringType(), DoubleType(), BooleanType()])])
     return blocks.select("block", "rows").groupBy("block").cogroup(costs.groupBy("of_block")).applyInArrow(judge, schema)
 
 

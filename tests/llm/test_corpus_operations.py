@@ -224,8 +224,13 @@ def test_language_costs_use_every_gram(spark, monkeypatch):
     assert models.levels[-1].count() == sum(map(len, grams.values()))
     whole = sorted(map(tuple, language_id.identify(table, models).collect()))
     assert len(whole) == 23 and all(r[0] == r[2] and r[4] for r in whole)
-    monkeypatch.setattr(language_id, "BLOCK_BYTES", 1)
-    assert sorted(map(tuple, language_id.identify(table, models).collect())) == whole
+    # Models too large for arrays give the same, whatever the size of the blocks.
+    monkeypatch.setattr(language_id, "ARRAY_GRAMS", 0)
+    for size in (language_id.BLOCK_BYTES, 1):
+        monkeypatch.setattr(language_id, "BLOCK_BYTES", size)
+        joined = sorted(map(tuple, language_id.identify(table, models).collect()))
+        assert [r[:3] + r[4:] for r in joined] == [r[:3] + r[4:] for r in whole]
+        assert np.allclose([r[3] for r in joined], [r[3] for r in whole])
 
 
 def test_quality(spark):
