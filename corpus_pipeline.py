@@ -18,8 +18,15 @@ from pitwall.session import shared_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents whose text fits the language models learned from the documents that name their language."""
-    judged = language_id.identify(docs, language_id.fit(docs))
+    """Keep documents whose text fits the language models learned from the documents that name their language.
+
+    Null texts and texts without a letter have no language and go.  When no
+    document names its language there is nothing to judge by, and all stay.
+    """
+    models = language_id.fit(docs)
+    if not models.languages:
+        return docs
+    judged = language_id.identify(docs, models)
     return judged.where("lang_accepted").select(docs.columns)
 
 
