@@ -80,8 +80,7 @@ def _set_rows(texts: DataFrame, levels, words: int, num: int, den: int) -> DataF
                 n.append(size)
                 scrambled = mix(order.astype(np.uint64))
                 ids.append((scrambled.sum(), mix(scrambled).sum()))
-                bits = np.bincount((scrambled & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
-                sketches.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
+                sketches.append(_parity_sketch(order, 64 * SKETCH_WORDS))
                 rare.append(order[:size - -(-num * size // den) + 1] if size else order)
             key = np.array(ids, np.uint64).view(np.int64).reshape(-1, 2)
             lengths = np.cumsum([0, *map(len, rare)], dtype=np.int32)
@@ -108,6 +107,37 @@ def _sketches_allow(num: int, den: int, a: str, b: str) -> Column:
     return (den + num) * apart <= (den - num) * size
 
 
+def _parity_sketch(order: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``bits`` buckets, whether the set has an odd number of shingles there."""
+    found = np.bincount((mix(order.astype(np.uint64)) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(found.astype(np.uint8)).view(np.int64)
+
+
+def _within_reach(texts: DataFrame, pairs: DataFrame, levels, words: int, num: int, den: int) -> DataFrame:
+    """The pairs that sketches of four to eight bits a shingle allow.
+
+    The sketches that every document carries are too short for long texts;
+    these are as long as the pair's larger set asks for, and made only for
+    candidates.  They are a tenth of the size of the sets they save.
+    """
+    bits = F.greatest(F.lit(64.0), F.pow(F.lit(2.0), F.ceil(F.log2(4.0 * F.greatest("na", "nb"))))).cast("long")
+    ends = pairs.select(F.struct("a", "b", "na", "nb").alias("pair"), bits.alias("bits"), F.explode(F.array("a", "b")).alias("doc"))
+
+    def sketch(batches):
+        for batch in batches:
+            wanted = batch.column(2).to_pylist()
+            made = [_parity_sketch(_ordered(tokens, levels.value), wanted[row]) for row, tokens in _document_sets(batch, words)]
+            lengths = np.cumsum([0, *map(len, made)], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.ListArray.from_arrays(
+                pa.array(lengths), pa.array(np.concatenate(made) if made else np.zeros(0, np.int64)))], ["doc", "bits", "sketch"])
+
+    sketches = (texts.join(small_side(ends.select("doc", "bits").distinct()), "doc").select("doc", "text", "bits")
+                .mapInArrow(sketch, "doc long, bits long, sketch array<long>"))
+    both = sketches.join(small_side(ends), ["doc", "bits"]).groupBy("pair").agg(F.collect_list("sketch").alias("both"))
+    apart = F.aggregate(F.zip_with(F.col("both")[0], F.col("both")[1], lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, more: n + more)
+    return both.where((den + num) * apart <= (den - num) * (F.col("pair.na") + F.col("pair.nb"))).select("pair.*")
+
+
 def _true_links(texts: DataFrame, pairs: DataFrame, levels, words: int, num: int, den: int) -> DataFrame:
     """The pairs (a, b, na, nb) that reach the threshold, by overlap counts per fragment of the global order."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
@@ -138,15 +168,37 @@ def _true_links(texts: DataFrame, pairs: DataFrame, levels, words: int, num: int
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens) if doc else np.zeros(0, np.int64)))],
                 ["doc", "part", "tokens"])
 
+    # Each document's text is read once, and a fragment travels once for each pair that needs it.
     sets = texts.join(small_side(ids), "doc", "left_semi").mapInArrow(fragments, "doc long, part int, tokens array<long>")
-    left = sets.select(F.col("doc").alias("a"), "part", F.col("tokens").alias("ta"))
-    right = sets.select(F.col("doc").alias("b"), "part", F.col("tokens").alias("tb"))
-    overlap = (pairs.join(left, "a").join(right, ["b", "part"])
-               .select("a", "b", "na", "nb", F.size(F.array_intersect("ta", "tb")).cast("long").alias("common"))
-               .groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common")))
+    pair = F.struct("a", "b", "na", "nb")
+    ends = pairs.select(pair.alias("pair"), F.explode(F.array("a", "b")).alias("doc"))
+    overlap = (sets.join(small_side(ends), "doc").groupBy("pair", "part").agg(F.collect_list("tokens").alias("both"))
+               .where(F.size("both") == 2).groupBy("pair")
+               .agg(F.sum(F.size(F.array_intersect(F.col("both")[0], F.col("both")[1]))).alias("common")).select("pair.*", "common"))
     return overlap.where(den * F.col("common") >= num * (F.col("na") + F.col("nb") - F.col("common"))).select("a", "b")
 
 
+def _busiest_partners(pairs: DataFrame) -> DataFrame:
+    """For each document the pair with its partner of most pairs.
+
+    Near copies have a leader in common, so these pairs alone connect most
+    groups, and the others need no comparison any more.
+    """
+    ends = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("doc"), F.col("b").alias("other")),
+                                          F.struct(F.col("b").alias("doc"), F.col("a").alias("other")))).alias("end")).select("end.*")
+    busy = ends.groupBy(F.col("doc").alias("other")).agg(F.count(F.lit(1)).alias("pairs"))
+    best = ends.join(busy, "other").groupBy("doc").agg(F.max_by("other", F.struct("pairs", -F.col("other"))).alias("other"))
+    chosen = best.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
+    return pairs.join(chosen, ["a", "b"], "left_semi")
+
+
+def _between_components(pairs: DataFrame, settled: DataFrame) -> DataFrame:
+    """The pairs whose documents aren't connected yet."""
+    a, b = (settled.select(F.col("node").alias(c), F.col("component").alias(f"component_{c}")) for c in "ab")
+    return (pairs.join(a, "a", "left").join(b, "b", "left")
+            .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select(*pairs.columns))
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                       similarity: tuple[int, int] = (8, 10)) -> DataFrame:
     """Group near-duplicate documents: (id, n_shingles, component_id) for every row of ``docs``.
@@ -169,8 +221,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     firsts = stored(sets.join(classes.select("doc"), "doc", "left_semi").select("doc", "n", "sketch", "rare"))
 
     places = firsts.select("doc", "n", F.posexplode("rare").alias("at", "token"))
-    shared = places.groupBy("token").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = stored(places.join(shared, "token"))
+    shared = stored(places.groupBy("token").agg(F.count(F.lit(1)).alias("members")).where("members > 1"))
+    members = stored(places.join(small_side(shared), "token"))
     turn = Window.partitionBy("token").orderBy(F.xxhash64("token", "doc"), "doc")
     leaders = members.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= LEADERS)
     sizes = firsts.select("doc", "n", "sketch")
@@ -185,8 +237,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     reach = _may_reach(num, den, F.col("l.n"), F.col("m.n"), F.col("l.at"), F.col("m.at"))
     met = l.join(m, (F.col("l.token") == F.col("m.token")) & (F.col("l.doc") != F.col("m.doc")) & reach)
     pairs = stored(with_sketches(met.select(F.least("l.doc", "m.doc").alias("x"), F.greatest("l.doc", "m.doc").alias("y")).distinct()))
-    links = stored(_true_links(texts, pairs, levels, words, num, den))
+    near = stored(_within_reach(texts, pairs, levels, words, num, den))
+    links = stored(_true_links(texts, stored(_busiest_partners(near)), levels, words, num, den))
     settled = connected_components(links)
+    others = stored(_between_components(near, settled))
+    if not others.isEmpty():
+        settled = connected_components(links.unionByName(_true_links(texts, others, levels, words, num, den)))
 
     # Members of larger groups that their leaders did not connect meet each other.
     placed = (members.where(F.col("members") > LEADERS).join(settled.withColumnRenamed("node", "doc"), "doc", "left")

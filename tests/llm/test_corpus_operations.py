@@ -11,8 +11,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from pitwall.llm import (decontamination, fingerprints, html_extraction, language_id, ngram_join, packing, quality, secret_scan,
-                         substring_dedup, url_filter)
+from pitwall.llm import (components, decontamination, fingerprints, html_extraction, language_id, ngram_join, packing, quality,
+                         secret_scan, substring_dedup, url_filter)
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -67,6 +67,23 @@ def test_near_duplicate_groups(docs, no_docs, texts):
     assert ngram_join.similar_documents(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("in_one_task", [1_000_000, 0])
+def test_connected_components(spark, monkeypatch, in_one_task):
+    monkeypatch.setattr(components, "ONE_TASK_LINKS", in_one_task)
+    rng = random.Random(6)
+    chain = [(i, i + 1) for i in range(100, 160)]
+    links = chain + [(5, 7), (7, 5), (9, 9), (2000, 7)] + [(rng.randrange(200, 400), rng.randrange(200, 400)) for _ in range(120)]
+    group = {n: n for link in links for n in link if link[0] != link[1]}
+    for _ in group:
+        for a, b in links:
+            if a != b:
+                group[a] = group[b] = min(group[a], group[b])
+    rng.shuffle(links)
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long").repartition(4)).collect()
+    assert len(found) == len(group) and {r.node: r.component for r in found} == group
+    assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_benchmark_passages(spark, docs, no_docs, texts):
     rule = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     split = lambda t: rule.findall((t or "").translate(ASCII_LOWER))
