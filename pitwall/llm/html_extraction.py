@@ -11,6 +11,7 @@ sidebar and no article is lost to one weak paragraph.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -37,18 +38,24 @@ OTHER_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrum
                         "header menu nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing "
                         "sidebar social sponsor sponsored subscribe toolbar widget".split())
 
+# Parts that accompany a text.  They keep this meaning beside a content word, as in "article-comments" or "comment-body".
+COMPANION_WORDS = frozenset("ad ads advert advertisement comment comments disqus promo related replies reply share sharing social sponsor "
+                            "sponsored subscribe newsletter".split())
+
 FEATURES = ["depth", "heading", "paragraph", "list", "content_tag", "other_tag", "content_word", "other_word", "in_content", "in_other",
             "text", "own_text", "link_share", "text_per_tag", "siblings", "place", "sibling_text", "marks"]
-# At most this many pages train the trees.
+NAMING_FEATURES = slice(4, 10)
+# About this many pages train the trees.
 TRAINING_PAGES = 1_500
 
 
 class Node:
-    __slots__ = ("tag", "words", "parent", "depth", "children", "blocks", "text", "links", "tags", "marks")
+    __slots__ = ("tag", "words", "parent", "depth", "children", "blocks", "text", "links", "tags", "marks", "hidden")
 
     def __init__(self, tag: str, words: frozenset[str], parent: Node | None):
         self.tag, self.words, self.parent = tag, words, parent
         self.depth = parent.depth + 1 if parent else 0
+        self.hidden: bool = tag in NEVER_TEXT or parent is not None and parent.hidden
         self.children: list[Node] = []
         self.blocks: list[int] = []    # numbers of the text blocks directly in this element
         self.text = self.links = self.tags = self.marks = 0
@@ -61,6 +68,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", frozenset(), None)
         self.nodes, self.blocks, self.pending = [self.root], [], []
+        self.open: Counter[str] = Counter()
         self.in_link = 0
         self.feed(html)
         self.close()
@@ -70,19 +78,15 @@ class PageTree(HTMLParser):
         if self.pending:
             text = " ".join("".join(self.pending).split())
             self.pending = []
-            if text and not self.hidden():
+            if text and not self.at.hidden:
                 self.at.blocks.append(len(self.blocks))
                 self.blocks.append(text)
                 self.at.text += len(text)
                 self.at.marks += sum(map(text.count, ".,;!?"))
 
-    def hidden(self) -> bool:
-        node = self.at
-        while node:
-            if node.tag in NEVER_TEXT:
-                return True
-            node = node.parent
-        return False
+    def leave(self) -> None:
+        self.open[self.at.tag] -= 1
+        self.at = self.at.parent
 
     def handle_starttag(self, tag, attrs):
         self.at.tags += 1
@@ -94,27 +98,27 @@ class PageTree(HTMLParser):
         self.end_block()
         self.in_link = 0
         if self.at.tag in CLOSES.get(tag, ()):
-            self.at = self.at.parent
+            self.leave()
             if tag == "tr" and self.at.tag == "tr":
-                self.at = self.at.parent
+                self.leave()
         if tag in ("html", "body") or tag in VOID:
             return
         words = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         node = Node(tag, frozenset(re.findall(r"[a-z]+", words.lower())), self.at)
         self.at.children.append(node)
         self.nodes.append(node)
+        self.open[tag] += 1
         self.at = node
 
     def handle_endtag(self, tag):
         if tag in INLINE:
             self.in_link = max(0, self.in_link - (tag == "a"))
             return
-        node = self.at
-        while node and node.tag != tag:
-            node = node.parent
-        if node and node.parent:
+        if self.open[tag]:
             self.end_block()
-            self.at = node.parent
+            while self.at.tag != tag:
+                self.leave()
+            self.leave()
 
     def handle_data(self, data):
         self.pending.append(data)
@@ -163,10 +167,12 @@ def label_by_markup(page: PageTree, features: np.ndarray) -> np.ndarray | None:
     return labels
 
 
-def fit(pages: DataFrame, html_col: str = "html", seed: int = 5) -> list[tuple[float, Tree]]:
-    """Boosted trees (weight, tree) from pages whose markup names its parts; beyond TRAINING_PAGES, those with the smallest hash.
+def fit(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", seed: int = 5) -> list[tuple[float, Tree]]:
+    """Boosted trees (weight, tree) from pages whose markup names its parts; beyond TRAINING_PAGES, a share drawn by a hash of their ids.
 
-    Without such pages there are no trees, and every element with text is kept.
+    Every page is learned twice, once with the features that come from names
+    hidden, so the trees can also judge pages without telling names.  Without
+    such pages there are no trees, and every element with text is kept.
     """
 
     def rows(batches):
@@ -176,9 +182,14 @@ def fit(pages: DataFrame, html_col: str = "html", seed: int = 5) -> list[tuple[f
                 features = describe(page)
                 labels = label_by_markup(page, features)
                 if labels is not None:
-                    yield pa.RecordBatch.from_arrays([pa.array(list(features)), pa.array(labels)], ["row", "label"])
-
-    drawn = pages.select(F.col(html_col).alias("html")).where("html IS NOT NULL").orderBy(F.xxhash64("html")).limit(TRAINING_PAGES)
+                    nameless = features.copy()
+                    nameless[:, NAMING_FEATURES] = 0
+                    for seen in features, nameless:
+                        yield pa.RecordBatch.from_arrays([pa.array(list(seen)), pa.array(labels)], ["row", "label"])
+
+    named = pages.where(F.col(html_col).rlike(r"(?i)<(?:article|main)[\s/>]"))
+    share = min(1.0, TRAINING_PAGES / max(1, named.count()))
+    drawn = named.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < share * (1 << 30)).select(html_col)
     training = stored(drawn.repartition(8).mapInArrow(rows, "row array<double>, label double")
                       .select(array_to_vector("row").alias("features"), "label"))
     if training.select("label").distinct().count() < 2:
@@ -195,16 +206,20 @@ def named_apart(page: PageTree, features: np.ndarray) -> np.ndarray:
     element, as articles and texts within its parts are comments or teasers.
     """
     number = {id(n): i for i, n in enumerate(page.nodes)}
-    holds = np.zeros(len(page.nodes), bool)
+    holds, holds_article = np.zeros(len(page.nodes), bool), np.zeros(len(page.nodes), bool)
     for i in range(len(page.nodes) - 1, 0, -1):  # children come after their parents
-        node = page.nodes[i]
-        content = (features[i, 4] or features[i, 6]) and not features[i, 5] and not features[i, 7]
-        holds[number[id(node.parent)]] |= bool(holds[i] or content)
+        node, parent = page.nodes[i], number[id(page.nodes[i].parent)]
+        other = features[i, 5] or features[i, 7]
+        holds[parent] |= bool(holds[i] or (features[i, 4] or features[i, 6]) and not other)
+        holds_article[parent] |= bool(holds_article[i] or features[i, 4] and not node.words & COMPANION_WORDS)
     apart, in_article = np.zeros(len(page.nodes), bool), np.zeros(len(page.nodes), bool)
     for i, node in enumerate(page.nodes):
         up = number[id(node.parent)] if node.parent else i
-        named = (node.tag in OTHER_TAGS and node.tag != "header" or node.words & OTHER_WORDS and not node.words & CONTENT_WORDS)
-        apart[i] = bool(named) and (in_article[up] or not holds[i]) or apart[up]
+        companion = node.words & COMPANION_WORDS and (in_article[up] or not holds_article[i])
+        named = node.tag in OTHER_TAGS and node.tag != "header" or node.words & OTHER_WORDS and not node.words & CONTENT_WORDS
+        if in_article[up] and node.words & OTHER_WORDS == {"header"}:
+            named = False  # an article's header holds its title
+        apart[i] = bool(companion or named and (in_article[up] or not holds[i])) or apart[up]
         in_article[i] = in_article[up] or node.tag == "article"
     return apart
 

@@ -1,9 +1,9 @@
 """Secrets in text: candidate strings, judged by a random forest.
 
 A candidate is a long unbroken string with a digit in it, or any value assigned
-to a credential's name.  Most are harmless (numbers, file names, words), so a random forest trained on labelled
-findings removes the false positives.  It sees the string's length, its
-character transitions, how much of it is made of words used elsewhere in the
+to a credential's name.  Most are harmless (numbers, file names, words), so a
+random forest trained on labelled findings removes the false positives.  It
+sees the string's length, its character transitions, how much of it is made of words used elsewhere in the
 text, whether it stands in a path, and the words next to it.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from pitwall.llm.storage import small_side, stored
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}")
-_NAMES = (r"(?:token(?!i[sz])|secret(?!ar)|passw(?:or)?d|passphrase|pwd|api_?-?key|access_?-?key|auth(?!or(?!i[sz])|entic(?!at))|credential"
-          r"|private_?-?key|bearer)")
-CREDENTIAL_NAMES = re.compile(f"(?i){_NAMES}")
+CREDENTIAL_NAMES = re.compile(
+    r"(?i)(?:token(?!i[sz])|secret(?!ar)|passw(?:or)?d|passphrase|pwd|api_?-?key|access_?-?key|auth(?!or(?!i[sz])|entic(?!at))|credential"
+    r"|private_?-?key|bearer)")
+# A whole name and the sign after it.  Each name is read once, so the time stays linear on very long ones.
+NAMED = re.compile(r"""(?<![\w\-])([\w\-]++)["']?\]?[^\S\n]*+(?:=>|:=|=+|:)[^\S\n]*+""")
 # The value is quoted, or goes on to the next white space or quote.
-CREDENTIAL_VALUE = re.compile(
-    rf"""(?i){_NAMES}[\w\-]*["']?\]?[^\S\n]*(?:=>|:=|=+|:)[^\S\n]*(?:(?:bearer|basic)[^\S\n]+)?"""
-    r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|(?!["'])([^\s"']+))""")
+VALUE = re.compile(r"""(?i)(?:(?:bearer|basic)[^\S\n]+)?(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|(?!["'])([^\s"']+))""")
 ASSIGNED = re.compile(r"""([A-Za-z_][\w\-]*)["']?\s*(?:=|:|=>)\s*["']?$""")
 REPLACEMENT = "[SECRET]"
 # About this many labelled findings train the forest.
@@ -41,8 +41,13 @@ FEATURES = ["length", "digits", "upper", "hex", "kinds", "transitions", "distinc
 
 def _credential_values(text: str) -> list[tuple[int, int]]:
     """Places of the values assigned to credential names; punctuation that ends a sentence or statement is not part of a bare value."""
-    spans = []
-    for m in CREDENTIAL_VALUE.finditer(text):
+    spans, at = [], 0
+    while named := NAMED.search(text, at):
+        at = named.end()
+        m = VALUE.match(text, at) if CREDENTIAL_NAMES.search(named[1]) else None
+        if m is None:
+            continue
+        at = m.end()
         start, end = m.span(m.lastindex)
         if m.lastindex == 3:
             end = start + len(m[3].rstrip(".,;)]}"))
@@ -182,23 +187,30 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_
 
 def redact(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with each finding that is a secret replaced by ``[SECRET]``; all other text and columns stay."""
-    spans = stored(findings.where("is_secret").groupBy(F.col(id_col).alias("_id"))
-                   .agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("_spans")))
+    spans = small_side(stored(findings.where("is_secret").groupBy(F.col(id_col).alias("id"))
+                              .agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("spans"))))
 
     @F.pandas_udf("string")
     def replaced(texts, spans):
         out = []
         for text, places in zip(texts, spans):
-            if text is not None and places is not None:
-                for place in reversed(list(places)):
-                    text = text[:place["start"]] + REPLACEMENT + text[place["start"] + place["length"]:]
+            if text is not None:
+                kept, at = [], 0
+                for place in places:
+                    kept += [text[at:place["start"]], REPLACEMENT]
+                    at = place["start"] + place["length"]
+                text = "".join([*kept, text[at:]])
             out.append(text)
-        import pandas as pd
         return pd.Series(out, dtype=object)
 
-    joined = docs.join(small_side(spans), F.col(id_col) == F.col("_id"), "left")
-    found = joined.where("_id IS NOT NULL").withColumn(text_col, replaced(F.col(text_col), F.col("_spans")))
-    return found.select(docs.columns).unionByName(docs.join(small_side(spans), F.col(id_col) == F.col("_id"), "left_anti"))
+    # The documents' own columns travel in one field, so none can clash with those of the findings.
+    whole = docs.select(F.col(id_col).alias("id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    clean = whole.join(spans, "id", "left_anti").select("doc.*")
+    found = whole.join(spans, "id").select("doc.*", replaced(f"doc.{text_col}", "spans").alias("_replaced"))
+    position = docs.columns.index(text_col)
+    found = found.toDF(*[f"c{i}" for i in range(len(docs.columns))], "replaced")
+    kept = [F.col("replaced" if i == position else f"c{i}").alias(c) for i, c in enumerate(docs.columns)]
+    return found.select(kept).unionByName(clean)
 
 
 def document_secrets(spark, root: str) -> DataFrame:

@@ -313,3 +313,33 @@ def test_long_comments_are_not_main_text(spark):
     }
     got = html_extraction.extract(spark.createDataFrame(list(pages.items()), "page_id long, html string"), []).collect()
     assert {r.page_id: r.text for r in got} == dict.fromkeys(pages, "Short news.")
+
+
+def test_parts_inside_an_article(spark):
+    """Comments and share links go whatever else their names say; a title stays under the name of a header."""
+    pages = {
+        1: "<article><h1 class='header'>News</h1><p>It rained.</p><div class='article-comments'><p>So it did.</p></div></article>",
+        2: "<article><h1>News</h1><p>It rained.</p><div class='comment-body'><p>So it did.</p></div></article>",
+        3: "<article><header class='article-header'><h1>News</h1></header><p>It rained.</p><div class='post-share'>Send on</div></article>",
+        4: "<div class='has-comments'><article><h1>News</h1><p>It rained.</p></article><div class='article-comments'>So it did.</div></div>",
+    }
+    got = html_extraction.extract(spark.createDataFrame(list(pages.items()), "page_id long, html string"), []).collect()
+    assert {r.page_id: r.text for r in got} == dict.fromkeys(pages, "News\n\nIt rained.")
+
+
+def test_very_long_inputs():
+    """Time stays linear on megabytes of one word and on very deep pages."""
+    assert secret_scan._credential_values("token" * 200_000) == []
+    text = "x" * 1_000_000 + " token: 'abc d'"
+    assert [text[a:b] for a, b in secret_scan._credential_values(text)] == ["abc d"]
+    page = html_extraction.PageTree("<div>" * 20_000 + "deep" + "</div>" * 20_000 + "</p>" * 20_000)
+    assert page.blocks == ["deep"] and page.at is page.root
+
+
+def test_redaction_keeps_all_other_columns(spark):
+    docs = spark.createDataFrame([(1, "a KEY b", 5, "s", 0), (2, "c", 6, "t", 1), (3, None, 7, "u", 2)],
+                                 "doc_id long, text string, _id long, spans string, id long")
+    found = spark.createDataFrame([(1, 2, 3, True), (2, 0, 1, False)], "doc_id long, start long, length long, is_secret boolean")
+    clean = secret_scan.redact(docs, found)
+    assert clean.columns == docs.columns
+    assert sorted(map(tuple, clean.collect())) == [(1, "a [SECRET] b", 5, "s", 0), (2, "c", 6, "t", 1), (3, None, 7, "u", 2)]
