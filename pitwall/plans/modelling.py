@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import modelling as ml
-from pitwall.operators import forecast, profiling, records
+from pitwall.operators import forecast, profiling, ratings, records
 from pitwall.plans.season_data import SeasonData
 from pitwall.session import scoped_path, shared_root
 from pitwall.sources.feeds import feed_path
@@ -111,6 +111,17 @@ def balanced_class_weights(spark: SparkSession, root: str) -> DataFrame:
     return ml.balanced_class_weights(_podium_split(spark, root))
 
 
+def driver_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """All drivers of all seasons on one scale, by their duels with teammates."""
+    return ratings.driver_ratings(SeasonData(spark, root).results)
+
+
+def title_odds(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Each driver's chance of the title in seasons with rounds still to come."""
+    d = SeasonData(spark, root, as_of)
+    return ratings.title_odds(d.results, d.sprints, d.schedule, as_of)
+
+
 def podium_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Podium chances in the races that have been qualified for but not classified."""
     d = _data(spark, root)
