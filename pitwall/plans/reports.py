@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import championship as ch
-from pitwall.operators import classification, ingest, logistics, race_trace, records, strategy, team_page
+from pitwall.operators import classification, ingest, logistics, race_trace, records, rerouting, strategy, team_page
 from pitwall.plans.season_data import SeasonData
 
 
@@ -308,6 +308,11 @@ def geocode_events(spark: SparkSession, root: str) -> DataFrame:
     return logistics.geocode_events(d.schedule, d.circuits, d.airports)
 
 
+def greener_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Each season's races in an order that shortens the freight flights, beside the real calendar's legs."""
+    return rerouting.greener_calendar(geocode_events(spark, root))
+
+
 def co2_total(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
     return logistics.co2_total(d.results, d.flightlegs)

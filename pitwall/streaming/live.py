@@ -7,10 +7,11 @@ key in Spark's state store:
   position on the last lap, best lap and last arrival;
 * pit stops: per (season, round, Driver), the set of that driver's laps of
   the race, from which the stops are re-derived whenever a lap lands;
+* podium odds: per (season, round, Driver), the driver's place after each lap;
 * championship: per (season, round, DriverId), that driver's result.
 
-Which rounds count, their events and the drivers' names are looked up when a
-view is read, so feeds may land in any order.
+Which rounds count, their events, the drivers' names and the model behind the
+podium odds are looked up when a view is read, so feeds may land in any order.
 
 Set-valued state and max/min aggregates make re-delivered copies change
 nothing, and no watermark is used, so late rows are always accepted.
@@ -30,6 +31,7 @@ from pyspark.sql import types as T
 
 from pitwall.functions import nan_to_null, nanos_to_seconds, to_int
 from pitwall.operators import championship, ingest, strategy
+from pitwall.operators.podium_odds import podium_odds
 from pitwall.plans.season_data import SeasonData
 from pitwall.session import scoped_path
 from pitwall.sources.feeds import read_feed_stream
@@ -45,6 +47,7 @@ PITSTOP_DDL = (
     "season INT, round INT, Driver STRING, DriverNumber STRING, TeamName STRING, LapIn INT, "
     "LapOut INT, PitInTime DOUBLE, PitOutTime DOUBLE, CompoundIn STRING, CompoundOut STRING, TyreLifeIn INT, "
     "TyreLifeOut INT, PositionIn INT, PositionOut INT")
+LAP_PLACES_DDL = "season INT, round INT, Driver STRING, LapNumber INT, Position INT"
 STANDINGS_DDL = "season INT, round INT, DriverId STRING, FirstName STRING, FullName STRING, Points DOUBLE"
 
 _LAP_FIELDS = ["LapNumber", "Stint", "Compound", "PitInTime", "PitOutTime", "TyreLife", "Position",
@@ -140,6 +143,14 @@ def start_pitstop_detection(spark: SparkSession, root: str, view: LiveView, max_
     return _run(state.writeStream.outputMode("update").foreachBatch(sink), view, trigger_once)
 
 
+def start_podium_odds(spark: SparkSession, root: str, view: LiveView, max_files: int | None = None, trigger_once: bool = True):
+    """Start (or resume) the stream of places after each lap, which the podium odds are read from."""
+    state = (_lap_stream(spark, root, max_files).groupBy(*RUNNING_ORDER_KEYS)
+             .agg(F.collect_set(F.struct("LapNumber", "Position")).alias("laps")))
+    sink = _upsert(view, "lap_places", RUNNING_ORDER_KEYS, lambda b: b.select(*RUNNING_ORDER_KEYS, F.inline("laps")), LAP_PLACES_DDL)
+    return _run(state.writeStream.outputMode("update").foreachBatch(sink), view, trigger_once)
+
+
 def start_championship_standings(spark: SparkSession, root: str, view: LiveView,
                                  max_files: int | None = None, trigger_once: bool = True):
     """Start (or resume) the championship stream."""
@@ -166,6 +177,17 @@ def read_pitstops(view: LiveView, root: str) -> DataFrame:
     return table.join(rounds, ["season", "round"], "inner").select(*strategy.PITSTOP_COLUMNS)
 
 
+def read_podium_odds(view: LiveView, root: str, under_way: bool = False) -> DataFrame:
+    """Podium chances after each lap so far; ``under_way`` adds the races whose classification hasn't landed."""
+    data = SeasonData(view.spark, root)
+    rounds = ingest.loaded_rounds(data.results)
+    if under_way:
+        planned = ingest.event_availability(data.schedule).select("season", "round", "event").dropDuplicates(["season", "round"])
+        rounds = rounds.unionByName(planned.join(rounds, ["season", "round"], "left_anti"))
+    laps = view.store.read("lap_places", RUNNING_ORDER_KEYS, T.StructType.fromDDL(LAP_PLACES_DDL))
+    return podium_odds(laps.join(rounds, ["season", "round"]), data.results)
+
+
 def read_standings(view: LiveView, root: str) -> DataFrame:
     """Current championship table under the drivers' present names."""
     data = SeasonData(view.spark, root)
@@ -189,6 +211,12 @@ def live_pitstop_detection(spark: SparkSession, root: str) -> DataFrame:
     return read_pitstops(view, root)
 
 
+def live_podium_odds(spark: SparkSession, root: str) -> DataFrame:
+    view = view_folder(spark, root, "podium_odds")
+    start_podium_odds(spark, root, view)
+    return read_podium_odds(view, root)
+
+
 def live_championship_standings(spark: SparkSession, root: str) -> DataFrame:
     view = view_folder(spark, root, "standings")
     start_championship_standings(spark, root, view)
