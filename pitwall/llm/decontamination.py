@@ -103,7 +103,9 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     prints = (grams.select("doc", F.explode(F.concat(*looked_up)).alias("packed"))
               .select("doc", F.shiftright("packed", PLACE_BITS).alias("print"),
                       F.col("packed").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).alias("place")))
-    met = (prints.join(small_side(windows), "print").where("place >= offset")
+    # Only the benchmark's fingerprints travel to every task; its windows follow the few places that have one.
+    known = small_side(windows.select("print").distinct())
+    met = (prints.join(known, "print", "left_semi").join(windows, "print").where("place >= offset")
            .groupBy("doc").agg(F.collect_set(F.struct((F.col("place") - F.col("offset")).cast("int").alias("start"), "window", "item")).alias("met")))
 
     def same_words(words: Column, hit: Column) -> Column:
