@@ -24,7 +24,7 @@ from pitwall.llm.wordhash import text_blocks, words_of
 
 STATISTICS = ["log_words", "word_bytes", "upper", "digits", "symbols", "stops", "lines", "distinct", "repeated_next",
               "commonest", "long_words", "capitalised"]
-# At most this many labelled documents train the rules.
+# About this many labelled documents train the rules.
 TRAINING_ROWS = 40_000
 LASSO = 0.0005
 
@@ -81,15 +81,19 @@ def condition(rule: tuple[tuple[str, bool, float], ...]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(name) <= at if most else F.col(name) > at for name, most, at in rule])
 
 
-def fit(labelled: DataFrame, seed: int = 3) -> Rules:
+def fit(labelled: DataFrame, id_col: str = "doc_id", seed: int = 3) -> Rules:
     """Rules from a table of statistics with ``label`` (1 good, 0 bad); rows without a label are left out.
 
-    Beyond TRAINING_ROWS rows, those with the smallest hash are used.  With
-    one kind of label only, every text scores that label's side; without any,
-    0.5.
+    Beyond TRAINING_ROWS rows, a share drawn by a hash of their ids is used, so
+    copies of one text are drawn no more often than other texts.  With one kind
+    of label only, every text scores that label's side; without any, 0.5.
     """
-    drawn = stored(labelled.where("label IS NOT NULL").select(*STATISTICS, F.col("label").cast("double").alias("label"))
-                   .orderBy(F.xxhash64(*STATISTICS), "label").limit(TRAINING_ROWS))
+    labelled = labelled.where("label IS NOT NULL")
+    share = min(1.0, TRAINING_ROWS / max(1, labelled.count()))
+    # The same rows in the same order every time, so that a seeded fit repeats exactly.
+    drawn = stored(labelled.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < share * (1 << 30))
+                   .repartition(8, id_col).sortWithinPartitions(id_col)
+                   .select(*STATISTICS, F.col("label").cast("double").alias("label")))
     labels = sorted(r[0] for r in drawn.select("label").distinct().collect())
     if len(labels) < 2:
         return Rules(0.0 if not labels else 4.0 if labels[0] else -4.0, [])

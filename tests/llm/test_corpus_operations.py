@@ -261,6 +261,19 @@ def test_quality(spark):
     assert statistics.select(quality.fit(statistics.where("false")).score().alias("s")).first().s == 0.5
 
 
+def test_many_copies_of_one_text_do_not_fill_the_quality_sample(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINING_ROWS", 300)
+    rng = random.Random(8)
+    # Made-up texts: two thirds are copies of one.
+    good = lambda: " ".join(rng.choice(["river", "walks", "under", "Stone", "bridge,", "slowly."]) for _ in range(60))
+    rows = [(i, "one text that comes again, and again." if i % 3 else good() if i % 2 else "buy ### " * rng.randrange(9, 40),
+             1.0 if i % 3 else float(i % 2)) for i in range(1500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label double")
+    statistics = quality.text_statistics(table).join(table.select("doc_id", "label"), "doc_id")
+    scored = statistics.select("label", quality.fit(statistics).score().alias("score")).collect()
+    assert np.mean([(r.score >= 0.5) == (r.label == 1) for r in scored]) > 0.97
+
+
 def test_secrets(spark):
     rng = random.Random(6)
     key = lambda: "".join(rng.choices("0123456789abcdef", k=40))  # made-up keys, valid nowhere
