@@ -9,8 +9,8 @@ live views consume.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +39,27 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-FOOTERS_AT_ONCE = 16
+# Files up to this size have their types read by the tasks of one job; larger ones, of which there are few, by Spark's own inference.
+SMALL_FILE_BYTES = 16 * 1024 * 1024
+
+
+def _files_by_schema(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, those with the same stored schema together; one job reads the schemas of all small files."""
+
+    def stored_schemas(batches):
+        for batch in batches:
+            found = []
+            for content in batch.column(1):
+                file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
+                spark_schema = (file.metadata.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata", b"")
+                found.append(str(file.schema).split("\n", 1)[1] + spark_schema.decode())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], ["path", "stored"])
+
+    files = spark.read.format("binaryFile").load(path)
+    small = F.col("length") <= SMALL_FILE_BYTES
+    alike = (files.where(small).select("path", "content").mapInArrow(stored_schemas, "path string, stored string")
+             .groupBy("stored").agg(F.array_sort(F.collect_list("path")).alias("paths")).select("paths").collect())
+    return sorted([r.paths for r in alike] + [[r.path] for r in files.where(~small).select("path").collect()])
 
 
 def _read_mixed_files(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -49,18 +69,17 @@ def _read_mixed_files(spark: SparkSession, path: str, name: str) -> DataFrame:
     columns with several types part the files, so there are few groups.  A
     type that a file can't be cast from is an error, never a lost value.
     """
-    files = sorted(spark.read.schema(feed_schema(name)).parquet(path).inputFiles())
-    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-        schemas = list(pool.map(lambda file: {f.name: f.dataType for f in spark.read.parquet(file).schema.fields}, files))
+    alike = _files_by_schema(spark, path)
+    schemas = [{f.name: f.dataType for f in spark.read.parquet(files[0]).schema.fields} for files in alike]
     types: dict[str, set] = {}
     for schema in schemas:
         for column, kind in schema.items():
             types.setdefault(column, set()).add(kind)
     mixed = {column: min(kinds, key=str) for column, kinds in types.items() if len(kinds) > 1}
     groups: dict[tuple, tuple[list, dict]] = {}
-    for file, schema in zip(files, schemas):
+    for files, schema in zip(alike, schemas):
         listed, columns = groups.setdefault(tuple(schema.get(c, first) for c, first in mixed.items()), ([], {}))
-        listed.append(file)
+        listed.extend(files)
         columns.update(schema)
     frames = [conform(spark.read.schema(StructType([StructField(c, t) for c, t in columns.items()])).parquet(*listed), name)
               for listed, columns in groups.values()]

@@ -38,6 +38,18 @@ def test_files_with_different_types_lose_nothing(spark, tmp_path):
                    (3, "a", "None", 7.0, "x"), (4, "a", "nan", 2.0, None)]
 
 
+def test_types_of_many_files_are_read_together(spark, tmp_path):
+    path = str(tmp_path / "race_results.parquet")
+    for kind in ("long", "double"):
+        rows = spark.range(40).selectExpr("1 AS season", "int(id) AS round", "'a' AS DriverId", f"CAST(id AS {kind}) AS Points")
+        rows.repartitionByRange(40, "round").write.mode("append").parquet(path)
+    latest_job = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    before = latest_job()
+    rows = read_feed(spark, str(tmp_path), "race_results")
+    assert sorted(r.Points for r in rows.collect()) == sorted([float(n) for n in range(40)] * 2)
+    assert latest_job() - before < 40, "reading 80 files must not take a job for each"
+
+
 def test_two_results_share_a_path(spark, tmp_path):
     path = str(tmp_path / "store")
     one = etl.materialize(spark, path, lambda: spark.range(1), name="one")
