@@ -151,13 +151,16 @@ def _with_extras(declared: list[str], feed: DataFrame) -> list[str]:
     return [*declared, *[c for c in feed.columns if c not in declared]]
 
 
-def ingest_laps(lap_timing: DataFrame, results: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def ingest_laps(lap_timing: DataFrame, results: DataFrame, columns: list[str] | None = None,
+                tasks: int | None = None) -> DataFrame:
     """Clean lap timing of loaded rounds: seconds, integer counters, one row per lap.
 
     ``columns`` (default: all, extra ones included) picks the output columns; the lap key is
     always kept.  Re-delivered laps are exact copies, so a hash ``distinct``
-    over the projection leaves one row per lap: it combines copies
-    map-side before the shuffle, and only the requested columns are read.
+    over the projection leaves one row per lap, and only the requested
+    columns are read.  ``tasks`` deals whole races among so many tasks:
+    copies collapse there, and later windows within a race need no other
+    exchange.  Without it, copies are combined before the shuffle.
     """
     wanted = (_with_extras(LAPS_COLUMNS, lap_timing) if columns is None
               else [c for c in LAPS_COLUMNS if c in set(columns) | set(LAP_KEY)])
@@ -169,7 +172,8 @@ def ingest_laps(lap_timing: DataFrame, results: DataFrame, columns: list[str] |
     for c in _LAP_COUNTERS:
         if c in wanted:
             rows = rows.withColumn(c, to_int(c))
-    return rows.select(*wanted).distinct()
+    rows = rows.select(*wanted)
+    return (rows if tasks is None else rows.repartition(tasks, "season", "round")).distinct()
 
 
 def ingest_weather(weather_samples: DataFrame, results: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.operators import championship, forecast, ingest, logistics, strategy
 from pitwall.sources.feeds import read_feed
 
+# Laps compress so well that a task sized by shuffled bytes would hold millions of them; this bounds its memory.
+LAPS_A_TASK = 100_000
+
 
 class SeasonData:
     """Lazily built DataFrames over ``root``: feeds and the tables cleaned from them.
@@ -60,9 +63,14 @@ class SeasonData:
         pending = forecast.pending_rounds(self.schedule, self.results)
         return ingest.ingest_qualifying(self.feed("qualifying_results"), pending, self.aliases)
 
+    @cached_property
+    def lap_tasks(self) -> int:
+        """Among how many tasks the laps are dealt; counting the landed rows reads no column."""
+        return max(1, -(-self.feed("lap_timing").count() // LAPS_A_TASK))
+
     @cached_property
     def laps(self) -> DataFrame:
-        return ingest.ingest_laps(self.feed("lap_timing"), self.results)
+        return ingest.ingest_laps(self.feed("lap_timing"), self.results, tasks=self.lap_tasks)
 
     @cached_property
     def weather(self) -> DataFrame:
@@ -70,7 +78,7 @@ class SeasonData:
 
     def lap_columns(self, columns: list[str]) -> DataFrame:
         """Cleaned laps restricted to ``columns`` (plus the lap key), read column-pruned."""
-        return ingest.ingest_laps(self.feed("lap_timing"), self.results, columns)
+        return ingest.ingest_laps(self.feed("lap_timing"), self.results, columns, self.lap_tasks)
 
     def weather_columns(self, columns: list[str]) -> DataFrame:
         """Cleaned weather samples restricted to ``columns`` (plus the sample key)."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from pitwall.operators import ingest
-from pitwall.plans import etl
+from pitwall.plans import etl, season_data
 from pitwall.sources.feeds import read_feed
 from pitwall.sources.store import folder_state
 
@@ -69,3 +69,15 @@ def test_folder_state_follows_its_files(spark, tmp_path):
     assert before == folder_state(spark, str(tmp_path / "t"))
     spark.range(3).select(F.col("id") + 1).write.mode("append").parquet(str(tmp_path / "t"))
     assert before != folder_state(spark, str(tmp_path / "t"))
+
+
+def test_laps_are_dealt_among_more_tasks_as_they_grow(spark, tmp_path, monkeypatch):
+    laps = spark.range(600).selectExpr("1 AS season", "int(id div 20) AS round", "'ABC' AS Driver", "double(id % 20 + 1) AS LapNumber",
+                                       "double(id % 20 div 10) AS Stint", "IF(id % 20 < 10, 'SOFT', 'HARD') AS Compound")
+    laps.unionByName(laps.where("round = 3")).write.parquet(str(tmp_path / "lap_timing.parquet"))
+    monkeypatch.setattr(season_data, "LAPS_A_TASK", 100)
+    data = season_data.SeasonData(spark, str(tmp_path))
+    data.results = spark.range(30).selectExpr("1 AS season", "int(id) AS round", "'Aldmoor' AS event")
+    stops = data.pitstops
+    assert stops.rdd.getNumPartitions() == 7
+    assert sorted((r["round"], r.LapIn, r.LapOut) for r in stops.collect()) == [(n, 10, 11) for n in range(30)]
