@@ -36,6 +36,7 @@ PIT_TREES = 100
 SEED = 42
 MAX_DEPTH = 12
 MAX_BINS = 64
+TRAINING_ROWS_A_TASK = 50_000
 
 SPLIT_BUCKET_BITS = 10
 SCORE_BUCKETS = 1024
@@ -177,6 +178,11 @@ def _numeric_rainfall(df: DataFrame) -> DataFrame:
     return df.withColumn("Rainfall", F.col("Rainfall").cast("double"))
 
 
+def training_tasks(rows: int, least: int) -> int:
+    """Tasks for a seeded fit: a function of the row count alone, so fits repeat, and a task's share stays bounded."""
+    return max(least, -(-rows // TRAINING_ROWS_A_TASK))
+
+
 def deterministic_order(df: DataFrame, keys: list[str], partitions: int) -> DataFrame:
     """Fix partition membership and row order so seeded fits repeat exactly."""
     return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
@@ -190,12 +196,12 @@ def fit_encoder(features: DataFrame, numeric: list[str], categorical: list[str])
 def fit_podium_classifier(split: DataFrame, weights: DataFrame, partitions: int = 8,
                           num_trees: int = PODIUM_TREES, seed: int = SEED, max_depth: int = MAX_DEPTH,
                           max_bins: int = MAX_BINS):
-    """Encode, then fit a class-weighted random forest on the training rows."""
+    """Encode, then fit a class-weighted random forest on the training rows, in ``partitions`` tasks or more."""
     encoder = fit_encoder(split, PODIUM_NUMERIC, PODIUM_CATEGORICAL)
     encoded = encoder.transform(_numeric_rainfall(split))
     train = (encoded.where(~F.col("is_test"))
              .join(F.broadcast(weights.select("is_podium", "weight")), "is_podium", "inner"))
-    train = deterministic_order(train, PODIUM_KEYS, partitions)
+    train = deterministic_order(train, PODIUM_KEYS, training_tasks(split.count(), partitions))
     forest = RandomForestClassifier(labelCol="is_podium", featuresCol="features", weightCol="weight",
                                     numTrees=num_trees, seed=seed, maxDepth=max_depth, maxBins=max_bins,
                                     featureSubsetStrategy="sqrt", impurity="gini", maxMemoryInMB=1024,
@@ -214,10 +220,10 @@ def score_podium(encoder: PipelineModel, forest, split: DataFrame) -> DataFrame:
 
 def fit_pit_regressor(split: DataFrame, partitions: int = 8, num_trees: int = PIT_TREES, seed: int = SEED,
                       max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS):
-    """Encode, then fit a random forest considering every feature at each split."""
+    """Encode, then fit a random forest considering every feature at each split, in ``partitions`` tasks or more."""
     encoder = fit_encoder(split, PIT_NUMERIC, PIT_CATEGORICAL)
     train = encoder.transform(_numeric_rainfall(split.where(~F.col("is_test"))))
-    train = deterministic_order(train, PIT_KEYS, partitions)
+    train = deterministic_order(train, PIT_KEYS, training_tasks(split.count(), partitions))
     forest = RandomForestRegressor(labelCol="pit_duration", featuresCol="features", numTrees=num_trees,
                                    seed=seed, maxDepth=max_depth, maxBins=max_bins,
                                    featureSubsetStrategy="all", maxMemoryInMB=1024, cacheNodeIds=True)

@@ -121,3 +121,7 @@ def test_forest_laws_at_scale(spark):
              for r in jobs.podium_classifier(spark, root).collect()}
     first = {(r.season, r["round"], r.DriverId): r.podium_probability for r in scored.collect()}
     assert again == first
+
+
+def test_training_tasks_follow_the_rows():
+    assert [ml.training_tasks(rows, 8) for rows in (0, 400_000, 400_001, 5_000_000)] == [8, 8, 9, 100]
