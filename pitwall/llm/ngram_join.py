@@ -223,7 +223,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     places = firsts.select("doc", "n", F.posexplode("rare").alias("at", "token"))
     shared = stored(places.groupBy("token").agg(F.count(F.lit(1)).alias("members")).where("members > 1"))
     members = stored(places.join(small_side(shared), "token"))
-    turn = Window.partitionBy("token").orderBy(F.xxhash64("token", "doc"), "doc")
+    # One order of documents for all shingles: near copies share many, and so meet the same few leaders at each.
+    turn = Window.partitionBy("token").orderBy(F.xxhash64("doc"), "doc")
     leaders = members.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= LEADERS)
     sizes = firsts.select("doc", "n", "sketch")
 

@@ -356,3 +356,14 @@ def test_redaction_keeps_all_other_columns(spark):
     clean = secret_scan.redact(docs, found)
     assert clean.columns == docs.columns
     assert sorted(map(tuple, clean.collect())) == [(1, "a [SECRET] b", 5, "s", 0), (2, "c", 6, "t", 1), (3, None, 7, "u", 2)]
+
+
+def test_near_copies_meet_few_leaders(spark, monkeypatch):
+    met = []
+    within_reach = ngram_join._within_reach
+    monkeypatch.setattr(ngram_join, "_within_reach", lambda texts, pairs, *rest: met.append(pairs.count()) or within_reach(texts, pairs, *rest))
+    # Made-up texts of 200 words that differ in one word each.
+    texts = [(i, " ".join(f"new{i}" if k == i else f"w{k}" for k in range(200))) for i in range(160)]
+    groups = ngram_join.similar_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.component_id for r in groups} == {0} and len(groups) == 160
+    assert met[0] < 160 * 2 * ngram_join.LEADERS, "the pairs must not grow with the square of the group"
