@@ -165,12 +165,11 @@ def _fitted(spark: SparkSession, root: str, name: str, fit, forest_class, refit:
         return _FITTED[key]
     path = None if refit else _latest(spark, folder)
     if path is None:
-        encoder, forest, scores, split = fit()
+        encoder, forest, scores = fit()
         path = f"{folder}/{new_version()}"
         encoder.write().save(f"{path}/encoder")
         forest.write().save(f"{path}/forest")
         scores.write.parquet(f"{path}/scores")
-        split.unpersist()
         models = (encoder, forest, spark.read.parquet(f"{path}/scores"))
     else:
         models = (PipelineModel.load(f"{path}/encoder"), forest_class.load(f"{path}/forest"),
@@ -179,14 +178,24 @@ def _fitted(spark: SparkSession, root: str, name: str, fit, forest_class, refit:
     return models
 
 
+def _stored_split(spark: SparkSession, features: DataFrame, holdout) -> DataFrame:
+    """The split feature rows of a fit as checkpoints, without the plan that made them.
+
+    Splitting reads the features three times, so they are stored first.  A fit
+    reads the split in dozens of jobs, and tasks over a cached one would still
+    report on every step behind it to the Spark driver.
+    """
+    shared_root(spark)
+    return holdout(features.checkpoint()).checkpoint()
+
+
 def podium_model(spark: SparkSession, root: str, refit: bool = False) -> tuple:
     """The podium encoder, forest and scored test rows, fitted and stored on first use."""
     def fit():
-        split = _podium_split(spark, root).cache()
+        split = _stored_split(spark, podium_features(spark, root), ml.stratified_holdout)
         weights = ml.balanced_class_weights(split)
         encoder, forest = ml.fit_podium_classifier(split, weights)
-        scores = ml.score_podium(encoder, forest, split)
-        return encoder, forest, scores, split
+        return encoder, forest, ml.score_podium(encoder, forest, split)
 
     return _fitted(spark, root, "podium", fit, RandomForestClassificationModel, refit)
 
@@ -194,10 +203,9 @@ def podium_model(spark: SparkSession, root: str, refit: bool = False) -> tuple:
 def pit_model(spark: SparkSession, root: str, refit: bool = False) -> tuple:
     """The pit-duration encoder, forest and scored test rows, fitted and stored on first use."""
     def fit():
-        split = _pit_split(spark, root).cache()
+        split = _stored_split(spark, pit_features(spark, root), ml.random_holdout)
         encoder, forest = ml.fit_pit_regressor(split)
-        scores = ml.score_pit(encoder, forest, split)
-        return encoder, forest, scores, split
+        return encoder, forest, ml.score_pit(encoder, forest, split)
 
     return _fitted(spark, root, "pit_duration", fit, RandomForestRegressionModel, refit)
 

@@ -125,3 +125,20 @@ def test_forest_laws_at_scale(spark):
 
 def test_training_tasks_follow_the_rows():
     assert [ml.training_tasks(rows, 8) for rows in (0, 400_000, 400_001, 5_000_000)] == [8, 8, 9, 100]
+
+
+def test_fits_read_stored_rows_not_the_plan_behind_them(spark, monkeypatch):
+    features = spark.read.parquet(f"{data_dir('sf0.001')}/lap_timing.parquet").selectExpr(
+        "season", "round", "Driver", "int(LapNumber) AS LapIn").distinct()
+    seen = []
+
+    def fit(split):
+        seen.append(split)
+        raise InterruptedError
+
+    monkeypatch.setattr(jobs, "pit_features", lambda *_: features)
+    monkeypatch.setattr(jobs.ml, "fit_pit_regressor", fit)
+    with pytest.raises(InterruptedError):
+        jobs.pit_model(spark, data_dir("sf0.001"), refit=True)
+    assert "parquet" not in seen[0]._jdf.queryExecution().toString()
+    assert sorted(seen[0].collect()) == sorted(ml.random_holdout(features).collect())
