@@ -151,6 +151,18 @@ def _with_extras(declared: list[str], feed: DataFrame) -> list[str]:
     return [*declared, *[c for c in feed.columns if c not in declared]]
 
 
+def _of_loaded_rounds(feed: DataFrame, results: DataFrame, tasks: int | None) -> DataFrame:
+    """The feed's rows of loaded rounds with their ``event``, whole races dealt among ``tasks`` tasks, if given.
+
+    The rows are dealt before the join, and the rounds alike, so the join, the
+    removal of copies and windows within a race all follow in those tasks.
+    """
+    rounds = loaded_rounds(results)
+    if tasks is not None:
+        feed, rounds = (df.repartition(tasks, "season", "round") for df in (feed, rounds))
+    return feed.join(rounds, ["season", "round"], "inner")
+
+
 def ingest_laps(lap_timing: DataFrame, results: DataFrame, columns: list[str] | None = None,
                 tasks: int | None = None) -> DataFrame:
     """Clean lap timing of loaded rounds: seconds, integer counters, one row per lap.
@@ -158,34 +170,34 @@ def ingest_laps(lap_timing: DataFrame, results: DataFrame, columns: list[str] |
     ``columns`` (default: all, extra ones included) picks the output columns; the lap key is
     always kept.  Re-delivered laps are exact copies, so a hash ``distinct``
     over the projection leaves one row per lap, and only the requested
-    columns are read.  ``tasks`` deals whole races among so many tasks:
-    copies collapse there, and later windows within a race need no other
-    exchange.  Without it, copies are combined before the shuffle.
+    columns are read.  ``tasks`` deals whole races among so many tasks
+    (see :func:`_of_loaded_rounds`).  Without it, copies are combined before the shuffle.
     """
     wanted = (_with_extras(LAPS_COLUMNS, lap_timing) if columns is None
               else [c for c in LAPS_COLUMNS if c in set(columns) | set(LAP_KEY)])
     raw = [c for c in wanted if c != "event"]
-    rows = lap_timing.select(*raw).join(loaded_rounds(results), ["season", "round"], "inner")
+    rows = _of_loaded_rounds(lap_timing.select(*raw), results, tasks)
     for c in _LAP_DURATIONS:
         if c in wanted:
             rows = rows.withColumn(c, nanos_to_seconds(c))
     for c in _LAP_COUNTERS:
         if c in wanted:
             rows = rows.withColumn(c, to_int(c))
-    rows = rows.select(*wanted)
-    return (rows if tasks is None else rows.repartition(tasks, "season", "round")).distinct()
+    return rows.select(*wanted).distinct()
 
 
-def ingest_weather(weather_samples: DataFrame, results: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def ingest_weather(weather_samples: DataFrame, results: DataFrame, columns: list[str] | None = None,
+                   tasks: int | None = None) -> DataFrame:
     """Clean weather samples of loaded rounds: seconds, NaN to null, one row per sample.
 
     As for laps, repeated samples are exact copies and collapse in a hash
-    ``distinct`` over the requested columns (the sample key always kept).
+    ``distinct`` over the requested columns (the sample key always kept),
+    in so many ``tasks`` of whole races.
     """
     wanted = (_with_extras(WEATHER_COLUMNS, weather_samples) if columns is None
               else [c for c in WEATHER_COLUMNS if c in set(columns) | set(WEATHER_KEY)])
     raw = [c for c in wanted if c != "event"]
-    rows = weather_samples.select(*raw).join(loaded_rounds(results), ["season", "round"], "inner")
+    rows = _of_loaded_rounds(weather_samples.select(*raw), results, tasks)
     for c in ["AirTemp", "Humidity", "Pressure", "TrackTemp", "WindSpeed"]:
         if c in wanted:
             rows = rows.withColumn(c, nan_to_null(c))
