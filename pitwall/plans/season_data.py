@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.operators import championship, forecast, ingest, logistics, strategy
 from pitwall.sources.feeds import read_feed
 
-# Laps compress so well that a task sized by shuffled bytes would hold millions of them; this bounds its memory.
+# Laps and weather samples compress so well that a task sized by shuffled bytes would hold millions of them; this bounds its memory.
 LAPS_A_TASK = 100_000
+SAMPLES_A_TASK = 100_000
 
 
 class SeasonData:
@@ -68,13 +69,18 @@ class SeasonData:
         """Among how many tasks the laps are dealt; counting the landed rows reads no column."""
         return max(1, -(-self.feed("lap_timing").count() // LAPS_A_TASK))
 
+    @cached_property
+    def weather_tasks(self) -> int:
+        """Among how many tasks the weather samples are dealt."""
+        return max(1, -(-self.feed("weather_samples").count() // SAMPLES_A_TASK))
+
     @cached_property
     def laps(self) -> DataFrame:
         return ingest.ingest_laps(self.feed("lap_timing"), self.results, tasks=self.lap_tasks)
 
     @cached_property
     def weather(self) -> DataFrame:
-        return ingest.ingest_weather(self.feed("weather_samples"), self.results)
+        return ingest.ingest_weather(self.feed("weather_samples"), self.results, tasks=self.weather_tasks)
 
     def lap_columns(self, columns: list[str]) -> DataFrame:
         """Cleaned laps restricted to ``columns`` (plus the lap key), read column-pruned."""
@@ -82,7 +88,7 @@ class SeasonData:
 
     def weather_columns(self, columns: list[str]) -> DataFrame:
         """Cleaned weather samples restricted to ``columns`` (plus the sample key)."""
-        return ingest.ingest_weather(self.feed("weather_samples"), self.results, columns)
+        return ingest.ingest_weather(self.feed("weather_samples"), self.results, columns, self.weather_tasks)
 
     @cached_property
     def pitstops(self) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from pitwall.operators import ingest, race_trace
+from pitwall.operators.modelling import start_weather
 from pitwall.plans import etl, season_data
 from pitwall.sources.feeds import read_feed
 from pitwall.sources.store import folder_state
@@ -83,19 +84,21 @@ def test_laps_are_dealt_among_more_tasks_as_they_grow(spark, tmp_path, monkeypat
     assert sorted((r["round"], r.LapIn, r.LapOut) for r in stops.collect()) == [(n, 10, 11) for n in range(30)]
 
 
-def test_laps_are_dealt_once_before_their_rounds_are_joined(spark, tmp_path, monkeypatch):
+def test_laps_and_weather_are_dealt_once_before_their_rounds_are_joined(spark, tmp_path, monkeypatch):
     keys = ["int(id div 600 + 1) AS season", "int(id div 20) AS round"]
     spark.range(600).selectExpr(*keys, "id * 1000000000 AS Time", "'ABC' AS Driver", "double(id % 20 + 1) AS LapNumber").write.parquet(str(tmp_path / "lap_timing.parquet"))
+    spark.range(600).selectExpr(*keys, "id * 1000000000 AS Time", "30.5 AS AirTemp").write.parquet(str(tmp_path / "weather_samples.parquet"))
     monkeypatch.setattr(season_data, "LAPS_A_TASK", 100)
+    monkeypatch.setattr(season_data, "SAMPLES_A_TASK", 200)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "2")
     data = season_data.SeasonData(session, str(tmp_path))
     data.results = session.range(30).selectExpr("int(id div 30 + 1) AS season", "int(id) AS round", "'Aldmoor' AS event")
-    for rows, tasks in ((race_trace.lap_gap_to_leader(data.lap_columns(["event", "Time"])), 6),):
+    for rows, tasks in ((race_trace.lap_gap_to_leader(data.lap_columns(["event", "Time"])), 6), (start_weather(data.start_weather_rows), 3)):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         joined = plan[plan.index("SortMergeJoin"):]
         assert "Exchange" not in plan[:plan.index("SortMergeJoin")]
         assert joined.count(f", {tasks}), REPARTITION_BY_NUM") == 2 and joined.count("ENSURE_REQUIREMENTS") == 1  # that one finds the rounds
-        assert rows.count() == (600)
+        assert rows.count() == (600 if tasks == 6 else 30)
