@@ -127,9 +127,9 @@ def test_training_tasks_follow_the_rows():
     assert [ml.training_tasks(rows, 8) for rows in (0, 400_000, 400_001, 5_000_000)] == [8, 8, 9, 100]
 
 
-def test_fits_read_stored_rows_not_the_plan_behind_them(spark, monkeypatch):
-    features = spark.read.parquet(f"{data_dir('sf0.001')}/lap_timing.parquet").selectExpr(
-        "season", "round", "Driver", "int(LapNumber) AS LapIn").distinct()
+def test_fits_read_stored_rows_not_the_plan_behind_them(spark, tmp_path, monkeypatch):
+    spark.range(50).selectExpr("1 AS season", "int(id) AS round", "'ABC' AS Driver", "9 AS LapIn").write.parquet(str(tmp_path / "rows"))
+    features = spark.read.parquet(str(tmp_path / "rows"))
     seen = []
 
     def fit(split):
@@ -137,8 +137,9 @@ def test_fits_read_stored_rows_not_the_plan_behind_them(spark, monkeypatch):
         raise InterruptedError
 
     monkeypatch.setattr(jobs, "pit_features", lambda *_: features)
+    monkeypatch.setattr(jobs, "_model_dir", lambda *_: str(tmp_path / "models"))
     monkeypatch.setattr(jobs.ml, "fit_pit_regressor", fit)
     with pytest.raises(InterruptedError):
-        jobs.pit_model(spark, data_dir("sf0.001"), refit=True)
+        jobs.pit_model(spark, str(tmp_path), refit=True)
     assert "parquet" not in seen[0]._jdf.queryExecution().toString()
     assert sorted(seen[0].collect()) == sorted(ml.random_holdout(features).collect())
