@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,13 @@ CACHED_WORDS = 400_000
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def _encoder(path: str):
-    """A function from text to its ids as little-endian 32-bit bytes."""
+@lru_cache(maxsize=1)
+def _encoder(path: str, changed: int):
+    """A function from text to its ids as little-endian 32-bit bytes.
+
+    A worker keeps it, and the words it knows, for its next tasks, until the
+    file's time of change differs.
+    """
     import regex
     from tokenizers import Tokenizer
 
@@ -68,7 +74,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = _encoder(tokenizer_file)
+        encode = _encoder(tokenizer_file, os.stat(tokenizer_file).st_mtime_ns)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
