@@ -10,9 +10,12 @@ each length and hands each its place.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections import Counter
 from functools import lru_cache
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +28,55 @@ SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 FIT_STEPS = 300
 # A worker keeps the ids of this many different words.
-CACHED_WORDS = 400_000
-# The byte-level tokenizer's own split of a text; no token crosses these pieces.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+CACHED_WORDS = 800_000
+# The byte-level tokenizer's own split of a text into words, given letters, numbers and space; no token crosses these pieces.
+WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+
+
+def _word_splitter():
+    """A function from text to its words.
+
+    The standard ``re`` splits nearly twice as fast as ``regex``, but has no
+    classes for letters and numbers.  They are spelled out for it up to
+    U+FFFF; texts with characters beyond are left to ``regex``.
+    """
+    import regex
+
+    kinds = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
+    every = "".join(map(chr, range(0x10000)))
+    ranges = {k: "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(f"{kind}+", every)) for k, kind in kinds.items()}
+    common, full = re.compile(WORD_PATTERN.format(**ranges)).findall, regex.compile(WORD_PATTERN.format(**kinds)).findall
+    beyond = re.compile("[\U00010000-\U0010ffff]").search
+    return lambda text: full(text) if not text.isascii() and beyond(text) else common(text)
+
+
+class _WordIds(dict):
+    """The ids of words, worked out by ``encode`` when first asked for; those long unused are forgotten."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= CACHED_WORDS // 2:
+            self.older = dict(self)
+            self.clear()
+        ids = self[word] = self.older.get(word) or self.encode(word)
+        return ids
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if it can be seen, else one from U+0100 on."""
+    seen = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    return {byte: chr(0x100 + i) for i, byte in enumerate(b for b in range(0x100) if b not in seen)}
+
+
+def _splits_as_usual(tokenizer) -> bool:
+    """Whether the tokenizer merges the bytes of each word of ``WORD_PATTERN`` by itself, the text unchanged."""
+    parts = json.loads(tokenizer.to_str())
+    before = parts["pre_tokenizer"] or {}
+    return (parts["model"]["type"] == "BPE" and parts["normalizer"] is None and before.get("type") == "ByteLevel"
+            and not before["add_prefix_space"] and before.get("use_regex", True))
 
 
 @lru_cache(maxsize=1)
@@ -37,26 +86,23 @@ def _encoder(path: str, changed: int):
     A worker keeps it, and the words it knows, for its next tasks, until the
     file's time of change differs.
     """
-    import regex
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    split = regex.compile(WORD_PATTERN).findall
-    known: dict[str, bytes] = {}
+    by_word = _splits_as_usual(tokenizer)
+    split, merge, letters = _word_splitter(), tokenizer.model.tokenize, _byte_letters()
+
+    def encode_word(word: str) -> bytes:
+        tokens = merge(word.encode().decode("latin-1").translate(letters))
+        return pack_ids(f"<{len(tokens)}I", *[t.id for t in tokens])
+
+    known = _WordIds(encode_word)
 
     def encode(text: str) -> bytes:
-        if any(s in text for s in special):
+        if not by_word or any(s in text for s in special):
             return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = split(text)
-        new = list(set(words).difference(known))
-        if new:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            for word, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(e.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(map(known.__getitem__, split(text)))
 
     return encode
 
@@ -67,8 +113,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     Each document ends with the end-of-text id, so a null or empty text is
     that id alone.  Only documents longer than ``capacity`` are cut; all
-    their pieces but the first are full.  The tokenizer must be a byte-level
-    BPE with the usual word split.  Other columns are ignored.
+    their pieces but the first are full.  A byte-level BPE with the usual word
+    split is the fastest tokenizer.  Other columns are ignored.
     """
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 

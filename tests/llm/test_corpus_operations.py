@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 import re
@@ -139,6 +140,22 @@ def test_packing(docs, no_docs, texts):
     assert packing.pack_documents(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("changes", [{}, {"normalizer": {"type": "Lowercase"}}, {"prefix": True}])
+def test_token_ids_are_the_tokenizers_own(tmp_path, changes):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        parts = json.load(f)
+    parts["normalizer"] = changes.get("normalizer")
+    parts["pre_tokenizer"]["add_prefix_space"] = changes.get("prefix", False)
+    path = tmp_path / "tokenizer.json"
+    path.write_text(json.dumps(parts), encoding="utf-8")
+    encode, tokenizer = packing._encoder(str(path), 0), Tokenizer.from_file(str(path))
+    for text in ("It's the End  of\r\n\tlines,they'LL say ", "na\u00efve \u00bd\u2167 \u6f22\u5b57\u00ad \U0001f600\x00\x1c\x85\xa0",
+                 "".join(map(chr, range(1, 0x800))), "a<|endoftext|> b"):
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_fitted_patterns_use_every_piece_once():
     histogram = np.zeros(65, np.int64)
     histogram[1:] = np.random.default_rng(3).integers(0, 30, 64)
