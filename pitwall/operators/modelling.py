@@ -37,6 +37,8 @@ SEED = 42
 MAX_DEPTH = 12
 MAX_BINS = 64
 TRAINING_ROWS_A_TASK = 50_000
+# Split statistics that a task of the regressor's fit holds at once.  Each node looks at every feature, so this never changes a tree.
+PIT_STATISTICS_MB = 256
 
 SPLIT_BUCKET_BITS = 10
 SCORE_BUCKETS = 1024
@@ -226,7 +228,7 @@ def fit_pit_regressor(split: DataFrame, partitions: int = 8, num_trees: int = PI
     train = deterministic_order(train, PIT_KEYS, training_tasks(split.count(), partitions))
     forest = RandomForestRegressor(labelCol="pit_duration", featuresCol="features", numTrees=num_trees,
                                    seed=seed, maxDepth=max_depth, maxBins=max_bins,
-                                   featureSubsetStrategy="all", maxMemoryInMB=1024, cacheNodeIds=True)
+                                   featureSubsetStrategy="all", maxMemoryInMB=PIT_STATISTICS_MB, cacheNodeIds=True)
     return encoder, forest.fit(train)
 
 

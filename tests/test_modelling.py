@@ -127,6 +127,15 @@ def test_training_tasks_follow_the_rows():
     assert [ml.training_tasks(rows, 8) for rows in (0, 400_000, 400_001, 5_000_000)] == [8, 8, 9, 100]
 
 
+def test_regressor_holds_few_split_statistics_at_once(spark):
+    rows = spark.range(40).selectExpr(
+        "1 AS season", "int(id) AS round", "'ABC' AS Driver", "int(id % 7) AS LapIn", "1.0D AS PositionIn", "double(id % 5) AS TyreLifeIn",
+        "20.0D AS AirTemp", "false AS Rainfall", "30.0D AS TrackTemp", "'Made up' AS TeamName", "'SOFT' AS CompoundIn",
+        "'HARD' AS CompoundOut", "double(id % 7) AS pit_duration", "id % 5 = 0 AS is_test")
+    _, forest = ml.fit_pit_regressor(rows, num_trees=2, max_depth=2)
+    assert forest.getNumTrees == 2 and forest.getMaxMemoryInMB() <= 256
+
+
 def test_fits_read_stored_rows_not_the_plan_behind_them(spark, tmp_path, monkeypatch):
     spark.range(50).selectExpr("1 AS season", "int(id) AS round", "'ABC' AS Driver", "9 AS LapIn").write.parquet(str(tmp_path / "rows"))
     features = spark.read.parquet(str(tmp_path / "rows"))
