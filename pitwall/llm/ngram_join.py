@@ -153,7 +153,8 @@ def _true_links(texts: DataFrame, pairs: DataFrame, levels, words: int, num: int
     cuts = np.array(cuts, np.int64)
 
     def fragments(batches):
-        for batch in batches:
+        # Whole sets are larger than their texts, so few are held at a time.
+        for batch in (whole.slice(at, 512) for whole in batches for at in range(0, len(whole), 512)):
             doc, part, tokens = [], [], []
             ids_in = batch.column(0).to_pylist()
             for row, found in _document_sets(batch, words):

@@ -27,7 +27,7 @@ from pitwall.llm.storage import stored
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 FIT_STEPS = 300
-# A worker keeps the ids of this many different words.
+# A task keeps the ids of this many different words.
 CACHED_WORDS = 800_000
 # The byte-level tokenizer's own split of a text into words, given letters, numbers and space; no token crosses these pieces.
 WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -80,18 +80,23 @@ def _splits_as_usual(tokenizer) -> bool:
 
 
 @lru_cache(maxsize=1)
+def _tokenizer(path: str, changed: int):
+    """(tokenizer, whether it splits as usual, word splitter), kept for a worker's next tasks until the file's time of change differs."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    return tokenizer, _splits_as_usual(tokenizer), _word_splitter()
+
+
 def _encoder(path: str, changed: int):
     """A function from text to its ids as little-endian 32-bit bytes.
 
-    A worker keeps it, and the words it knows, for its next tasks, until the
-    file's time of change differs.
+    The words it knows go with it.  A worker that kept them after its task
+    would hold up to 200 MB while it does other work.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
+    tokenizer, by_word, split = _tokenizer(path, changed)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    by_word = _splits_as_usual(tokenizer)
-    split, merge, letters = _word_splitter(), tokenizer.model.tokenize, _byte_letters()
+    merge, letters = tokenizer.model.tokenize, _byte_letters()
 
     def encode_word(word: str) -> bytes:
         tokens = merge(word.encode().decode("latin-1").translate(letters))

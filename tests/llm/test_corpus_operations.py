@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
@@ -156,6 +157,13 @@ def test_token_ids_are_the_tokenizers_own(tmp_path, changes):
         assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_known_words_go_with_their_task():
+    encode = packing._encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 0)
+    assert encode("two words")
+    del encode
+    assert not any(type(o) is packing._WordIds for o in gc.get_objects())
+
+
 def test_fitted_patterns_use_every_piece_once():
     histogram = np.zeros(65, np.int64)
     histogram[1:] = np.random.default_rng(3).integers(0, 30, 64)
